@@ -50,7 +50,9 @@ def location_contains(location: Column, text: Column) -> Column:
 
 
 def all_affiliated(addresses: Column | str, patterns: Column, require_parsed: bool = False) -> Column:
-    """Per record: does every parsed author location match one of ``patterns``?
+    """Per record: does every parsed author location contain one of ``patterns``?
+
+    Patterns compare as literal, case-sensitive substrings.
 
     NULL when ``addresses`` is NULL. Pieces that do not parse are ignored, so a
     record with no parseable piece is true, unless ``require_parsed``, in which
@@ -60,7 +62,7 @@ def all_affiliated(addresses: Column | str, patterns: Column, require_parsed: bo
 
     def piece_ok(p: Column) -> Column:
         loc = F.regexp_extract(p, PIECE_PATTERN, 2)
-        matched = F.coalesce(F.exists(patterns, lambda a: F.rlike(loc, a)), F.lit(False))
+        matched = F.coalesce(F.exists(patterns, lambda a: loc.contains(a)), F.lit(False))
         if require_parsed:
             return piece_parses(p) & matched
         return ~piece_parses(p) | matched
