@@ -74,7 +74,7 @@ def flag_terms(c: Column | str, terms: Sequence[str] = SUSPICIOUS_TERMS, ignore_
 
 def trimmed_upper(c: Column | str) -> Column:
     """Outer white space removed, upper-cased: the key for journals and publishers."""
-    return F.upper(F.trim(_col(c)))
+    return F.upper(strip_outer(c))
 
 
 def strip_outer(c: Column | str) -> Column:
