@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from pubrecon.plans import publications as pub
-from pubrecon.plans import reports, reviews
+from pubrecon.plans import clusters, reports, reviews, sketches
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -73,4 +73,8 @@ JOBS: dict[str, Job] = {
     "apply_review_verdicts": reviews.apply_review_verdicts,
     "reviewer_agreement": reviews.reviewer_agreement,
     "review_sample": reviews.review_sample,
+    "work_clusters": clusters.work_clusters,
+    "near_duplicate_titles": clusters.near_duplicate_titles,
+    "approx_distinct_dois": sketches.approx_distinct_dois,
+    "approx_top_journals": sketches.approx_top_journals,
 }

@@ -1,7 +1,11 @@
-"""Spark session settings suited to the reconciliation jobs."""
+"""Spark session settings and the shared folder jobs write their intermediate tables to."""
 
 from __future__ import annotations
 
+import posixpath
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -31,4 +35,29 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     d = spark.sparkContext.getCheckpointDir()
     if d:
         return d
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+    d = spark.conf.get("spark.checkpoint.dir", None)
+    if d:
+        spark.sparkContext.setCheckpointDir(d)
+        return spark.sparkContext.getCheckpointDir()
+    return None
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder.
+
+    A cluster must name a shared one in ``spark.checkpoint.dir``. Only a local
+    session without one gets a fresh folder of its own, since its executors share
+    the driver's disk.
+    """
+    d = checkpoint_dir(spark)
+    if d:
+        return d
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pubrecon-checkpoints-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def work_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of ``job`` under the shared checkpoint folder."""
+    return posixpath.join(ensure_checkpoint_dir(spark), "pubrecon", job, uuid.uuid4().hex)
