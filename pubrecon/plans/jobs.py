@@ -73,6 +73,8 @@ JOBS: dict[str, Job] = {
     "apply_review_verdicts": reviews.apply_review_verdicts,
     "reviewer_agreement": reviews.reviewer_agreement,
     "review_sample": reviews.review_sample,
+    "upsert_wos_reexports": pub.upsert_wos_reexports,
+    "resume_export_ingest": pub.resume_export_ingest,
     "work_clusters": clusters.work_clusters,
     "near_duplicate_titles": clusters.near_duplicate_titles,
     "approx_distinct_dois": sketches.approx_distinct_dois,

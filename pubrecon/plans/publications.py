@@ -54,6 +54,8 @@ from pubrecon.schema import (
     UNKNOWN,
 )
 from pubrecon.sources.ingest import ingest_primary, ingest_secondary
+from pubrecon.session import work_dir
+from pubrecon.sources.incremental import ExportIngest, WosMaster, master_view
 from pubrecon.sources.tables import Tables
 
 INGEST_PRIMARY_COLUMNS = ["institution_id", "export_id", "row_num", "file_rank", "exported_at", *PRIMARY_COLUMNS]
@@ -400,3 +402,24 @@ def count_unresolved(spark: SparkSession, root: str) -> DataFrame:
 def manual_review_queue(spark: SparkSession, root: str) -> DataFrame:
     """Rows to check by hand, with their reasons."""
     return review_queue(run_reconcile(spark, root))
+
+
+# ---- incremental ingest and the WoS master table -------------------------------
+
+
+def upsert_wos_reexports(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The WoS master table keyed by (institution, WoS id), the latest export of each record winning.
+
+    Merges the staged rows into the persistent table under ``store`` (a new
+    folder under the shared checkpoint folder when not given) and returns it.
+    """
+    store = store or work_dir(spark, "wos_master")
+    master = WosMaster(spark, store)
+    return master_view(master.merge(staged_primary(Tables(spark, root))))
+
+
+def resume_export_ingest(spark: SparkSession, root: str, store: str | None = None, max_batches: int | None = None) -> DataFrame:
+    """Stage all export files restartably under ``store`` and return the per-file ledger."""
+    t = Tables(spark, root)
+    store = store or work_dir(spark, "export_ingest")
+    return ExportIngest(spark, store).run(t.wos_records, t.dim_records, t.export_files, max_batches=max_batches)
