@@ -75,6 +75,8 @@ JOBS: dict[str, Job] = {
     "review_sample": reviews.review_sample,
     "upsert_wos_reexports": pub.upsert_wos_reexports,
     "resume_export_ingest": pub.resume_export_ingest,
+    "write_csv_roundtrip": pub.write_csv_roundtrip,
+    "write_csv_bom": pub.write_csv_bom,
     "work_clusters": clusters.work_clusters,
     "near_duplicate_titles": clusters.near_duplicate_titles,
     "approx_distinct_dois": sketches.approx_distinct_dois,

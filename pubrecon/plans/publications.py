@@ -7,6 +7,8 @@ Parquet, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +57,7 @@ from pubrecon.schema import (
 )
 from pubrecon.sources.ingest import ingest_primary, ingest_secondary
 from pubrecon.session import work_dir
+from pubrecon.sources.csv import output_files, read_csv, write_csv
 from pubrecon.sources.incremental import ExportIngest, WosMaster, master_view
 from pubrecon.sources.tables import Tables
 
@@ -423,3 +426,40 @@ def resume_export_ingest(spark: SparkSession, root: str, store: str | None = Non
     t = Tables(spark, root)
     store = store or work_dir(spark, "export_ingest")
     return ExportIngest(spark, store).run(t.wos_records, t.dim_records, t.export_files, max_batches=max_batches)
+
+
+# ---- CSV outputs ----------------------------------------------------------------
+
+
+def write_curated_csv(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write the matched and not_matched curated rows as two CSV outputs and read them back.
+
+    The curated rows are staged once as Parquet under ``out`` so both outputs
+    come from one computation.
+    """
+    curated = run_reconcile(spark, root, secondary=False).curated.select(*CURATED_COLUMNS)
+    staged = posixpath.join(out, "_curated")
+    curated.write.mode("overwrite").parquet(staged)
+    curated = spark.read.parquet(staged)
+    back = []
+    for status in (MATCHED, NOT_MATCHED):
+        path = posixpath.join(out, status)
+        write_csv(curated.filter(F.col("ca_status") == status), path)
+        back.append(read_csv(spark, path, curated.schema))
+    return back[0].unionByName(back[1])
+
+
+def write_csv_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Curated rows written as one CSV per status, then read back with the same schema."""
+    return write_curated_csv(spark, root, out or work_dir(spark, "curated_csv"))
+
+
+def write_combined_csv(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write the combined table as CSV starting with a UTF-8 byte-order mark; list the files written."""
+    write_csv(reconcile_publications(spark, root), out, bom=True)
+    return output_files(spark, out)
+
+
+def write_csv_bom(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The combined table as CSV with a byte-order mark; one row per written file."""
+    return write_combined_csv(spark, root, out or work_dir(spark, "combined_csv"))
