@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pubrecon.plans import publications as pub
 from pubrecon.plans import clusters, reports, reviews, sketches
+from pubrecon.streaming import reconcile as stream
+from pubrecon.streaming import verdicts
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -77,6 +79,10 @@ JOBS: dict[str, Job] = {
     "resume_export_ingest": pub.resume_export_ingest,
     "write_csv_roundtrip": pub.write_csv_roundtrip,
     "write_csv_bom": pub.write_csv_bom,
+    "stream_export_ingest": stream.stream_export_ingest,
+    "stream_reconcile_exports": stream.stream_reconcile_exports,
+    "stream_stage_counts": stream.stream_stage_counts,
+    "stream_review_verdicts": verdicts.stream_review_verdicts,
     "work_clusters": clusters.work_clusters,
     "near_duplicate_titles": clusters.near_duplicate_titles,
     "approx_distinct_dois": sketches.approx_distinct_dois,

@@ -41,3 +41,12 @@ class Tables:
     @property
     def review_labels(self) -> DataFrame:
         return self.read("review_labels")
+
+
+def stream_path(spark: SparkSession, root: str, name: str) -> str:
+    """Path for a file stream over ``<root>/<name>.parquet``: the folder itself, or a pattern matching the file."""
+    path = os.path.join(root, f"{name}.parquet")
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return path if fs.getFileStatus(p).isDirectory() else path + "*"

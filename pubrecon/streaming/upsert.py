@@ -1,0 +1,69 @@
+"""Keyed upserts into partitioned Parquet tables, the sink of the streaming jobs.
+
+Only the partitions a micro-batch touches are rewritten (dynamic partition
+overwrite), and each batch's merged rows are checkpointed to the shared
+checkpoint folder first, so the write never reads the files it replaces.
+Replaying a batch after a failure yields the same table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pubrecon.session import ensure_checkpoint_dir
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return spark.createDataFrame([], schema)
+
+
+def write_partitions(df: DataFrame, path: str, partitions: Sequence[str]) -> None:
+    """Replace exactly the partitions present in ``df``."""
+    (
+        df.repartition(*partitions)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partitions)
+        .parquet(path)
+    )
+
+
+def upsert(updates: DataFrame, path: str, keys: Sequence[str], partitions: Sequence[str]) -> None:
+    """Rows of ``updates`` replace rows with equal ``keys``; other rows of touched partitions stay."""
+    spark = updates.sparkSession
+    ensure_checkpoint_dir(spark)
+    if path_exists(spark, path):
+        touched = updates.select(*partitions).distinct()
+        current = spark.read.schema(updates.schema).parquet(path).select(*updates.columns)
+        current = current.join(touched, list(partitions), "left_semi")
+        kept = current.join(updates.select(*keys), list(keys), "left_anti")
+        merged = kept.unionByName(updates).checkpoint()
+    else:
+        merged = updates
+    write_partitions(merged, path, partitions)
+
+
+def append_new(rows: DataFrame, path: str, keys: Sequence[str], partitions: Sequence[str]) -> DataFrame:
+    """Append the rows whose ``keys`` the table lacks; returns them (checkpointed).
+
+    A row already staged (an earlier copy, or a replayed batch) adds nothing.
+    """
+    spark = rows.sparkSession
+    ensure_checkpoint_dir(spark)
+    rows = rows.dropDuplicates(list(keys))
+    if path_exists(spark, path):
+        have = spark.read.schema(rows.schema).parquet(path).select(*keys)
+        rows = rows.join(have, list(keys), "left_anti")
+    rows = rows.checkpoint()
+    rows.repartition(*partitions).write.mode("append").partitionBy(*partitions).parquet(path)
+    return rows
