@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from pubrecon.plans import publications as pub
-from pubrecon.plans import clusters, reports, reviews, sketches
+from pubrecon.plans import clusters, learning, reports, reviews, sketches
 from pubrecon.streaming import reconcile as stream
 from pubrecon.streaming import verdicts
 
@@ -83,6 +83,8 @@ JOBS: dict[str, Job] = {
     "stream_reconcile_exports": stream.stream_reconcile_exports,
     "stream_stage_counts": stream.stream_stage_counts,
     "stream_review_verdicts": verdicts.stream_review_verdicts,
+    "non_article_classifier": learning.non_article_classifier,
+    "ca_institution_predictor": learning.ca_institution_predictor,
     "work_clusters": clusters.work_clusters,
     "near_duplicate_titles": clusters.near_duplicate_titles,
     "approx_distinct_dois": sketches.approx_distinct_dois,
