@@ -19,10 +19,14 @@ def reference_names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "reconcile_chain")
 
 
-def reference_sql(name: str) -> str:
-    """The full DuckDB statement for job ``name``."""
-    text = (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
+def with_chain(text: str) -> str:
+    """``text`` with its ``-- @chain`` line replaced by the common steps."""
     if CHAIN_MARK in text:
         chain = (SQL_DIR / "reconcile_chain.sql").read_text(encoding="utf-8")
         text = text.replace(CHAIN_MARK, chain)
     return text
+
+
+def reference_sql(name: str) -> str:
+    """The full DuckDB statement for job ``name``."""
+    return with_chain((SQL_DIR / f"{name}.sql").read_text(encoding="utf-8"))
