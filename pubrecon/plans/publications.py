@@ -391,14 +391,17 @@ def stage_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def count_suspicious(spark: SparkSession, root: str) -> DataFrame:
+    """Combined rows flagged as likely non-articles, per institution."""
     return reconcile_summary(spark, root).select("institution_id", "suspicious")
 
 
 def count_inferred(spark: SparkSession, root: str) -> DataFrame:
+    """Combined Dimensions rows with an inferred institutional corresponding author, per institution."""
     return reconcile_summary(spark, root).select("institution_id", "inferred")
 
 
 def count_unresolved(spark: SparkSession, root: str) -> DataFrame:
+    """Combined rows whose corresponding author is still unknown, per institution (0 when none)."""
     return reconcile_summary(spark, root).select("institution_id", "unresolved")
 
 
