@@ -72,6 +72,8 @@ JOBS: dict[str, Job] = {
     "cross_institution_ca_matches": reports.cross_institution_ca_matches,
     "dimensions_ca_column_gap": reports.dimensions_ca_column_gap,
     "partner_lab_only_authors": reports.partner_lab_only_authors,
+    "ca_share_by_journal": reports.ca_share_by_journal,
+    "year_over_year_output": reports.year_over_year_output,
     "apply_review_verdicts": reviews.apply_review_verdicts,
     "reviewer_agreement": reviews.reviewer_agreement,
     "review_sample": reviews.review_sample,

@@ -417,3 +417,38 @@ def partner_lab_only_authors(spark: SparkSession, root: str) -> DataFrame:
     lab_only = F.size(F.filter("locs", lambda loc: lab(loc) & ~home(loc)))
     s = s.filter(ok).withColumn("lab_only", lab_only.cast("int")).filter(F.col("lab_only") > 0)
     return s.select("institution_id", "export_id", "row_num", "lab_only")
+
+
+# ---- further publishing views -----------------------------------------------------
+
+
+def ca_share_by_journal(spark: SparkSession, root: str) -> DataFrame:
+    """Per institution and journal: combined records, those with the institution's corresponding author, and the share."""
+    c = run_reconcile(spark, root).combined.filter(F.col("source_title").isNotNull())
+    g = c.groupBy("institution_id", trimmed_upper("source_title").alias("journal_key")).agg(
+        F.count(F.lit(1)).alias("records"), _count_if(is_ca()).alias("ca_records")
+    )
+    return g.withColumn("ca_share", (F.col("ca_records") / F.col("records")).cast("double"))
+
+
+def year_over_year_output(spark: SparkSession, root: str) -> DataFrame:
+    """Per institution and publication year: combined and CA records, with the change from the year before.
+
+    The window runs over the per-year counts (a handful of rows per
+    institution), not over records.
+    """
+    c = run_reconcile(spark, root).combined.filter(F.col("publication_year").isNotNull())
+    g = c.groupBy("institution_id", "publication_year").agg(
+        F.count(F.lit(1)).alias("records"), _count_if(is_ca()).alias("ca_records")
+    )
+    w = Window.partitionBy("institution_id").orderBy("publication_year")
+    prev_year = F.lag("publication_year").over(w)
+    prev = F.when(prev_year == F.col("publication_year") - 1, F.lag("records").over(w))
+    return g.select(
+        "institution_id",
+        "publication_year",
+        "records",
+        "ca_records",
+        prev.alias("prev_records"),
+        (F.col("records") - prev).alias("change"),
+    )
