@@ -176,12 +176,27 @@ def shared_papers_across_institutions(spark: SparkSession, root: str) -> DataFra
 # ---- losses along the way -----------------------------------------------------
 
 
+def _is_first(rows: DataFrame, keys: list[str], order: list[str], active: Column) -> DataFrame:
+    """Add ``_first``: among ``active`` rows, is this row the first in ``order`` for its ``keys``?
+
+    The winner per key is an aggregate (combined map-side, so a hot title costs
+    one row per task) joined back null-safely; no window has to hold a whole
+    key group in one task. ``order`` must be unique per row.
+    """
+    winners = rows.filter(active).groupBy(*keys).agg(F.min(F.struct(*order)).alias("_win"))
+    r, w = rows.alias("_r"), winners.alias("_w")
+    cond = [F.col(f"_r.{k}").eqNullSafe(F.col(f"_w.{k}")) for k in keys]
+    j = r.join(w, cond, "left").select("_r.*", F.col("_w._win").alias("_win"))
+    return j.withColumn("_first", F.coalesce(F.struct(*order) == F.col("_win"), F.lit(False))).drop("_win")
+
+
 def dropped_record_audit(spark: SparkSession, root: str) -> DataFrame:
     """For every staged row of both exports, the step that dropped it, or 'kept'.
 
     One plan over both sources: the type tests are row expressions, each title
-    step is a window that keeps the first row per key, and the known-DOI test is
-    one left join. Rows marked 'kept' are exactly the combined table.
+    step keeps the first row per key (an aggregate joined back), and the
+    known-DOI test is one left join. Rows marked 'kept' are exactly the
+    combined table.
     """
     t = Tables(spark, root)
     rows = _staged_both(t).withColumn("doi", F.lower("doi"))
@@ -191,29 +206,26 @@ def dropped_record_audit(spark: SparkSession, root: str) -> DataFrame:
     book = is_wos & F.coalesce(doc.isin(PRIMARY_EXCLUDED_TYPES), F.lit(False))
     typed = F.when(is_wos, contains_any(doc, PRIMARY_TYPE_TERMS)).otherwise(contains_any(doc, SECONDARY_TYPE_TERMS))
     rows = rows.withColumn("stage", F.when(book, "book_review").when(~typed, "type"))
+    order = ["source_rank", "exported_at", "export_id", "row_num"]
+    open_rows = F.col("stage").isNull()
 
-    order = [F.col(c).asc_nulls_last() for c in ["exported_at", "export_id", "row_num"]]
-    w1 = Window.partitionBy("institution_id", "database", "article_title", F.col("stage").isNull()).orderBy(*order)
-    rows = rows.withColumn(
-        "stage", F.when(F.col("stage").isNull() & (F.row_number().over(w1) > 1), F.lit("title_duplicate")).otherwise(F.col("stage"))
-    )
+    rows = _is_first(rows, ["institution_id", "database", "article_title"], order, open_rows)
+    rows = rows.withColumn("stage", F.when(open_rows & ~F.col("_first"), F.lit("title_duplicate")).otherwise(F.col("stage")))
     known = (
         rows.filter(is_wos & F.col("stage").isNull() & F.col("doi").isNotNull())
         .select("institution_id", "doi")
         .distinct()
         .withColumn("known", F.lit(True))
     )
-    rows = rows.join(known, ["institution_id", "doi"], "left")
+    rows = rows.drop("_first").join(known, ["institution_id", "doi"], "left")
     rows = rows.withColumn(
-        "stage", F.when(F.col("stage").isNull() & ~is_wos & F.col("known").isNotNull(), F.lit("known_doi")).otherwise(F.col("stage"))
+        "stage", F.when(open_rows & ~is_wos & F.col("known").isNotNull(), F.lit("known_doi")).otherwise(F.col("stage"))
     )
     rows = rows.withColumn("title_key", title_key("article_title"))
-    w2 = Window.partitionBy("institution_id", "title_key", F.col("stage").isNull()).orderBy(
-        F.col("source_rank"), *order
-    )
+    rows = _is_first(rows, ["institution_id", "title_key"], order, F.col("stage").isNull())
     rows = rows.withColumn(
         "stage",
-        F.when(F.col("stage").isNull(), F.when(F.row_number().over(w2) > 1, "title_key_duplicate").otherwise("kept")).otherwise(
+        F.when(F.col("stage").isNull(), F.when(F.col("_first"), F.lit("kept")).otherwise(F.lit("title_key_duplicate"))).otherwise(
             F.col("stage")
         ),
     )
