@@ -12,48 +12,48 @@ import os
 from pubrecon.schema import EXPORT_FILES_SCHEMA, INSTITUTIONS_SCHEMA, PRIMARY_COLUMNS, PRIMARY_SCHEMA, SECONDARY_RAW_SCHEMA
 
 INST = 7
-ISU = "Iowa State University"
+HOME = "Lakeshore State University"
 
 INSTITUTION = (
     INST,
-    "Iowa State University",
-    "Ames",
-    "IA",
-    ["@iastate.edu", "@ameslab.gov"],
-    ["Iowa State Univ", "Ames, IA"],
-    [ISU],
-    "Ames Laboratory",
+    "Lakeshore State University",
+    "Harbor City",
+    "MI",
+    ["@lakeshore.example", "@harborlab.example"],
+    ["Lakeshore State Univ", "Harbor City, MI"],
+    [HOME],
+    "Harbor Laboratory",
 )
 
 # row_num, title, type, doi, email, reprint
 WOS = [
-    (1, "Soil Carbon Dynamics", "Article", "10.1/A", "a@iastate.edu", None),
+    (1, "Soil Carbon Dynamics", "Article", "10.1/A", "a@lakeshore.example", None),
     (2, "Soil Carbon Dynamics", "Article; Early Access", "10.1/B", None, None),
-    (3, "A History of Maize", "Book Review", "10.1/C", "a@iastate.edu", None),
-    (4, "Prairie Atlas", "Book Review; Early Access", "10.1/D", None, "Roe, R, IOWA STATE UNIV, USA"),
+    (3, "A History of Maize", "Book Review", "10.1/C", "a@lakeshore.example", None),
+    (4, "Prairie Atlas", "Book Review; Early Access", "10.1/D", None, "Roe, R, LAKESHORE STATE UNIV, USA"),
     (5, "Editorial: New Directions", "Editorial Material", "10.1/E", None, None),
-    (6, "Rare-Earth Magnets", "Review", "10.1/F", "b@AMESLAB.GOV", None),
-    (7, "Graph Coloring", "Article", None, "c@cs.iastate.edu", "Poe, P, Univ Elsewhere"),
-    (8, "Retractable Roofs", "Article; Data Paper", "10.1/G", None, "USDA, Ames, IA 50010"),
+    (6, "Rare-Earth Magnets", "Review", "10.1/F", "b@HARBORLAB.EXAMPLE", None),
+    (7, "Graph Coloring", "Article", None, "c@cs.lakeshore.example", "Poe, P, Univ Elsewhere"),
+    (8, "Retractable Roofs", "Article; Data Paper", "10.1/G", None, "Field Station, Harbor City, MI 49000"),
     (9, "Untyped Record", None, "10.1/H", None, None),
     (10, "RareEarth magnets", "Article", "10.1/F", None, None),
 ]
 
 # row_num, title, type, doi, affiliations
 DIM = [
-    (1, "Soil carbon dynamics (reprint)", "Article", "10.1/a", f"Doe, J ({ISU})"),
-    (2, "Soil Carbon Dynamics", "Article", "10.1/b", f"Doe, J ({ISU})"),
-    (3, "Editorial: New Directions", "Article", "10.1/e", f"Doe, J ({ISU}); Roe, R ({ISU})"),
-    (4, "Wind Turbines", "Article", "10.1/J", f"Doe, J ({ISU}); Poe, P (Univ Elsewhere)"),
-    (5, "Wind Turbines", "Article", "10.1/k", f"Doe, J ({ISU})"),
-    (6, "Corn Genomics", "Preprint", "10.1/l", f"Doe, J ({ISU})"),
-    (7, "No Identifier", "Article", None, f"Doe, J (Ames Laboratory; {ISU})"),
+    (1, "Soil carbon dynamics (reprint)", "Article", "10.1/a", f"Doe, J ({HOME})"),
+    (2, "Soil Carbon Dynamics", "Article", "10.1/b", f"Doe, J ({HOME})"),
+    (3, "Editorial: New Directions", "Article", "10.1/e", f"Doe, J ({HOME}); Roe, R ({HOME})"),
+    (4, "Wind Turbines", "Article", "10.1/J", f"Doe, J ({HOME}); Poe, P (Univ Elsewhere)"),
+    (5, "Wind Turbines", "Article", "10.1/k", f"Doe, J ({HOME})"),
+    (6, "Corn Genomics", "Preprint", "10.1/l", f"Doe, J ({HOME})"),
+    (7, "No Identifier", "Article", None, f"Doe, J (Harbor Laboratory; {HOME})"),
     (8, "Rare‐Earth_ Magnets", "Article", "10.1/m", "Poe, P (Univ Elsewhere)"),
     (9, "Response to Smith", "Article", "10.1/n", "Maize Consortium"),
-    (10, "Titelbild: Katalyse", "Article", "10.1/o", f"Doe, J ({ISU} (ISU))"),
-    (11, "Rare–Earth Magnets", "Article", "10.1/p", "Doe, J (iowa state university)"),
-    (12, "Mixed Credits", "Article", "10.1/q", f"Doe, J ({ISU}); Poe, P"),
-    (13, "Empty Brackets", "Article", "10.1/r", f"Doe, J (); Roe, R ({ISU})"),
+    (10, "Titelbild: Katalyse", "Article", "10.1/o", f"Doe, J ({HOME} (LSU))"),
+    (11, "Rare–Earth Magnets", "Article", "10.1/p", "Doe, J (lakeshore state university)"),
+    (12, "Mixed Credits", "Article", "10.1/q", f"Doe, J ({HOME}); Poe, P"),
+    (13, "Empty Brackets", "Article", "10.1/r", f"Doe, J (); Roe, R ({HOME})"),
 ]
 
 EXPECTED_STATUS = {
@@ -99,8 +99,8 @@ def write_tables(spark, root: str, wos=None, dim=None, files=None, institutions=
     wos = wos if wos is not None else [wos_row(1, *r) for r in WOS]
     dim = dim if dim is not None else [dim_row(2, *r) for r in DIM]
     files = files if files is not None else [
-        (1, INST, "WoS", "savedrecs.xlsx", "savedrecs", None, "OG=ISU", 2018, 2021, t0),
-        (2, INST, "Dimensions", "Dimensions.xlsx", "Sheet1", "About the data: made up", "ISU", 2018, 2021, t0),
+        (1, INST, "WoS", "savedrecs.xlsx", "savedrecs", None, "OG=Lakeshore", 2018, 2021, t0),
+        (2, INST, "Dimensions", "Dimensions.xlsx", "Sheet1", "About the data: made up", "Lakeshore", 2018, 2021, t0),
     ]
     institutions = institutions if institutions is not None else [INSTITUTION]
     spark.createDataFrame(wos, PRIMARY_SCHEMA).write.mode("overwrite").parquet(os.path.join(root, "wos_records.parquet"))

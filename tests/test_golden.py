@@ -11,7 +11,7 @@ from tests.golden import (
     EXPECTED_STATUS,
     EXPECTED_SUSPICIOUS,
     INST,
-    ISU,
+    HOME,
     WOS,
     dim_row,
     wos_row,
@@ -94,7 +94,7 @@ def test_null_affiliations_are_unknown_and_counts_zero(spark, tmp_path):
 
 
 def test_no_unknown_rows_gives_zero(spark, tmp_path):
-    dim = [dim_row(2, 1, "Only Paper", "Article", "10.1/z", f"Doe, J ({ISU})")]
+    dim = [dim_row(2, 1, "Only Paper", "Article", "10.1/z", f"Doe, J ({HOME})")]
     root = write_tables(spark, str(tmp_path), wos=[], dim=dim)
     assert pub.count_unresolved(spark, root).collect()[0].unresolved == 0
 
@@ -122,15 +122,15 @@ def test_null_tokens_and_empty_columns(spark, tmp_path):
 
 
 def test_nbsp_before_bracket_parses(spark, tmp_path):
-    dim = [dim_row(2, 1, "Spaced", "Article", "10.1/s", "Doe, J\u00a0(" + ISU + ")")]
+    dim = [dim_row(2, 1, "Spaced", "Article", "10.1/s", "Doe, J\u00a0(" + HOME + ")")]
     root = write_tables(spark, str(tmp_path), wos=[], dim=dim)
     (p,) = pub.parse_author_affiliations(spark, root).collect()
-    assert p.name == "Doe, J" and p.location == ISU + ")"
+    assert p.name == "Doe, J" and p.location == HOME + ")"
     assert pub.supplement_dimensions_records(spark, root).collect()[0].ca_status == "inferred"
 
 
 def test_dimensions_ca_column_is_ignored(spark, tmp_path):
-    dim = [dim_row(2, 1, "Lab Paper", "Article", "10.1/l", "Doe, J (Ames Laboratory)", corresponding_authors="Doe, J")]
+    dim = [dim_row(2, 1, "Lab Paper", "Article", "10.1/l", "Doe, J (Harbor Laboratory)", corresponding_authors="Doe, J")]
     root = write_tables(spark, str(tmp_path), wos=[], dim=dim)
     assert pub.reconcile_publications(spark, root).collect()[0].ca_status == "unknown"
 
