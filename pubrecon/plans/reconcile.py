@@ -147,6 +147,8 @@ class Result:
     new: DataFrame
     union: DataFrame
     combined: DataFrame
+    strip: str = TITLE_KEY_STRIP
+    ignore_case: bool = False
 
 
 def combine(union: DataFrame, strip: str = TITLE_KEY_STRIP, ignore_case: bool = False) -> DataFrame:
@@ -181,6 +183,8 @@ def reconcile(
         new=new,
         union=union,
         combined=combined,
+        strip=strip,
+        ignore_case=ignore_case,
     )
 
 
@@ -195,38 +199,37 @@ SUMMARY_COUNTS = ["matched", "not_matched", "known_dois", "new_records", "combin
 def summarize(result: Result, institutions: DataFrame) -> DataFrame:
     """One row of stage counts per institution of ``institutions``, zeros where it has no rows.
 
-    The three stages are projected to per-row 0/1 indicators, stacked and summed
-    in one aggregate, whose partial step runs before the shuffle.
+    Everything is counted from one pass over the union of curated and new rows:
+    a first aggregate per (institution, title key) counts the stage rows and
+    picks the key's winner in record order (the combined row), a second sums
+    per institution. Both aggregates combine map-side, so a hot title key
+    costs one row per task, and the union is computed once for all counts.
     """
     zero = F.lit(0).cast("long")
-
-    def row(**set_to):
-        return [set_to.get(c, zero).cast("long").alias(c) for c in SUMMARY_COUNTS]
-
-    cur = result.curated.select(
-        "institution_id",
-        *row(
-            matched=(F.col("ca_status") == MATCHED).cast("long"),
-            not_matched=(F.col("ca_status") == NOT_MATCHED).cast("long"),
-            known_dois=F.col("doi").isNotNull().cast("long"),
-        ),
-    )
-    new = result.new.select("institution_id", *row(new_records=F.lit(1)))
-    comb = result.combined.select(
-        "institution_id",
-        *row(
-            combined=F.lit(1),
-            suspicious=F.col("suspicious"),
-            inferred=((F.col("ca_status") == INFERRED) & (F.col("database") == SECONDARY)).cast("long"),
-            unresolved=(F.col("ca_status") == UNKNOWN).cast("long"),
-        ),
+    keyed = result.union.withColumn("title_key", title_key("article_title", result.strip))
+    is_wos = F.col("database") == PRIMARY
+    order = F.struct(*[F.col(c) for c in ORDER_KEEP])
+    per_key = keyed.groupBy("institution_id", "title_key").agg(
+        F.sum((is_wos & (F.col("ca_status") == MATCHED)).cast("long")).alias("matched"),
+        F.sum((is_wos & (F.col("ca_status") == NOT_MATCHED)).cast("long")).alias("not_matched"),
+        F.sum((is_wos & F.col("doi").isNotNull()).cast("long")).alias("known_dois"),
+        F.sum((~is_wos).cast("long")).alias("new_records"),
+        F.min_by(F.struct("database", "ca_status"), order).alias("win"),
     )
-    sums = cur.unionByName(new).unionByName(comb).groupBy("institution_id").agg(
-        *[F.sum(c).alias(c) for c in SUMMARY_COUNTS]
+    win_db, win_status = F.col("win.database"), F.col("win.ca_status")
+    sums = per_key.groupBy("institution_id").agg(
+        F.sum("matched").alias("matched"),
+        F.sum("not_matched").alias("not_matched"),
+        F.sum("known_dois").alias("known_dois"),
+        F.sum("new_records").alias("new_records"),
+        F.count(F.lit(1)).alias("combined"),
+        F.sum(flag_terms("title_key", SUSPICIOUS_TERMS, result.ignore_case)).alias("suspicious"),
+        F.sum(((win_status == INFERRED) & (win_db == SECONDARY)).cast("long")).alias("inferred"),
+        F.sum((win_status == UNKNOWN).cast("long")).alias("unresolved"),
     )
     ids = F.broadcast(institutions.select("institution_id"))
     return ids.join(sums, "institution_id", "left").select(
-        "institution_id", *[F.coalesce(F.col(c), zero).alias(c) for c in SUMMARY_COUNTS]
+        "institution_id", *[F.coalesce(F.col(c), zero).cast("long").alias(c) for c in SUMMARY_COUNTS]
     )
 
 
