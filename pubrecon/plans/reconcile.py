@@ -248,7 +248,8 @@ def review_queue(result: Result) -> DataFrame:
     ``unmatched``: curated primary rows without institutional evidence (also
     those later dropped from the combined table); ``suspicious``: combined rows
     flagged as likely non-articles; ``unknown_ca``: combined rows whose
-    corresponding author is still unknown.
+    corresponding author is still unknown. The combined table is read once:
+    each of its rows carries the array of its reasons, exploded.
     """
     cols = ["institution_id", "database", "export_id", "row_num", "reason", "article_title", "doi", "dimensions_url", "ca_status"]
     unmatched = result.unmatched.select(
@@ -262,7 +263,13 @@ def review_queue(result: Result) -> DataFrame:
         F.lit(None).cast("string").alias("dimensions_url"),
         "ca_status",
     )
-    comb = result.combined
-    suspicious = comb.filter(F.col("suspicious") == 1).withColumn("reason", F.lit("suspicious")).select(*cols)
-    unknown = comb.filter(F.col("ca_status") == UNKNOWN).withColumn("reason", F.lit("unknown_ca")).select(*cols)
-    return unmatched.unionByName(suspicious).unionByName(unknown)
+    reasons = F.filter(
+        F.array(
+            F.when(F.col("suspicious") == 1, F.lit("suspicious")),
+            F.when(F.col("ca_status") == UNKNOWN, F.lit("unknown_ca")),
+        ),
+        lambda r: r.isNotNull(),
+    )
+    flagged = result.combined.filter((F.col("suspicious") == 1) | (F.col("ca_status") == UNKNOWN))
+    flagged = flagged.withColumn("reason", F.explode(reasons)).select(*cols)
+    return unmatched.unionByName(flagged)
