@@ -1,11 +1,15 @@
 """Restartable ingest of export files and the WoS master table of re-exported records.
 
-Staged rows are written as Parquet partitioned by ``export_id``. A batch of
-files is written with dynamic partition overwrite, so rewriting a file after a
-stop replaces its partition instead of adding to it; Spark's commit protocol
-publishes a batch only when every task of it has succeeded, so a lost executor
-or a stop mid-batch leaves no partial file behind. A file is recorded in the
-ledger only after its rows are committed, and a restart skips recorded files.
+Pending files are staged in batches, in exported_at then export_id order. Each
+batch's rows are written as their own partition (``batch=<n>``) with dynamic
+partition overwrite: Spark's commit protocol publishes a batch only when all of
+its tasks have succeeded, so a lost executor or a stop mid-batch leaves no
+partial file, and redoing a batch replaces its partition instead of adding to
+it. A file enters the ledger, with its batch, only after its rows are
+committed; a restart skips ledgered files, and reads see only rows whose
+(file, batch) the ledger holds. Each batch is one pass over the record tables
+(with row-group pruning on export_id when the source is laid out by file),
+and writes one partition however many files it holds.
 """
 
 from __future__ import annotations
@@ -31,9 +35,11 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("export_id", T.LongType()),
         T.StructField("database", T.StringType()),
         T.StructField("rows_staged", T.LongType()),
+        T.StructField("batch", T.LongType()),
     ]
 )
-BATCH_FILES = 256
+BATCH_FILES = 4096
+STAGED_FIELDS = {PRIMARY: STAGED_PRIMARY_SCHEMA.fieldNames(), SECONDARY: STAGED_SECONDARY_SCHEMA.fieldNames()}
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -64,11 +70,19 @@ class ExportIngest:
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path).dropDuplicates(["export_id"])
 
     def staged(self, database: str) -> DataFrame:
+        """Committed staged rows: those of (file, batch) pairs the ledger holds."""
         schema = STAGED_PRIMARY_SCHEMA if database == PRIMARY else STAGED_SECONDARY_SCHEMA
         p = self.path(database)
         if not _exists(self.spark, p):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(p).select(*schema.fieldNames())
+        rows = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())])).parquet(p)
+        done = self.ledger().select("export_id", "batch")
+        return rows.join(done, ["export_id", "batch"], "left_semi").select(*STAGED_FIELDS[database])
+
+    def next_batch(self) -> int:
+        """Number of the next batch: one more than the highest ledgered one."""
+        top = self.ledger().agg(F.max("batch")).first()[0]
+        return 1 if top is None else int(top) + 1
 
     def pending(self, export_files: DataFrame) -> list[tuple[int, str]]:
         """Files not yet in the ledger, in exported_at then export_id order.
@@ -80,17 +94,19 @@ class ExportIngest:
         rows = todo.orderBy("exported_at", "export_id").select("export_id", "database").collect()
         return [(r.export_id, r.database) for r in rows]
 
-    def _stage(self, database: str, ids: Sequence[int], records: DataFrame, export_files: DataFrame) -> DataFrame:
-        batch = records.filter(F.col("export_id").isin(list(ids)))
-        staged = ingest_primary(batch, export_files) if database == PRIMARY else ingest_secondary(batch, export_files)
+    def _stage(self, database: str, ids: Sequence[int], records: DataFrame, export_files: DataFrame, batch: int) -> DataFrame:
+        """Write the rows of files ``ids`` as partition ``batch``; returns their per-file counts."""
+        rows = records.filter(F.col("export_id").isin(list(ids)))
+        staged = ingest_primary(rows, export_files) if database == PRIMARY else ingest_secondary(rows, export_files)
         (
-            staged.repartition("export_id")
+            staged.withColumn("batch", F.lit(batch).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("export_id")
+            .partitionBy("batch")
             .parquet(self.path(database))
         )
-        return self.staged(database).filter(F.col("export_id").isin(list(ids)))
+        written = self.spark.read.parquet(posixpath.join(self.path(database), f"batch={batch}"))
+        return written.groupBy("export_id").agg(F.count(F.lit(1)).alias("rows_staged"))
 
     def run(
         self,
@@ -106,20 +122,19 @@ class ExportIngest:
             if max_batches is not None and done >= max_batches:
                 break
             chunk = todo[start : start + self.batch_files]
+            batch = self.next_batch()
             counts = []
             for database, records in ((PRIMARY, wos_records), (SECONDARY, dim_records)):
                 ids = [e for e, d in chunk if d == database]
                 if ids:
-                    counts.append(
-                        self._stage(database, ids, records, export_files)
-                        .groupBy("export_id")
-                        .agg(F.count(F.lit(1)).alias("rows_staged"))
-                        .withColumn("database", F.lit(database))
-                    )
+                    counts.append(self._stage(database, ids, records, export_files, batch).withColumn("database", F.lit(database)))
             files = self.spark.createDataFrame([(e, d) for e, d in chunk], "export_id bigint, database string")
             staged_counts = counts[0] if len(counts) == 1 else counts[0].unionByName(counts[1])
             entries = files.join(staged_counts, ["export_id", "database"], "left").select(
-                "export_id", "database", F.coalesce(F.col("rows_staged"), F.lit(0)).cast("long").alias("rows_staged")
+                "export_id",
+                "database",
+                F.coalesce(F.col("rows_staged"), F.lit(0)).cast("long").alias("rows_staged"),
+                F.lit(batch).cast("long").alias("batch"),
             )
             entries.write.mode("append").parquet(self.ledger_path)
             done += 1
@@ -127,7 +142,7 @@ class ExportIngest:
 
     def report(self, export_files: DataFrame) -> DataFrame:
         """One row per export file: its database, rows staged and whether it is complete."""
-        led = self.ledger().withColumnRenamed("database", "ledger_database")
+        led = self.ledger().drop("batch").withColumnRenamed("database", "ledger_database")
         j = export_files.select("export_id", "database").join(led, "export_id", "left")
         return j.select(
             "export_id",
