@@ -55,7 +55,7 @@ from pubrecon.schema import (
     SUSPICIOUS_TERMS,
     UNKNOWN,
 )
-from pubrecon.sources.ingest import ingest_primary, ingest_secondary
+from pubrecon.sources.ingest import ingest_primary, ingest_secondary, quarantined
 from pubrecon.session import work_dir
 from pubrecon.sources.csv import output_files, read_csv, write_csv
 from pubrecon.sources.incremental import ExportIngest, WosMaster, master_view
@@ -466,3 +466,28 @@ def write_combined_csv(spark: SparkSession, root: str, out: str) -> DataFrame:
 def write_csv_bom(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The combined table as CSV with a byte-order mark; one row per written file."""
     return write_combined_csv(spark, root, out or work_dir(spark, "combined_csv"))
+
+
+def stage_exports(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write the staged tables of both exports and their quarantines under ``out``.
+
+    ``staged_wos`` and ``staged_dimensions`` hold the ingested rows;
+    ``quarantine_wos`` and ``quarantine_dimensions`` the raw rows whose export
+    file is unknown or of the other database. Returns the row count of each.
+    """
+    t = Tables(spark, root)
+    outputs = {
+        "staged_wos": staged_primary(t),
+        "staged_dimensions": staged_secondary(t),
+        "quarantine_wos": quarantined(t.wos_records, t.export_files, PRIMARY),
+        "quarantine_dimensions": quarantined(t.dim_records, t.export_files, SECONDARY),
+    }
+    counts = []
+    for name, df in outputs.items():
+        path = posixpath.join(out, name)
+        df.write.mode("overwrite").parquet(path)
+        counts.append(spark.read.parquet(path).select(F.lit(name).alias("table"), F.count(F.lit(1)).alias("rows")))
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return result

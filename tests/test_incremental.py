@@ -51,3 +51,28 @@ def test_merging_files_one_group_at_a_time_equals_one_pass(spark, data_dir, tmp_
     _same(one_pass, master_view(master.table()))
     again = master_view(master.merge(staged.filter(F.col("exported_at") >= cut2)))
     _same(one_pass, again)
+
+
+def test_stage_exports_writes_staged_and_quarantined_tables(spark, data_dir, tmp_path):
+    from pubrecon.plans.publications import stage_exports
+
+    root = f"{data_dir}/sf0.001"
+    counts = {r.table: r.rows for r in stage_exports(spark, root, str(tmp_path / "staged")).collect()}
+    assert counts["staged_wos"] == ingest_wos_exports(spark, root).count()
+    assert counts["staged_dimensions"] == ingest_dimensions_exports(spark, root).count()
+    t = Tables(spark, root)
+    raw = t.wos_records.dropDuplicates(["export_id", "row_num"]).count()
+    assert counts["staged_wos"] + t.wos_records.join(
+        t.export_files.filter("database = 'WoS'").select("export_id"), "export_id", "left_anti"
+    ).dropDuplicates(["export_id", "row_num"]).count() == raw
+    assert counts["quarantine_wos"] >= 0
+
+
+def test_verdict_upsert_is_idempotent(spark, data_dir, tmp_path):
+    from pubrecon.plans.reviews import apply_review_verdicts, upsert_verdicts
+
+    root = f"{data_dir}/sf0.001"
+    table = str(tmp_path / "final")
+    expected = apply_review_verdicts(spark, root)
+    _same(expected, upsert_verdicts(spark, root, table))
+    _same(expected, upsert_verdicts(spark, root, table))
