@@ -24,16 +24,14 @@ from pubrecon.functions.evidence import is_corresponding
 from pubrecon.functions.text import contains_any, flag_terms, normalize_doi, title_key
 from pubrecon.operators.conform import clean_null_tokens, conform_primary, conform_secondary, count_null_tokens, tag_source
 from pubrecon.operators.dedup import distinct_rows, keep_first
-from pubrecon.operators.filters import exclude_values, keep_containing
+from pubrecon.operators.filters import exclude_values
 from pubrecon.operators.joins import attach, known_keys, new_records
 from pubrecon.plans.reconcile import (
     CURATED_COLUMNS,
     SUPPLEMENT_COLUMNS,
     Result,
-    combine,
     combined_output,
     filtered_secondary,
-    infer_corresponding,
     patterns,
     reconcile,
     review_queue,
@@ -53,7 +51,6 @@ from pubrecon.schema import (
     SECONDARY,
     SECONDARY_RAW_COLUMNS,
     SUSPICIOUS_TERMS,
-    UNKNOWN,
 )
 from pubrecon.sources.ingest import ingest_primary, ingest_secondary, quarantined
 from pubrecon.session import work_dir

@@ -17,11 +17,9 @@ from pubrecon.functions.evidence import email_domains, email_evidence, reprint_e
 from pubrecon.functions.text import contains_any, strip_outer, title_key, trimmed_upper
 from pubrecon.plans.publications import run_reconcile, staged_primary, staged_secondary
 from pubrecon.plans.reconcile import (
-    ORDER_KEEP,
     filtered_secondary,
     patterns,
     type_filter_primary,
-    type_filter_secondary,
 )
 from pubrecon.schema import (
     INFERRED,
