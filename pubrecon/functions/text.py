@@ -18,9 +18,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def null_if_token(c: Column | str, tokens: Sequence[str] = NULL_TOKENS) -> Column:
-    """NULL where the whole cell equals a null token (exact, case-sensitive, untrimmed)."""
-    c = _col(c)
+    """NULL where the whole cell equals a null token (exact, case-sensitive, untrimmed).
+
+    For a named column the test is one SQL expression, which builds faster than
+    one literal per token.
+    """
+    if isinstance(c, str):
+        name = "`" + c.replace("`", "``") + "`"
+        listed = ", ".join(_sql_string(t) for t in tokens)
+        return F.expr(f"CASE WHEN {name} IN ({listed}) THEN NULL ELSE {name} END")
     return F.when(c.isin(list(tokens)), F.lit(None)).otherwise(c)
 
 

@@ -18,9 +18,13 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._frames: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        """The table as a DataFrame, read once per instance (the plan still scans it where used)."""
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.root, name)
+        return self._frames[name]
 
     @property
     def wos_records(self) -> DataFrame:
