@@ -44,15 +44,21 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, bom: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, bom: bool = False, single_file: bool = False) -> None:
     """Write ``df`` as CSV under ``path`` (replaced if present).
 
     With ``bom``, the folder starts with a small header file holding the UTF-8
     byte-order mark and the header line, named to sort before every part file,
     and the part files carry no header; concatenating the files in name order
-    gives one CSV that starts with the mark.
+    gives one CSV that starts with the mark. ``single_file`` (for outputs small
+    enough for one task) instead writes one part file whose header starts with
+    the mark.
     """
     opts = dict(WRITE_OPTIONS)
+    if single_file:
+        out = df.toDF(*[(BOM + c if i == 0 and bom else c) for i, c in enumerate(df.columns)])
+        out.coalesce(1).write.mode("overwrite").options(**opts).csv(path)
+        return
     if bom:
         opts["header"] = "false"
     df.write.mode("overwrite").options(**opts).csv(path)

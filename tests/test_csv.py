@@ -41,3 +41,15 @@ def test_combined_csv_starts_with_one_mark(spark, data_dir, tmp_path):
     back = read_csv(spark, out, expected.schema, bom=True)
     assert rows(back.collect()) == rows(expected.collect())
     assert sum(f.bytes for f in files) == sum(os.path.getsize(p) for p in glob.glob(out + "/part-*"))
+
+
+def test_single_file_output_starts_with_the_mark(spark, tmp_path):
+    df = spark.createDataFrame(ODD, "id bigint, title string, note string")
+    out = str(tmp_path / "one")
+    write_csv(df, out, bom=True, single_file=True)
+    parts = glob.glob(out + "/part-*")
+    assert len(parts) == 1
+    raw = open(parts[0], "rb").read()
+    assert raw.startswith(b"\xef\xbb\xbfid,title,note\n") and raw.count(b"\xef\xbb\xbf") == 1
+    back = read_csv(spark, out, df.schema)
+    assert rows(back.collect()) == rows(df.collect())
