@@ -29,7 +29,7 @@ def main(argv: list[str] | None = None) -> None:
             print(f"{name:36s} {doc[0] if doc else ''}")
         return
     spark = build_session(args.master, args.shuffle_partitions)
-    JOBS[args.job](spark, args.tables).write.mode("overwrite").parquet(args.out)
+    JOBS[args.job](spark, args.tables).write.mode("errorifexists").parquet(args.out)
 
 
 if __name__ == "__main__":

@@ -439,7 +439,7 @@ def write_curated_csv(spark: SparkSession, root: str, out: str) -> DataFrame:
     """
     curated = run_reconcile(spark, root, secondary=False).curated.select(*CURATED_COLUMNS)
     staged = posixpath.join(out, "_curated")
-    curated.write.mode("overwrite").parquet(staged)
+    curated.write.mode("errorifexists").parquet(staged)
     curated = spark.read.parquet(staged)
     back = []
     for status in (MATCHED, NOT_MATCHED):
@@ -482,7 +482,7 @@ def stage_exports(spark: SparkSession, root: str, out: str) -> DataFrame:
     counts = []
     for name, df in outputs.items():
         path = posixpath.join(out, name)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         counts.append(spark.read.parquet(path).select(F.lit(name).alias("table"), F.count(F.lit(1)).alias("rows")))
     result = counts[0]
     for c in counts[1:]:

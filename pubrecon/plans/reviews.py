@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pubrecon.plans.publications import run_reconcile
 from pubrecon.plans.reconcile import review_queue
 from pubrecon.sources.tables import Tables
-from pubrecon.streaming.upsert import upsert
+from pubrecon.streaming.upsert import VersionedTable, upsert
 
 ROW_KEY = ["database", "export_id", "row_num"]
 SAMPLE_SIZE = 50
@@ -107,9 +107,11 @@ def review_sample(spark: SparkSession, root: str, k: int = SAMPLE_SIZE, seed: in
 def upsert_verdicts(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Upsert the reviewed final statuses into the persistent combined table at ``table``.
 
-    The table is partitioned by institution; each run rewrites only the
-    partitions of the rows it updates, and running it again changes nothing.
+    The table is versioned and partitioned by institution; each run writes new
+    versions of the partitions of the rows it updates, and running it again
+    changes nothing.
     """
     rows = apply_review_verdicts(spark, root)
-    upsert(rows, table, ROW_KEY, ["institution_id"])
-    return spark.read.parquet(table).select(*rows.columns)
+    target = VersionedTable(spark, table, ["institution_id"])
+    upsert(rows, target, ROW_KEY)
+    return target.read(rows.schema)

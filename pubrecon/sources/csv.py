@@ -45,7 +45,7 @@ READ_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, bom: bool = False, single_file: bool = False) -> None:
-    """Write ``df`` as CSV under ``path`` (replaced if present).
+    """Write ``df`` as CSV under ``path``, which must not exist yet.
 
     With ``bom``, the folder starts with a small header file holding the UTF-8
     byte-order mark and the header line, named to sort before every part file,
@@ -57,11 +57,11 @@ def write_csv(df: DataFrame, path: str, bom: bool = False, single_file: bool = F
     opts = dict(WRITE_OPTIONS)
     if single_file:
         out = df.toDF(*[(BOM + c if i == 0 and bom else c) for i, c in enumerate(df.columns)])
-        out.coalesce(1).write.mode("overwrite").options(**opts).csv(path)
+        out.coalesce(1).write.mode("errorifexists").options(**opts).csv(path)
         return
     if bom:
         opts["header"] = "false"
-    df.write.mode("overwrite").options(**opts).csv(path)
+    df.write.mode("errorifexists").options(**opts).csv(path)
     if bom:
         header = ",".join(_quote(c) for c in df.columns)
         _write_bytes(df.sparkSession, posixpath.join(path, HEADER_FILE), (BOM + header + "\n").encode("utf-8"))
@@ -109,7 +109,7 @@ def _write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(p, True)
+    out = fs.create(p, False)
     try:
         out.write(bytearray(data))
     finally:

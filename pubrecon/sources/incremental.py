@@ -1,13 +1,13 @@
 """Restartable ingest of export files and the WoS master table of re-exported records.
 
 Pending files are staged in batches, in exported_at then export_id order. Each
-batch's rows are written as their own partition (``batch=<n>``) with dynamic
-partition overwrite: Spark's commit protocol publishes a batch only when all of
-its tasks have succeeded, so a lost executor or a stop mid-batch leaves no
-partial file, and redoing a batch replaces its partition instead of adding to
-it. A file enters the ledger, with its batch, only after its rows are
-committed; a restart skips ledgered files, and reads see only rows whose
-(file, batch) the ledger holds. Each batch is one pass over the record tables
+attempt at a batch appends its rows as a partition of its own
+(``batch=<n>/attempt=<id>``); Spark's commit protocol publishes them only when
+all tasks have succeeded, so a lost executor or a stop mid-batch leaves no
+partial file. A file enters the ledger, with its batch and attempt, only after
+its rows are committed; a restart skips ledgered files, and reads see only rows
+whose (file, batch, attempt) the ledger holds, so an abandoned attempt is never
+read and nothing has to be deleted. Each batch is one pass over the record tables
 (with row-group pruning on export_id when the source is laid out by file),
 and writes one partition however many files it holds.
 """
@@ -15,6 +15,7 @@ and writes one partition however many files it holds.
 from __future__ import annotations
 
 import posixpath
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,7 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("database", T.StringType()),
         T.StructField("rows_staged", T.LongType()),
         T.StructField("batch", T.LongType()),
+        T.StructField("attempt", T.StringType()),
     ]
 )
 BATCH_FILES = 4096
@@ -75,9 +77,10 @@ class ExportIngest:
         p = self.path(database)
         if not _exists(self.spark, p):
             return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())])).parquet(p)
-        done = self.ledger().select("export_id", "batch")
-        return rows.join(done, ["export_id", "batch"], "left_semi").select(*STAGED_FIELDS[database])
+        extra = [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]
+        rows = self.spark.read.schema(T.StructType([*schema.fields, *extra])).parquet(p)
+        done = self.ledger().select("export_id", "batch", "attempt")
+        return rows.join(done, ["export_id", "batch", "attempt"], "left_semi").select(*STAGED_FIELDS[database])
 
     def next_batch(self) -> int:
         """Number of the next batch: one more than the highest ledgered one."""
@@ -94,18 +97,20 @@ class ExportIngest:
         rows = todo.orderBy("exported_at", "export_id").select("export_id", "database").collect()
         return [(r.export_id, r.database) for r in rows]
 
-    def _stage(self, database: str, ids: Sequence[int], records: DataFrame, export_files: DataFrame, batch: int) -> DataFrame:
-        """Write the rows of files ``ids`` as partition ``batch``; returns their per-file counts."""
+    def _stage(
+        self, database: str, ids: Sequence[int], records: DataFrame, export_files: DataFrame, batch: int, attempt: str
+    ) -> DataFrame:
+        """Append the rows of files ``ids`` as partition (``batch``, ``attempt``); returns their per-file counts."""
         rows = records.filter(F.col("export_id").isin(list(ids)))
         staged = ingest_primary(rows, export_files) if database == PRIMARY else ingest_secondary(rows, export_files)
         (
             staged.withColumn("batch", F.lit(batch).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
+            .withColumn("attempt", F.lit(attempt))
+            .write.mode("append")
+            .partitionBy("batch", "attempt")
             .parquet(self.path(database))
         )
-        written = self.spark.read.parquet(posixpath.join(self.path(database), f"batch={batch}"))
+        written = self.spark.read.parquet(posixpath.join(self.path(database), f"batch={batch}", f"attempt={attempt}"))
         return written.groupBy("export_id").agg(F.count(F.lit(1)).alias("rows_staged"))
 
     def run(
@@ -123,11 +128,12 @@ class ExportIngest:
                 break
             chunk = todo[start : start + self.batch_files]
             batch = self.next_batch()
+            attempt = uuid.uuid4().hex
             counts = []
             for database, records in ((PRIMARY, wos_records), (SECONDARY, dim_records)):
                 ids = [e for e, d in chunk if d == database]
                 if ids:
-                    counts.append(self._stage(database, ids, records, export_files, batch).withColumn("database", F.lit(database)))
+                    counts.append(self._stage(database, ids, records, export_files, batch, attempt).withColumn("database", F.lit(database)))
             files = self.spark.createDataFrame([(e, d) for e, d in chunk], "export_id bigint, database string")
             staged_counts = counts[0] if len(counts) == 1 else counts[0].unionByName(counts[1])
             entries = files.join(staged_counts, ["export_id", "database"], "left").select(
@@ -135,6 +141,7 @@ class ExportIngest:
                 "database",
                 F.coalesce(F.col("rows_staged"), F.lit(0)).cast("long").alias("rows_staged"),
                 F.lit(batch).cast("long").alias("batch"),
+                F.lit(attempt).alias("attempt"),
             )
             entries.write.mode("append").parquet(self.ledger_path)
             done += 1
@@ -142,7 +149,7 @@ class ExportIngest:
 
     def report(self, export_files: DataFrame) -> DataFrame:
         """One row per export file: its database, rows staged and whether it is complete."""
-        led = self.ledger().drop("batch").withColumnRenamed("database", "ledger_database")
+        led = self.ledger().drop("batch", "attempt").withColumnRenamed("database", "ledger_database")
         j = export_files.select("export_id", "database").join(led, "export_id", "left")
         return j.select(
             "export_id",
@@ -210,30 +217,31 @@ class WosMaster:
         self.path = path
 
     def _version_path(self, n: int) -> str:
-        return posixpath.join(self.path, f"v{n:08d}")
+        """Folder of version ``n``: a fresh name per attempt, so no attempt overwrites another."""
+        return posixpath.join(self.path, f"v{n:08d}-{uuid.uuid4().hex}")
 
-    def _latest(self) -> int:
-        """Highest committed version (its folder holds Spark's _SUCCESS marker), 0 if none."""
+    def _latest(self) -> tuple[int, str | None]:
+        """Number and folder of the highest committed version (its folder holds Spark's _SUCCESS marker)."""
         if not _exists(self.spark, self.path):
-            return 0
+            return 0, None
         jvm = self.spark.sparkContext._jvm
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         done = [
-            int(st.getPath().getName()[1:])
+            (int(st.getPath().getName()[1:9]), st.getPath().toString())
             for st in fs.listStatus(root)
             if st.isDirectory()
             and st.getPath().getName().startswith("v")
             and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
         ]
-        return max(done, default=0)
+        return max(done, default=(0, None))
 
     def table(self) -> DataFrame | None:
-        n = self._latest()
-        return self.spark.read.parquet(self._version_path(n)) if n else None
+        n, path = self._latest()
+        return self.spark.read.parquet(path) if n else None
 
     def merge(self, staged: DataFrame) -> DataFrame:
         """Merge and publish a new version; the previous one stays readable until then."""
-        n = self._latest() + 1
-        merge_reexports(self.table(), staged).write.mode("overwrite").parquet(self._version_path(n))
+        n = self._latest()[0] + 1
+        merge_reexports(self.table(), staged).write.mode("errorifexists").parquet(self._version_path(n))
         return self.table()

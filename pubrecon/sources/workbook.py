@@ -205,5 +205,5 @@ def stage_workbooks(spark: SparkSession, paths: str | Sequence[str], sheet: str,
     Later steps (the header check, column alignment) read the staged table
     instead of decoding the archives again.
     """
-    read_workbooks(spark, paths, sheet, header_row).write.mode("overwrite").parquet(out)
+    read_workbooks(spark, paths, sheet, header_row).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)

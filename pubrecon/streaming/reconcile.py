@@ -6,13 +6,13 @@ one query with one checkpoint drives every sink. Each micro-batch
 1. stages its rows (null tokens cleaned, file attached) into staged tables
    partitioned by institution and file, appending only rows not yet staged;
 2. recomputes, for the institutions the batch touched, the batch
-   reconciliation from their staged rows and replaces their partitions of the
-   combined table (and of the summary table).
+   reconciliation from their staged rows and writes them as the new version of
+   their partitions of the combined table (and of the summary table).
 
 Deduplication winners follow record order, not arrival, because every
 recomputation starts from all staged rows of the institution. A restart
-resumes from the checkpoint; a replayed batch stages nothing new and rewrites
-the same partitions.
+resumes from the checkpoint; a replayed batch stages nothing new and writes
+the same partitions again, as a newer version.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pubrecon.plans.reconcile import SUMMARY_COUNTS, combined_output, reconcile, summarize
 from pubrecon.schema import (
@@ -35,7 +36,7 @@ from pubrecon.schema import (
 from pubrecon.session import work_dir
 from pubrecon.sources.ingest import ingest_primary, ingest_secondary
 from pubrecon.sources.tables import Tables, stream_path
-from pubrecon.streaming.upsert import append_new, path_exists, read_or_empty, write_partitions
+from pubrecon.streaming.upsert import VersionedTable, append_new, read_or_empty
 
 STAGE_KEYS = ["export_id", "row_num"]
 STAGE_PARTITIONS = ["institution_id", "export_id"]
@@ -69,6 +70,9 @@ class ReconcileStream:
             return read_or_empty(self.spark, self.path("staged_wos"), STAGED_PRIMARY_SCHEMA)
         return read_or_empty(self.spark, self.path("staged_dimensions"), STAGED_SECONDARY_SCHEMA)
 
+    def table(self, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, self.path(name), ["institution_id"])
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         files = self.tables.export_files
         w = batch.filter(F.col("source") == PRIMARY).select("wos.*")
@@ -87,9 +91,9 @@ class ReconcileStream:
         mine = F.col("institution_id").isin(touched)
         result = reconcile(self.staged(PRIMARY).filter(mine), self.staged(SECONDARY).filter(mine), inst)
         if self.results:
-            write_partitions(combined_output(result.combined), self.path("combined"), ["institution_id"])
+            self.table("combined").write(combined_output(result.combined), batch_id + 1)
         if self.summary:
-            write_partitions(summarize(result, inst.filter(mine)), self.path("summary"), ["institution_id"])
+            self.table("summary").write(summarize(result, inst.filter(mine)), batch_id + 1)
 
     def run(self, max_files: int | None = None) -> None:
         """Process everything available now, then stop; call again to continue after new files land."""
@@ -103,17 +107,15 @@ class ReconcileStream:
         q.awaitTermination()
 
     def combined(self) -> DataFrame:
-        p = self.path("combined")
-        if not path_exists(self.spark, p):
-            return combined_output(reconcile(None, None, self.tables.institutions.limit(0)).combined)
-        return self.spark.read.parquet(p).select(*COMBINED_COLUMNS)
+        empty = combined_output(reconcile(None, None, self.tables.institutions.limit(0)).combined)
+        return self.table("combined").read(empty.schema).select(*COMBINED_COLUMNS)
 
     def summary_table(self) -> DataFrame:
         ids = F.broadcast(self.tables.institutions.select("institution_id"))
-        p = self.path("summary")
-        if not path_exists(self.spark, p):
-            return ids.select("institution_id", *[F.lit(0).cast("long").alias(c) for c in SUMMARY_COUNTS])
-        s = self.spark.read.parquet(p)
+        schema = T.StructType(
+            [T.StructField("institution_id", T.LongType())] + [T.StructField(c, T.LongType()) for c in SUMMARY_COUNTS]
+        )
+        s = self.table("summary").read(schema)
         return ids.join(s, "institution_id", "left").select(
             "institution_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in SUMMARY_COUNTS]
         )

@@ -1,19 +1,29 @@
-"""Keyed upserts into partitioned Parquet tables, the sink of the streaming jobs.
-
-Only the partitions a micro-batch touches are rewritten (dynamic partition
-overwrite), and each batch's merged rows are checkpointed to the shared
-checkpoint folder first, so the write never reads the files it replaces.
-Replaying a batch after a failure yields the same table.
+"""Versioned Parquet tables: keyed upserts and partition replacement without deleting anything.
+
+A table is a folder of data partitions and an append-only manifest. Writing a
+partition appends its rows under a new version value and then records
+(partition, version) in the manifest; a read takes, per partition, the highest
+recorded version. Versions sort by a caller's sequence number (the stream's
+batch id, or a counter) and then by write time, so a replayed batch supersedes
+its earlier attempt. Rows written by an attempt that stopped before its
+manifest entry are never read. No file is ever removed: superseded versions
+stay on disk until an operator compacts the table.
 """
 
 from __future__ import annotations
 
+import posixpath
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pubrecon.session import ensure_checkpoint_dir
 
+VERSION = "table_version"
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -21,36 +31,69 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     return spark.createDataFrame([], schema)
 
 
-def write_partitions(df: DataFrame, path: str, partitions: Sequence[str]) -> None:
-    """Replace exactly the partitions present in ``df``."""
-    (
-        df.repartition(*partitions)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions)
-        .parquet(path)
-    )
-
-
-def upsert(updates: DataFrame, path: str, keys: Sequence[str], partitions: Sequence[str]) -> None:
+class VersionedTable:
+    """A partitioned table at ``path`` whose partitions are replaced by new versions."""
+
+    def __init__(self, spark: SparkSession, path: str, partitions: Sequence[str]):
+        self.spark = spark
+        self.path = path
+        self.partitions = list(partitions)
+
+    @property
+    def data_path(self) -> str:
+        return posixpath.join(self.path, "data")
+
+    @property
+    def manifest_path(self) -> str:
+        return posixpath.join(self.path, "manifest")
+
+    def exists(self) -> bool:
+        return path_exists(self.spark, self.manifest_path)
+
+    def write(self, df: DataFrame, seq: int) -> None:
+        """Make ``df`` the content of every partition it holds rows for."""
+        version = f"{seq:012d}-{time.time_ns():020d}"
+        ensure_checkpoint_dir(self.spark)
+        rows = df.checkpoint()
+        rows.withColumn(VERSION, F.lit(version)).repartition(*self.partitions).write.mode("append").partitionBy(
+            *self.partitions, VERSION
+        ).parquet(self.data_path)
+        touched = rows.select(*self.partitions).distinct().withColumn(VERSION, F.lit(version))
+        touched.write.mode("append").parquet(self.manifest_path)
+
+    def read(self, schema: T.StructType) -> DataFrame:
+        """Current rows: those of each partition's latest recorded version."""
+        if not self.exists():
+            return self.spark.createDataFrame([], schema)
+        manifest = self.spark.read.parquet(self.manifest_path)
+        current = manifest.groupBy(*self.partitions).agg(F.max(VERSION).alias(VERSION))
+        full = T.StructType([*schema.fields, T.StructField(VERSION, T.StringType())])
+        data = self.spark.read.schema(full).parquet(self.data_path)
+        return data.join(current, [*self.partitions, VERSION], "left_semi").select(*schema.fieldNames())
+
+    def next_seq(self) -> int:
+        if not self.exists():
+            return 1
+        top = self.spark.read.parquet(self.manifest_path).agg(F.max(VERSION)).first()[0]
+        return int(top.split("-")[0]) + 1
+
+
+def upsert(updates: DataFrame, table: VersionedTable, keys: Sequence[str], seq: int | None = None) -> None:
     """Rows of ``updates`` replace rows with equal ``keys``; other rows of touched partitions stay."""
-    spark = updates.sparkSession
-    ensure_checkpoint_dir(spark)
-    if path_exists(spark, path):
-        touched = updates.select(*partitions).distinct()
-        current = spark.read.schema(updates.schema).parquet(path).select(*updates.columns)
-        current = current.join(touched, list(partitions), "left_semi")
-        kept = current.join(updates.select(*keys), list(keys), "left_anti")
-        merged = kept.unionByName(updates).checkpoint()
+    seq = table.next_seq() if seq is None else seq
+    if table.exists():
+        parts = table.partitions
+        current = table.read(updates.schema).join(updates.select(*parts).distinct(), parts, "left_semi")
+        merged = current.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
     else:
         merged = updates
-    write_partitions(merged, path, partitions)
+    table.write(merged, seq)
 
 
 def append_new(rows: DataFrame, path: str, keys: Sequence[str], partitions: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ row with ``max_by`` over (reviewed_at, submitted_at, label_id), both stateful
 streaming operators whose state is checkpointed. The deciding label is
 therefore the latest reviewed one whatever the arrival order: a verdict that
 arrives late but was reviewed later replaces the current one. Updated rows are
-upserted into the verdict table, partitioned by database and file.
+upserted into the verdict table, a versioned table partitioned by database and file.
 """
 
 from __future__ import annotations
@@ -14,13 +14,24 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pubrecon.session import work_dir
 from pubrecon.sources.tables import read_table, stream_path
-from pubrecon.streaming.upsert import upsert
+from pubrecon.streaming.upsert import VersionedTable, upsert
 
 ROW_KEY = ["database", "export_id", "row_num"]
-VERDICT_COLUMNS = [*ROW_KEY, "label_id", "is_research_article", "ca_institution_id", "labels"]
+VERDICT_SCHEMA = T.StructType(
+    [
+        T.StructField("database", T.StringType()),
+        T.StructField("export_id", T.LongType()),
+        T.StructField("row_num", T.LongType()),
+        T.StructField("label_id", T.LongType()),
+        T.StructField("is_research_article", T.BooleanType()),
+        T.StructField("ca_institution_id", T.LongType()),
+        T.StructField("labels", T.LongType()),
+    ]
+)
 
 
 def verdict_updates(labels: DataFrame) -> DataFrame:
@@ -43,8 +54,8 @@ class VerdictStream:
         self.store = store
 
     @property
-    def table_path(self) -> str:
-        return posixpath.join(self.store, "verdicts")
+    def verdicts(self) -> VersionedTable:
+        return VersionedTable(self.spark, posixpath.join(self.store, "verdicts"), ["database", "export_id"])
 
     def run(self, max_files: int | None = None) -> None:
         schema = read_table(self.spark, self.root, "review_labels").schema
@@ -53,7 +64,7 @@ class VerdictStream:
         q = (
             verdict_updates(labels)
             .writeStream.outputMode("update")
-            .foreachBatch(lambda df, _: upsert(df, self.table_path, ROW_KEY, ["database", "export_id"]))
+            .foreachBatch(lambda df, batch_id: upsert(df, self.verdicts, ROW_KEY, batch_id + 1))
             .option("checkpointLocation", posixpath.join(self.store, "checkpoint"))
             .trigger(availableNow=True)
             .start()
@@ -61,7 +72,7 @@ class VerdictStream:
         q.awaitTermination()
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.table_path).select(*VERDICT_COLUMNS)
+        return self.verdicts.read(VERDICT_SCHEMA)
 
 
 def stream_review_verdicts(spark: SparkSession, root: str, store: str | None = None, max_files: int | None = None) -> DataFrame:

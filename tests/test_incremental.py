@@ -22,7 +22,7 @@ def test_stop_and_restart_gives_the_same_staged_tables(spark, data_dir, tmp_path
     # A stop after a file's rows were committed but before its ledger entry: the file is redone.
     todo = ing.pending(t.export_files)
     eid, db = todo[0]
-    ing._stage(db, [eid], t.wos_records if db == PRIMARY else t.dim_records, t.export_files, ing.next_batch())
+    ing._stage(db, [eid], t.wos_records if db == PRIMARY else t.dim_records, t.export_files, ing.next_batch(), "stopped")
     for _ in range(3):
         ing.run(t.wos_records, t.dim_records, t.export_files, max_batches=1)
     final = ing.run(t.wos_records, t.dim_records, t.export_files)
