@@ -32,3 +32,22 @@ def new_records(df: DataFrame, known: DataFrame, key: str, by: Sequence[str] = (
 def attach(df: DataFrame, verdicts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One-to-one left join of per-record values back to their records; records without a match keep NULL."""
     return df.join(verdicts, on=list(keys), how="left")
+
+
+# Largest estimated size of a side that is broadcast by hint.
+BROADCAST_LIMIT = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's size estimate of ``df`` from its optimized plan (file sizes, no job is run)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_LIMIT) -> DataFrame:
+    """Hint a broadcast of ``df`` only when its estimated size is within ``limit``.
+
+    Beyond it no hint is given and the planner falls back to a shuffled
+    (sort-merge) join, so a side that outgrows its expected bound degrades to
+    a slower plan instead of an out-of-memory broadcast.
+    """
+    return F.broadcast(df) if estimated_bytes(df) <= limit else df

@@ -3,8 +3,8 @@ secondary one, combine both and report.
 
 Every institution is processed on its own (``institution_id`` leads every
 partition key) but by one plan for all institutions. The institutions table is
-fixed in size (one row per institution, it does not grow with the exports), so
-it is the one side joined with an explicit broadcast.
+fixed in size (one row per institution, it does not grow with the exports); it
+is broadcast by hint after a check of its estimated size.
 
 Shuffles of the combined job: the per-source title windows, the anti join on
 DOI (broadcast when the known-DOI side measures small) and the cross-source
@@ -25,7 +25,7 @@ from pubrecon.functions.evidence import is_corresponding
 from pubrecon.functions.text import flag_terms, normalize_doi, title_key
 from pubrecon.operators.dedup import keep_first
 from pubrecon.operators.filters import exclude_values, keep_containing
-from pubrecon.operators.joins import known_keys, new_records
+from pubrecon.operators.joins import broadcast_if_small, known_keys, new_records
 from pubrecon.operators.union import union_sources
 from pubrecon.schema import (
     COMBINED_COLUMNS,
@@ -52,8 +52,8 @@ ORDER_KEEP = ["source_rank", "exported_at", "export_id", "row_num"]
 
 
 def patterns(institutions: DataFrame, *columns: str) -> DataFrame:
-    """Institution evidence patterns, broadcast: the table has one fixed row per institution."""
-    return F.broadcast(institutions.select("institution_id", *columns))
+    """Institution evidence patterns, broadcast when small: the table has one fixed row per institution."""
+    return broadcast_if_small(institutions.select("institution_id", *columns))
 
 
 def type_filter_primary(
@@ -227,7 +227,7 @@ def summarize(result: Result, institutions: DataFrame) -> DataFrame:
         F.sum(((win_status == INFERRED) & (win_db == SECONDARY)).cast("long")).alias("inferred"),
         F.sum((win_status == UNKNOWN).cast("long")).alias("unresolved"),
     )
-    ids = F.broadcast(institutions.select("institution_id"))
+    ids = broadcast_if_small(institutions.select("institution_id"))
     return ids.join(sums, "institution_id", "left").select(
         "institution_id", *[F.coalesce(F.col(c), zero).cast("long").alias(c) for c in SUMMARY_COUNTS]
     )

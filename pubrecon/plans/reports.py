@@ -4,7 +4,8 @@ Each job takes ``(spark, root)`` like those in :mod:`pubrecon.plans.publications
 and returns a lazy DataFrame. Groupings lead with ``institution_id`` and use
 aggregates with a partial (map-side) step, so a hot key such as the mega-journal
 is combined before any row moves. The institutions table is fixed in size (one
-row per institution) and is the only side broadcast by hint.
+row per institution) and is the only side broadcast by hint, after a check of
+its estimated size.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pubrecon.functions.affiliations import PIECE_PATTERN, piece_parses, split_pieces
 from pubrecon.functions.evidence import email_domains, email_evidence, reprint_evidence
 from pubrecon.functions.text import contains_any, strip_outer, title_key, trimmed_upper
+from pubrecon.operators.joins import broadcast_if_small
 from pubrecon.plans.publications import run_reconcile, staged_primary, staged_secondary
 from pubrecon.plans.reconcile import (
     filtered_secondary,
@@ -46,7 +48,7 @@ def _count_if(cond: Column) -> Column:
 
 def _per_institution(t: Tables, counts: DataFrame, columns: list[str]) -> DataFrame:
     """One row per institution of the table, zeros where ``counts`` has none."""
-    ids = F.broadcast(t.institutions.select("institution_id"))
+    ids = broadcast_if_small(t.institutions.select("institution_id"))
     return ids.join(counts, "institution_id", "left").select(
         "institution_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in columns]
     )
@@ -367,7 +369,9 @@ def cross_institution_ca_matches(spark: SparkSession, root: str) -> DataFrame:
     c = run_reconcile(spark, root, secondary=False).curated.select(
         "export_id", "row_num", F.col("institution_id").alias("exporter_id"), "email_addresses", "reprint_addresses"
     )
-    inst = F.broadcast(t.institutions.select(F.col("institution_id").alias("matched_id"), "email_patterns", "reprint_patterns"))
+    inst = broadcast_if_small(
+        t.institutions.select(F.col("institution_id").alias("matched_id"), "email_patterns", "reprint_patterns")
+    )
     via_email = contains_any("email_addresses", F.col("email_patterns"))
     via_reprint = contains_any("reprint_addresses", F.col("reprint_patterns"))
     j = c.join(inst, via_email | via_reprint, "inner")
@@ -412,7 +416,7 @@ def partner_lab_only_authors(spark: SparkSession, root: str) -> DataFrame:
     """Unknown new Dimensions rows whose only non-institution authors name the partner laboratory."""
     t = Tables(spark, root)
     s = run_reconcile(spark, root).new.filter((F.col("ca_status") == UNKNOWN) & F.col("addresses").isNotNull())
-    s = s.join(F.broadcast(t.institutions.select("institution_id", "affiliation_patterns", "partner_lab")), "institution_id")
+    s = s.join(broadcast_if_small(t.institutions.select("institution_id", "affiliation_patterns", "partner_lab")), "institution_id")
     s = s.filter(F.col("partner_lab").isNotNull())
     locs = F.transform(_parsed(F.col("addresses")), lambda p: p["location"])
 
