@@ -55,6 +55,7 @@ from pubrecon.schema import (
 from pubrecon.sources.ingest import ingest_primary, ingest_secondary, quarantined
 from pubrecon.session import work_dir
 from pubrecon.sources.csv import output_files, read_csv, write_csv
+from pubrecon.sources.layout import CA_COLUMN, combined_layout, curated_layout
 from pubrecon.sources.incremental import ExportIngest, WosMaster, master_view
 from pubrecon.sources.tables import Tables
 
@@ -488,3 +489,17 @@ def stage_exports(spark: SparkSession, root: str, out: str) -> DataFrame:
     for c in counts[1:]:
         result = result.unionByName(c)
     return result
+
+
+def write_published_files(spark: SparkSession, root: str, out: str, ca_column: str = CA_COLUMN) -> DataFrame:
+    """Write the three published files in the spreadsheet layout under ``out``; list the files.
+
+    ``matched`` and ``unmatched`` hold the curated WoS rows by status;
+    ``combined`` holds the combined table and starts with a UTF-8 byte-order mark.
+    """
+    r = run_reconcile(spark, root)
+    write_csv(curated_layout(r.matched, ca_column), posixpath.join(out, "matched"))
+    write_csv(curated_layout(r.unmatched, ca_column), posixpath.join(out, "unmatched"))
+    write_csv(combined_layout(r.combined, ca_column), posixpath.join(out, "combined"), bom=True)
+    listed = [output_files(spark, posixpath.join(out, name)) for name in ("matched", "unmatched", "combined")]
+    return listed[0].unionByName(listed[1]).unionByName(listed[2])

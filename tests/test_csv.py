@@ -1,6 +1,8 @@
 """CSV outputs: exact round trips and the byte-order mark, checked on the raw bytes."""
 
+import csv
 import glob
+import io
 import os
 
 from pubrecon.plans.publications import reconcile_publications, write_combined_csv
@@ -53,3 +55,21 @@ def test_single_file_output_starts_with_the_mark(spark, tmp_path):
     assert raw.startswith(b"\xef\xbb\xbfid,title,note\n") and raw.count(b"\xef\xbb\xbf") == 1
     back = read_csv(spark, out, df.schema)
     assert rows(back.collect()) == rows(df.collect())
+
+
+def test_published_files_use_the_spreadsheet_layout(spark, tmp_path):
+    from pubrecon.plans.publications import write_published_files
+    from tests.golden import write_tables
+
+    root = write_tables(spark, str(tmp_path / "tables"))
+    out = str(tmp_path / "published")
+    files = write_published_files(spark, root, out).collect()
+    assert sum(f.starts_with_bom for f in files) == 1
+    header = open(glob.glob(out + "/matched/part-*.csv")[0], encoding="utf-8").readline().rstrip("\n").split(",")
+    assert len(header) == 19 and header[2] == "Article Title" and header[-2:] == ["Database", "Institution_CA"]
+    combined = open(glob.glob(out + "/combined/" + HEADER_FILE)[0], encoding="utf-8").read()
+    cols = combined.lstrip(BOM).rstrip("\n").split(",")
+    assert len(cols) == 23 and cols[-4:] == ["Author Full  Names", "Dimensions URL", "Article Title Cleaned", "Suspicious"]
+    body = "".join(open(p, encoding="utf-8", newline="").read() for p in sorted(glob.glob(out + "/combined/part-*-c000*.csv")))
+    statuses = {row[18] for row in csv.reader(io.StringIO(body))}
+    assert statuses <= {"True", "False", "TRUE", ""} and {"True", "TRUE", ""} <= statuses
