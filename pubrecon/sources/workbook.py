@@ -207,3 +207,34 @@ def stage_workbooks(spark: SparkSession, paths: str | Sequence[str], sheet: str,
     """
     read_workbooks(spark, paths, sheet, header_row).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as the file sources report it (scheme and authority filled in)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
+
+
+def read_export_batch(
+    spark: SparkSession,
+    paths: Sequence[str],
+    sheet: str,
+    header_row: int,
+    headers: Mapping[str, str],
+    int_columns: set[str],
+    out: str,
+) -> DataFrame:
+    """Combine capped export workbooks of one source into one table ordered by file, then row.
+
+    ``file_rank`` is the 1-based position of a workbook in ``paths``; columns
+    are aligned by header name whatever their order in each file; a workbook
+    without data rows adds nothing. The decoded rows are staged at ``out``.
+    """
+    decoded = stage_workbooks(spark, list(paths), sheet, header_row, out)
+    check_headers(decoded, list(headers))
+    ranks = spark.createDataFrame(
+        [(qualified(spark, p), i + 1) for i, p in enumerate(paths)], "path string, file_rank int"
+    )
+    rows = aligned(decoded, headers, int_columns).join(ranks, "path")
+    return rows.select("file_rank", "row_num", *headers.values())
