@@ -495,11 +495,18 @@ def write_published_files(spark: SparkSession, root: str, out: str, ca_column: s
     """Write the three published files in the spreadsheet layout under ``out``; list the files.
 
     ``matched`` and ``unmatched`` hold the curated WoS rows by status;
-    ``combined`` holds the combined table and starts with a UTF-8 byte-order mark.
+    ``combined`` holds the combined table and starts with a UTF-8 byte-order
+    mark. The curated and combined rows are staged once as Parquet under
+    ``out/_staged`` so the three files come from one computation.
     """
     r = run_reconcile(spark, root)
-    write_csv(curated_layout(r.matched, ca_column), posixpath.join(out, "matched"))
-    write_csv(curated_layout(r.unmatched, ca_column), posixpath.join(out, "unmatched"))
-    write_csv(combined_layout(r.combined, ca_column), posixpath.join(out, "combined"), bom=True)
+    curated_path = posixpath.join(out, "_staged", "curated")
+    combined_path = posixpath.join(out, "_staged", "combined")
+    r.curated.select(*CURATED_COLUMNS).write.mode("errorifexists").parquet(curated_path)
+    combined_output(r.combined).write.mode("errorifexists").parquet(combined_path)
+    curated = spark.read.parquet(curated_path)
+    write_csv(curated_layout(curated.filter(F.col("ca_status") == MATCHED), ca_column), posixpath.join(out, "matched"))
+    write_csv(curated_layout(curated.filter(F.col("ca_status") == NOT_MATCHED), ca_column), posixpath.join(out, "unmatched"))
+    write_csv(combined_layout(spark.read.parquet(combined_path), ca_column), posixpath.join(out, "combined"), bom=True)
     listed = [output_files(spark, posixpath.join(out, name)) for name in ("matched", "unmatched", "combined")]
     return listed[0].unionByName(listed[1]).unionByName(listed[2])
