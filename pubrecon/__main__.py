@@ -1,7 +1,12 @@
-"""Command line: ``python -m pubrecon list`` or ``python -m pubrecon run JOB TABLES OUT [--master M]``.
+"""Command line.
 
-``TABLES`` is the folder holding the export tables as Parquet; the job's result
-is written to ``OUT`` as Parquet.
+``python -m pubrecon list``                      the jobs and what they return
+``python -m pubrecon run JOB TABLES OUT``        one job's result, written to OUT as Parquet
+``python -m pubrecon publish TABLES OUT``        the matched, unmatched and combined CSV files
+``python -m pubrecon stage TABLES OUT``          the staged and quarantined export tables
+
+``TABLES`` is the folder holding the export tables as Parquet; ``OUT`` must not
+exist yet. ``--master`` and ``--shuffle-partitions`` size the session.
 """
 
 from __future__ import annotations
@@ -9,6 +14,7 @@ from __future__ import annotations
 import argparse
 
 from pubrecon.plans.jobs import JOBS
+from pubrecon.plans.publications import stage_exports, write_published_files
 from pubrecon.session import build_session
 
 
@@ -18,10 +24,13 @@ def main(argv: list[str] | None = None) -> None:
     sub.add_parser("list", help="list the jobs")
     run = sub.add_parser("run", help="run one job and write its result as Parquet")
     run.add_argument("job", choices=sorted(JOBS))
-    run.add_argument("tables")
-    run.add_argument("out")
-    run.add_argument("--master", default=None)
-    run.add_argument("--shuffle-partitions", type=int, default=None)
+    publish = sub.add_parser("publish", help="write the matched, unmatched and combined CSV files")
+    stage = sub.add_parser("stage", help="write the staged and quarantined export tables")
+    for cmd in (run, publish, stage):
+        cmd.add_argument("tables")
+        cmd.add_argument("out")
+        cmd.add_argument("--master", default=None)
+        cmd.add_argument("--shuffle-partitions", type=int, default=None)
     args = p.parse_args(argv)
     if args.cmd == "list":
         for name in sorted(JOBS):
@@ -29,7 +38,12 @@ def main(argv: list[str] | None = None) -> None:
             print(f"{name:36s} {doc[0] if doc else ''}")
         return
     spark = build_session(args.master, args.shuffle_partitions)
-    JOBS[args.job](spark, args.tables).write.mode("errorifexists").parquet(args.out)
+    if args.cmd == "publish":
+        write_published_files(spark, args.tables, args.out).show(truncate=False)
+    elif args.cmd == "stage":
+        stage_exports(spark, args.tables, args.out).show(truncate=False)
+    else:
+        JOBS[args.job](spark, args.tables).write.mode("errorifexists").parquet(args.out)
 
 
 if __name__ == "__main__":
