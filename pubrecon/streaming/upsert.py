@@ -100,12 +100,17 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str], partitions: Sequ
     """Append the rows whose ``keys`` the table lacks; returns them (checkpointed).
 
     A row already staged (an earlier copy, or a replayed batch) adds nothing.
+    Only the table partitions the batch touches are read: the values of the
+    finest partition column in the batch (one per export file it holds) prune
+    the scan, so the check does not grow with everything staged before.
     """
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
-    rows = rows.dropDuplicates(list(keys))
+    rows = rows.dropDuplicates(list(keys)).checkpoint()
     if path_exists(spark, path):
-        have = spark.read.schema(rows.schema).parquet(path).select(*keys)
+        finest = partitions[-1]
+        touched = [r[0] for r in rows.select(finest).distinct().collect()]
+        have = spark.read.schema(rows.schema).parquet(path).filter(F.col(finest).isin(touched)).select(*keys)
         rows = rows.join(have, list(keys), "left_anti")
     rows = rows.checkpoint()
     rows.repartition(*partitions).write.mode("append").partitionBy(*partitions).parquet(path)
