@@ -227,7 +227,7 @@ def summarize(result: Result, institutions: DataFrame) -> DataFrame:
         F.sum(((win_status == INFERRED) & (win_db == SECONDARY)).cast("long")).alias("inferred"),
         F.sum((win_status == UNKNOWN).cast("long")).alias("unresolved"),
     )
-    ids = broadcast_if_small(institutions.select("institution_id"))
+    ids = institutions.select("institution_id")
     return ids.join(sums, "institution_id", "left").select(
         "institution_id", *[F.coalesce(F.col(c), zero).cast("long").alias(c) for c in SUMMARY_COUNTS]
     )

@@ -48,7 +48,7 @@ def _count_if(cond: Column) -> Column:
 
 def _per_institution(t: Tables, counts: DataFrame, columns: list[str]) -> DataFrame:
     """One row per institution of the table, zeros where ``counts`` has none."""
-    ids = broadcast_if_small(t.institutions.select("institution_id"))
+    ids = t.institutions.select("institution_id")
     return ids.join(counts, "institution_id", "left").select(
         "institution_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in columns]
     )

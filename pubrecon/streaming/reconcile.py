@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pubrecon.operators.joins import broadcast_if_small
 from pubrecon.plans.reconcile import SUMMARY_COUNTS, combined_output, reconcile, summarize
 from pubrecon.schema import (
     COMBINED_COLUMNS,
@@ -112,7 +111,7 @@ class ReconcileStream:
         return self.table("combined").read(empty.schema).select(*COMBINED_COLUMNS)
 
     def summary_table(self) -> DataFrame:
-        ids = broadcast_if_small(self.tables.institutions.select("institution_id"))
+        ids = self.tables.institutions.select("institution_id")
         schema = T.StructType(
             [T.StructField("institution_id", T.LongType())] + [T.StructField(c, T.LongType()) for c in SUMMARY_COUNTS]
         )
