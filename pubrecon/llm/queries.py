@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pubrecon.llm import bpe, html_text, language, mixing, pii, quality
+from pubrecon.llm import bpe, html_text, jaccard, language, mixing, pii, quality, repeats, vectors
 from pubrecon.llm.text import id_remainder
 
 
@@ -38,3 +38,18 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return html_text.extract_pages(table(spark, sf_dir, "pages"))
+
+
+def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links documents that share 80% or more of their five-word shingles."""
+    return jaccard.similar_documents(table(spark, sf_dir, "documents"))
+
+
+def similar_vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links embeddings with a cosine of 0.9 or more."""
+    return vectors.near_duplicates(table(spark, sf_dir, "embeddings"))
+
+
+def repeated_text_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Removes strings of 200 bytes that occur more than once."""
+    return repeats.without_repeats(table(spark, sf_dir, "documents"))

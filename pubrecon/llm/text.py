@@ -30,7 +30,7 @@ def _powers(n: int) -> np.ndarray:
     """The first ``n`` powers of ``BASE`` modulo 2**64."""
     have = _POWERS[1]
     while len(have) < n:
-        have = np.concatenate([have, have * (have[-1] * BASE)])
+        have = np.concatenate([have, have * (have[-1:] * BASE)])
     _POWERS[1] = have if len(have) <= 1 << 22 else have[: 1 << 22]
     return have[:n]
 
@@ -76,6 +76,27 @@ _DOWN = {1: np.array([1], np.uint64)}
 def _inverse_powers(n: int) -> np.ndarray:
     have = _DOWN[1]
     while len(have) < n:
-        have = np.concatenate([have, have * (have[-1] * INVERSE_BASE)])
+        have = np.concatenate([have, have * (have[-1:] * INVERSE_BASE)])
     _DOWN[1] = have if len(have) <= 1 << 22 else have[: 1 << 22]
     return have[:n]
+
+
+def shingles(text: bytes, width: int = 5) -> np.ndarray:
+    """Sorted distinct hashes of the text's runs of ``width`` words; a shorter text is one run, an empty one none."""
+    words = word_hashes(text)
+    if not len(words):
+        return words
+    runs = max(1, len(words) - width + 1)
+    out = np.zeros(runs, np.uint64)
+    for k in range(min(width, len(words))):
+        out = mixed(out + words[k : k + runs] + np.uint64(k))
+    return np.unique(out)
+
+
+def gram_hashes(data: bytes, width: int) -> np.ndarray:
+    """A 64-bit hash of each run of ``width`` bytes."""
+    raw = np.frombuffer(data, np.uint8)
+    if len(raw) < width:
+        return np.zeros(0, np.uint64)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[raw] * _powers(len(raw)), dtype=np.uint64)])
+    return mixed((total[width:] - total[:-width]) * _inverse_powers(len(raw) - width + 1))
