@@ -21,6 +21,7 @@ import ahocorasick
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 #: Stands for the end-of-word suffix inside words; the byte alphabet has no line break.
 END = "\n"
@@ -188,9 +189,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text", decod
         spec = docs.sparkSession.sparkContext.broadcast(f.read())
     added = ["n_tokens", "token_ids"] + ["decoded"] * decode
     kept = docs.select(*[docs[f"`{c}`"] for c in docs.columns if c not in added])
-    schema = kept.schema.add("n_tokens", "long").add("token_ids", "binary")
-    if decode:
-        schema = schema.add("decoded", "string")
+    schema = StructType([*kept.schema.fields, StructField("n_tokens", LongType()), StructField("token_ids", BinaryType()), *[StructField("decoded", StringType())] * decode])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import numpy as np

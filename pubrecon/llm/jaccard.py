@@ -289,3 +289,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     joined = members.join(linked, "set_id", "left").withColumn("class", F.coalesce("component", "set_id"))
     smallest = joined.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("smallest"))
     return joined.join(smallest, "class", "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("smallest", "doc_id")).alias("component_id"))
+
+
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without those that link, through others if need be, to a smaller ``doc_id``.
+
+    Columns stay as they are. Rows without ``doc_id`` and texts without words stay too.
+    """
+    similar = similar_documents(docs)
+    dropped = similar.where("doc_id != component_id").select(F.col("doc_id").alias("dropped")).distinct()
+    return docs.join(dropped, docs["doc_id"] == dropped["dropped"], "left_anti")

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pubrecon.llm import bpe, html_text, jaccard, language, mixing, pii, quality, repeats, vectors
+from pubrecon.llm import bpe, html_text, jaccard, language, mixing, perplexity, pii, quality, repeats, vectors
 from pubrecon.llm.text import id_remainder
 
 
@@ -53,3 +53,8 @@ def similar_vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_text_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Removes strings of 200 bytes that occur more than once."""
     return repeats.without_repeats(table(spark, sf_dir, "documents"))
+
+
+def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Learns from six sevenths of the documents; the rest is marked as held out."""
+    return perplexity.score_documents(table(spark, sf_dir, "documents"), training=id_remainder("doc_id", 7) != 2)

@@ -7,9 +7,10 @@ further on; those finer identifiers can be used in turn. Two such steps of 100 b
 renumbering is needed between steps.
 
 Suffixes alone in their bucket need no refinement, and most are. To find them cheaply, the first
-step looks at few positions only: of the grams in each long string, the one with the smallest hash.
-Equal strings have theirs at the same place, so a string can only repeat if that gram does. The
-second step then compares identifiers of whole strings, grouped by their smallest gram.
+step looks at one gram per string: the one with the smallest hash. Neighbouring strings mostly share
+theirs and form a run. Equal strings have equal smallest grams, so only runs whose gram occurs again
+matter. If another run is equal as a whole, all its strings repeat; the rest is settled by a second
+step, which compares the identifiers of single strings, one run standing for all that equal it.
 """
 
 from __future__ import annotations
@@ -23,13 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pubrecon.llm.staging import Stage
-from pubrecon.llm.text import gram_hashes, mixed
+from pubrecon.llm.text import gram_hashes, mixed, prefix_totals, span_hashes
 
 GRAM = 100
 LENGTH = 2 * GRAM
 SPAN = LENGTH - GRAM + 1  # grams in a string
 #: Bytes looked at together, and text per bucket of either exchange.
 PIECE, BUCKET_BYTES = 1 << 20, 16 << 20
+REPEATED, COMPARE = 1, 2
 U = np.uint64
 
 
@@ -44,140 +46,139 @@ def sliding(values: np.ndarray, width: int, pick: np.ufunc, filler: int) -> np.n
     return pick(behind[:n], ahead[width - 1 : width - 1 + n])
 
 
-def pieces(text: bytes) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per stretch of string starts: its offset, gram identifiers, each string's smallest one, and selected positions."""
+def runs(text: bytes) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per stretch of ``text``: its offset, gram identifiers, and for each run its start, length, gram, content hash and whether the gram comes back."""
     for at in range(0, len(text) - LENGTH + 1, PIECE):
-        grams = gram_hashes(text[at : at + PIECE + LENGTH - 1], GRAM)
+        total = prefix_totals(text[at : at + PIECE + LENGTH - 1])
+        grams = gram_hashes(total, GRAM)
         least = sliding(grams, SPAN, np.minimum, 2**64 - 1)
-        # selected: the smallest of some string it lies in; strings reach SPAN - 1 grams back
+        start = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+        length = np.diff(np.append(start, len(least)))
+        # in periodic text a gram comes back within one run, so strings can repeat there too
         padded = np.concatenate([np.zeros(SPAN - 1, U), least, np.zeros(SPAN - 1, U)])
-        yield at, grams, least, np.flatnonzero(sliding(padded, SPAN, np.maximum, 0) == grams)
+        chosen, count = np.unique(grams[sliding(padded, SPAN, np.maximum, 0) == grams], return_counts=True)
+        returns = count[np.searchsorted(chosen, least[start])] > 1
+        yield at, grams, start, length, least[start], span_hashes(total, start, start + length + LENGTH - 1), returns
 
 
 def _bytes(value) -> bytes:
     return (value or "").encode("utf-8", "surrogatepass")
 
 
-def _select(docs: DataFrame, buckets: int) -> DataFrame:
-    """A row per document with its digest (bucket -1), and packed selected grams per batch and bucket."""
+def _packed(bucket: np.ndarray, buckets: int, *values: np.ndarray) -> list[pa.Array]:
+    """Each array cut into one binary value per bucket."""
+    order = np.argsort(bucket, kind="stable")
+    ends = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=U))
+    return [pa.array([v[order[ends[b] : ends[b + 1]]].tobytes() for b in range(buckets)], pa.binary()) for v in values]
+
+
+def _runs(buckets: int):
+    """All runs of a batch's texts, packed by bucket of their gram."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["bucket", "doc_id", "text_id", "n_bytes", "sha256", "grams", "places", "texts"]
         for batch in batches:
-            ids = batch.column(1).to_numpy()
-            sizes, digests, grams, places, owners = [], [], [np.zeros(0, U)], [np.zeros(0, np.uint32)], [np.zeros(0, np.uint32)]
-            seen = set()
-            for row, t in enumerate(batch.column(2)):
-                text = _bytes(t.as_py())
-                sizes.append(len(text))
-                digests.append(hashlib.sha256(text).hexdigest())
-                if int(ids[row]) in seen:
-                    continue
-                seen.add(int(ids[row]))
-                for at, gram, _, chosen in pieces(text):
-                    grams.append(gram[chosen])
-                    places.append((chosen + at).astype(np.uint32))
-                    owners.append(np.full(len(chosen), row, np.uint32))
-            n = len(ids)
-            yield pa.RecordBatch.from_arrays([pa.array([-1] * n, pa.int32()), batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), *(pa.nulls(n, pa.binary()) for _ in range(3))], names=names)
-            gram, place, owner = map(np.concatenate, (grams, places, owners))
-            order = np.argsort(gram % U(buckets), kind="stable")
-            ends = np.searchsorted((gram % U(buckets))[order], np.arange(buckets + 1, dtype=U))
-            cut = [order[ends[b] : ends[b + 1]] for b in range(buckets)]
-            packed = [[gram[c].tobytes() for c in cut], [place[c].tobytes() for c in cut], [ids[owner[c]].astype(np.int64).tobytes() for c in cut]]
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets, dtype=np.int32)), *(pa.nulls(buckets, t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.string())), *(pa.array(x, pa.binary()) for x in packed)], names=names)
-
-    return docs.select("doc_id", "text_id", "text").mapInArrow(run, "bucket int, doc_id long, text_id long, n_bytes long, sha256 string, grams binary, places binary, texts binary")
+            texts = dict(zip(batch.column(0).to_pylist(), batch.column(1), strict=True))  # copies count once
+            found: list[list[np.ndarray]] = [[np.zeros(0, U)], [np.zeros(0, U)], [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)], [np.zeros(0, np.bool_)]]
+            for text_id, text in texts.items():
+                for at, _, start, _, gram, content, returns in runs(_bytes(text.as_py())):
+                    for f, v in zip(found, (gram, content, (start + at).astype(np.uint32), np.full(len(start), text_id), returns), strict=True):
+                        f.append(v)
+            values = [np.concatenate(f) for f in found]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets, dtype=np.int32)), *_packed(values[0] % U(buckets), buckets, *values)], names=["bucket", "grams", "contents", "places", "texts", "returns"])
+
+    return run
 
 
 def _unpack(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.concatenate([np.zeros(0, kind), *(np.frombuffer(v.as_py(), kind) for v in column)])
 
 
-def _by_text(texts: np.ndarray, *values: np.ndarray) -> pa.Table:
-    """One row per text with its values packed in order."""
-    order = np.lexsort([values[0], texts])
-    texts = texts[order]
-    starts = np.flatnonzero(np.append(True, texts[1:] != texts[:-1])) if len(texts) else np.zeros(0, np.int64)
-    ends = np.append(starts[1:], len(texts))
-    columns = {"text_id": pa.array(texts[starts], pa.int64())}
-    for name, v in zip(("places", "runs"), values):
-        v = v[order]
-        columns[name] = pa.array([v[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary())
-    return pa.table(columns)
-
-
-def _repeated_grams(table: pa.Table) -> pa.Table:
-    """Places of the selected grams that occur at two places or more; copies of a text count once."""
-    grams, places, texts = _unpack(table.column("grams"), U), _unpack(table.column("places"), np.uint32), _unpack(table.column("texts"), np.int64)
-    order = np.lexsort([places, texts, grams])
-    grams, places, texts = grams[order], places[order], texts[order]
-    if len(grams):
-        new = np.append(True, (grams[1:] != grams[:-1]) | (places[1:] != places[:-1]) | (texts[1:] != texts[:-1]))
-        grams, places, texts = grams[new], places[new], texts[new]
-        same = grams[1:] == grams[:-1]
-        again = np.append(False, same) | np.append(same, False)
-        places, texts = places[again], texts[again]
-    return _by_text(texts, places)
+def _by_text(texts: np.ndarray, places: np.ndarray, values: np.ndarray, name: str) -> pa.Table:
+    """One row per text, with its places in order and a value for each."""
+    order = np.lexsort([places, texts])
+    texts, places, values = texts[order], places[order], values[order]
+    ends = np.append(np.flatnonzero(texts[1:] != texts[:-1]) + 1, len(texts)) if len(texts) else np.zeros(0, np.int64)
+    starts = np.append(0, ends[:-1]) if len(ends) else ends
+    packed = [pa.array([v[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary()) for v in (places, values)]
+    return pa.table([pa.array(texts[starts], pa.int64()), *packed], names=["text_id", "places", name])
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Where any of the sorted columns differs from the row before; true for the first row."""
+    return np.append(True, np.logical_or.reduce([c[1:] != c[:-1] for c in columns]))
+
+
+def _judge_runs(table: pa.Table) -> pa.Table:
+    """Per text the runs that matter: REPEATED ones, and those to COMPARE string by string."""
+    kinds = {"grams": U, "contents": U, "places": np.uint32, "texts": np.int64, "returns": np.bool_}
+    gram, content, place, text, returns = (_unpack(table.column(c), k) for c, k in kinds.items())
+    if not len(gram):
+        return _by_text(text, place, np.zeros(0, np.uint8), "verdicts")
+    order = np.lexsort([place, text, content, gram])
+    gram, content, place, text, returns = (v[order] for v in (gram, content, place, text, returns))
+    new = _changes(gram, content, text, place)  # the same text may come from several batches
+    gram, content, place, text, returns = (v[new] for v in (gram, content, place, text, returns))
+    first = _changes(gram, content)
+    equal = np.bincount(np.cumsum(first) - 1)[np.cumsum(first) - 1] > 1
+    group = np.cumsum(_changes(gram)) - 1
+    contested = np.bincount(group, weights=first)[group] > 1
+    verdict = equal * REPEATED + (first & (contested | returns)) * COMPARE
+    keep = verdict > 0
+    return _by_text(text[keep], place[keep], verdict[keep].astype(np.uint8), "verdicts")
 
 
 def _strings(buckets: int):
-    """Identifiers of all strings whose smallest gram repeats, packed by bucket in runs of neighbours."""
+    """Identifiers of the strings in all runs to compare, packed by bucket of their gram; repeated runs travel along."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = (U, U, np.int64, np.uint32, np.uint32, np.bool_)
         for batch in batches:
-            found: list[list[np.ndarray]] = [[np.zeros(0, U)], [np.zeros(0, U)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]]
+            strings: list[np.ndarray] = [np.zeros(0, U)]
+            found: list[list[np.ndarray]] = [[np.zeros(0, k)] for k in kinds[1:]]
             for text_id, text, known in zip(*(batch.column(c) for c in range(3)), strict=True):
-                text = _bytes(text.as_py())
-                repeated = np.zeros(len(text) + 1, bool)
-                for places in known.as_py():
-                    repeated[np.frombuffer(places, np.uint32)] = True
-                for at, grams, least, chosen in pieces(text):
-                    heads = np.flatnonzero(np.append(True, least[1:] != least[:-1]))  # neighbours mostly share their smallest gram
-                    again = np.isin(least[heads], grams[chosen[repeated[chosen + at]]])
-                    start = np.flatnonzero(np.repeat(again, np.diff(np.append(heads, len(least)))))
-                    if len(start):
-                        found[0].append(mixed(grams[start] + mixed(grams[start + GRAM])))  # the bucket one gram further on refines this one
-                        found[1].append(least[start])
-                        found[2].append(np.full(len(start), text_id.as_py()))
-                        found[3].append((start + at).astype(np.uint32))
-            string, least, text, place = map(np.concatenate, found)
-            bucket = least % U(buckets)
-            order = np.argsort(bucket, kind="stable")
-            string, text, place = string[order], text[order], place[order]
-            ends = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=U))
-            rows: list[list[bytes]] = [[], [], [], []]
-            for b in range(buckets):
-                own = slice(ends[b], ends[b + 1])
-                s, t, p = string[own], text[own], place[own]
-                head = np.flatnonzero(np.append(True, (t[1:] != t[:-1]) | (p[1:] != p[:-1] + 1))) if len(s) else np.zeros(0, np.int64)
-                for r, v in zip(rows, (s, t[head], p[head], np.diff(np.append(head, len(s))).astype(np.uint32)), strict=True):
-                    r.append(v.tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets, dtype=np.int32)), *(pa.array(r, pa.binary()) for r in rows)], names=["bucket", "strings", "texts", "places", "runs"])
+                known = known.as_py()
+                places = np.concatenate([np.frombuffer(k["places"], np.uint32) for k in known])
+                verdicts = np.concatenate([np.frombuffer(k["verdicts"], np.uint8) for k in known])
+                order = np.argsort(places)
+                places, verdicts = places[order], verdicts[order]
+                for at, grams, start, length, gram, _, _ in runs(_bytes(text.as_py())):
+                    near = np.minimum(np.searchsorted(places, start + at), len(places) - 1)
+                    verdict = np.where(places[near] == start + at, verdicts[near], 0)
+                    for kind in (REPEATED, COMPARE):
+                        own = np.flatnonzero(verdict & kind)
+                        if kind == COMPARE and len(own):
+                            each = np.repeat(start[own] - np.append(0, np.cumsum(length[own])[:-1]), length[own]) + np.arange(length[own].sum())
+                            strings.append(mixed(grams[each] + mixed(grams[each + GRAM])))  # the bucket one gram further on refines this one
+                        for f, v in zip(found, (gram[own], np.full(len(own), text_id.as_py()), (start[own] + at).astype(np.uint32), length[own].astype(np.uint32), np.full(len(own), kind == REPEATED)), strict=True):
+                            f.append(v)
+            string = np.concatenate(strings)
+            gram, text, place, length, done = map(np.concatenate, found)
+            bucket = gram % U(buckets)
+            of_string = np.repeat(bucket[~done], length[~done])
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets, dtype=np.int32)), *_packed(of_string, buckets, string), *_packed(bucket, buckets, text, place, length, done)], names=["bucket", "strings", "texts", "places", "runs", "done"])
 
     return run
 
 
 def _repeated_strings(table: pa.Table) -> pa.Table:
-    """Runs of neighbouring strings that all occur elsewhere too, per text."""
-    strings = _unpack(table.column("strings"), U)
-    texts, places, runs = (_unpack(table.column(c), k) for c, k in (("texts", np.int64), ("places", np.uint32), ("runs", np.uint32)))
-    order = np.argsort(strings, kind="stable")
-    ordered = strings[order]
-    same = ordered[1:] == ordered[:-1]
-    again = np.zeros(len(strings) + 1, bool)
-    again[order] = np.append(False, same) | np.append(same, False) if len(strings) else False
-    # cut the runs where the answer changes
-    first = np.zeros(len(strings) + 1, bool)
-    starts = np.cumsum(np.append(0, runs[:-1])).astype(np.int64) if len(runs) else np.zeros(0, np.int64)
-    first[starts] = True
-    first[1:] |= again[1:] != again[:-1]
-    first[len(strings)] = True
-    head = np.flatnonzero(first)
-    run, head = np.diff(head).astype(np.uint32), head[:-1]
-    run, head = run[again[head]], head[again[head]]
+    """Per text, runs of neighbouring strings that all occur elsewhere too."""
+    string = _unpack(table.column("strings"), U)
+    text, place, length, done = (_unpack(table.column(c), k) for c, k in (("texts", np.int64), ("places", np.uint32), ("runs", np.uint32), ("done", np.bool_)))
+    order = np.argsort(string, kind="stable")
+    same = string[order][1:] == string[order][:-1]
+    again = np.zeros(len(string), bool)
+    again[order] = np.append(False, same) | np.append(same, False) if len(string) else False
+    starts = np.cumsum(np.append(0, length[~done]))[:-1].astype(np.int64)
+    # cut the compared runs where the answer changes
+    edge = np.zeros(len(string) + 1, bool)
+    edge[starts] = edge[-1] = True
+    edge[1:-1] |= again[1:] != again[:-1]
+    edges = np.flatnonzero(edge)
+    head, size = edges[:-1], np.diff(edges).astype(np.uint32)
+    head, size = head[again[head]], size[again[head]]
     owner = np.searchsorted(starts, head, side="right") - 1
-    return _by_text(texts[owner], (places[owner] + (head - starts[owner])).astype(np.uint32), run)
+    offset = (place[~done][owner] + (head - starts[owner])).astype(np.uint32)
+    return _by_text(np.append(text[done], text[~done][owner]), np.append(place[done], offset), np.append(length[done], size), "runs")
 
 
 def removed_spans(places: list[bytes], runs: list[bytes]) -> list[tuple[int, int]]:
@@ -218,14 +219,15 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     stage = Stage(spark, "repeats")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(8, -(-size // BUCKET_BYTES))
-    docs = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
-    selected = stage.put(_select(docs, buckets))
-    rows = selected.where("bucket = -1").select("doc_id", "text_id", "n_bytes", "sha256")
-    grams = selected.where("bucket >= 0").groupBy("bucket").applyInArrow(_repeated_grams, "text_id long, places binary")
-    known = grams.groupBy("text_id").agg(F.collect_list("places").alias("known"))
-    texts = docs.where(F.octet_length("text") >= LENGTH).groupBy("text_id").agg(F.first("text").alias("text"))
+    docs = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select("doc_id", "text_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("sha256"))
+    long = docs.where(F.octet_length("text") >= LENGTH).select("text_id", "text")
+    packed = long.mapInArrow(_runs(buckets), "bucket int, grams binary, contents binary, places binary, texts binary, returns binary")
+    judged = packed.groupBy("bucket").applyInArrow(_judge_runs, "text_id long, places binary, verdicts binary")
+    known = judged.groupBy("text_id").agg(F.collect_list(F.struct("places", "verdicts")).alias("known"))
+    texts = long.groupBy("text_id").agg(F.first("text").alias("text"))
     touched = stage.put(texts.join(known, "text_id").select("text_id", "text", "known"))
-    strings = touched.mapInArrow(_strings(buckets), "bucket int, strings binary, texts binary, places binary, runs binary")
+    strings = touched.mapInArrow(_strings(buckets), "bucket int, strings binary, texts binary, places binary, runs binary, done binary")
     found = strings.groupBy("bucket").applyInArrow(_repeated_strings, "text_id long, places binary, runs binary")
     covered = found.groupBy("text_id").agg(F.collect_list(F.struct("places", "runs")).alias("at")).select("text_id", "at.places", "at.runs")
     cut = touched.select("text_id", "text").join(covered, "text_id").select("text_id", "text", "places", "runs").mapInArrow(_cut, "text_id long, n_removed long, n_spans long, kept_sha256 string")

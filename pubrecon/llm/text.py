@@ -65,9 +65,7 @@ def word_hashes(text: bytes) -> np.ndarray:
     starts, ends = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
     if not len(starts):
         return np.zeros(0, np.uint64)
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[raw] * _powers(len(raw)), dtype=np.uint64)])
-    down = _inverse_powers(len(raw))
-    return mixed((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    return span_hashes(prefix_totals(text.lower()), starts, ends)
 
 
 _DOWN = {1: np.array([1], np.uint64)}
@@ -93,10 +91,18 @@ def shingles(text: bytes, width: int = 5) -> np.ndarray:
     return np.unique(out)
 
 
-def gram_hashes(data: bytes, width: int) -> np.ndarray:
-    """A 64-bit hash of each run of ``width`` bytes."""
+
+def prefix_totals(data: bytes) -> np.ndarray:
+    """Running totals from which ``span_hashes`` reads the hash of any part of ``data``."""
     raw = np.frombuffer(data, np.uint8)
-    if len(raw) < width:
-        return np.zeros(0, np.uint64)
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[raw] * _powers(len(raw)), dtype=np.uint64)])
-    return mixed((total[width:] - total[:-width]) * _inverse_powers(len(raw) - width + 1))
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[raw] * _powers(len(raw)), dtype=np.uint64)])
+
+
+def span_hashes(total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the bytes from ``starts`` to ``ends``."""
+    return mixed((total[ends] - total[starts]) * _inverse_powers(len(total))[starts] + (ends - starts).astype(np.uint64))
+
+
+def gram_hashes(total: np.ndarray, width: int) -> np.ndarray:
+    """64-bit hashes of each run of ``width`` bytes."""
+    return mixed((total[width:] - total[:-width]) * _inverse_powers(len(total) - width))
