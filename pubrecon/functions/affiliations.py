@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# (?d): only \n ends a line for '.', (?U): \s is any Unicode white space.
-PIECE_PATTERN = r"(?dU)(.*)\s\((.*)"
+# (?d): only \n ends a line for '.', (?U): \s is any Unicode white space. Tried at line starts only
+# (?m), so a long piece without a bracket costs one pass.
+PIECE_PATTERN = r"(?dUm)^(.*)\s\((.*)"
 PIECE_SEPARATOR = r"\);"
 
 

@@ -1,8 +1,7 @@
 """Record linkage: connected works across both sources, and near-duplicate titles.
 
 Neither job compares all pairs of rows. Works are connected through shared
-keys (DOI, WoS id, title key) by iterated minimum-label propagation over the
-row-key graph; near-duplicate titles are found by an exact prefix-filtering
+keys (DOI, WoS id, title key) as connected components of the row-key graph; near-duplicate titles are found by an exact prefix-filtering
 similarity join whose candidates share a rare word.
 """
 
@@ -12,14 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pubrecon.functions.text import strip_outer, title_key
+from pubrecon.operators.components import connected_components
 from pubrecon.plans.publications import run_reconcile, staged_primary, staged_secondary
 from pubrecon.plans.reconcile import type_filter_primary, type_filter_secondary
 from pubrecon.schema import PRIMARY, SECONDARY
-from pubrecon.session import ensure_checkpoint_dir
 from pubrecon.sources.tables import Tables
 
 NODE = ["database", "export_id", "row_num"]
-MAX_ROUNDS = 50
 # Jaccard threshold as a fraction, kept in integers so the tests are exact.
 SIM_NUM, SIM_DEN = 4, 5
 
@@ -30,35 +28,23 @@ def _order(database: Column) -> Column:
     return F.struct(rank.alias("source_rank"), F.col("exported_at"), F.col("export_id"), F.col("row_num"))
 
 
-def connected_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_labels(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Minimum label of each node's connected component in a node-key graph.
 
     ``edges`` holds (institution_id, node, key) and ``nodes`` (institution_id,
-    node, label) with ``node`` and ``label`` comparable and unique. Every round
-    takes the minimum label per key and then per node (two grouped minima,
-    combined map-side, so a key shared by a third of all rows costs one row
-    per task); it stops when no label shrinks. Each round's labels are
-    checkpointed to the shared checkpoint folder, cutting the lineage and
-    surviving lost executors.
+    node, label) with ``node`` and ``label`` comparable and unique. Every key
+    links its nodes to the smallest of them (a grouped minimum, combined
+    map-side), which keeps a key shared by a third of all rows linear.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    labels = nodes.select("institution_id", "node", "label").checkpoint()
-    for _ in range(max_rounds):
-        e = edges.join(labels, ["institution_id", "node"])
-        per_key = e.groupBy("institution_id", "key").agg(F.min("label").alias("key_label"))
-        pulled = edges.join(per_key, ["institution_id", "key"]).groupBy("institution_id", "node").agg(
-            F.min("key_label").alias("pulled")
-        )
-        nxt = labels.join(pulled, ["institution_id", "node"], "left").select(
-            "institution_id",
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("pulled"), F.col("label"))).alias("label"),
-            (F.col("pulled") < F.col("label")).alias("moved"),
-        ).checkpoint()
-        labels = nxt.select("institution_id", "node", "label")
-        if nxt.filter(F.col("moved")).isEmpty():
-            return labels
-    raise RuntimeError(f"labels still moving after {max_rounds} rounds")
+    keyed = edges.join(nodes, ["institution_id", "node"])
+    first = keyed.groupBy("institution_id", "key").agg(F.min("label").alias("first"))
+    links = keyed.join(first, ["institution_id", "key"]).select(
+        F.struct("institution_id", "label").alias("a"), F.struct("institution_id", F.col("first").alias("label")).alias("b")
+    )
+    found = connected_components(links).select(F.col("node.*"), F.col("component.label").alias("component"))
+    return nodes.join(found, ["institution_id", "label"], "left").select(
+        "institution_id", "node", F.coalesce("component", "label").alias("label")
+    )
 
 
 def work_clusters(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pubrecon.schema import SECONDARY, SUSPICIOUS_TERMS, UNKNOWN
 from pubrecon.sources.tables import Tables
 
 HASH_FEATURES = 1 << 14
-REG_PARAM = 0.2
+REG_PARAM = 0.02
 
 
 WORD = r"[\p{L}\p{N}]+"
@@ -31,11 +31,10 @@ GAP = r"[^\p{L}\p{N}]+"
 
 
 def with_doc_text(df: DataFrame) -> DataFrame:
-    """One text per record: the title's opening words, type, source and the rule flags.
+    """One text per record: the whole title, its opening words once more, type, journal, source and the rule flags.
 
-    Notices such as corrections, covers and replies announce themselves in the
-    first words of the title; the remaining title words name the topic, which
-    says little about the kind of record and, with few labels, only adds noise.
+    Notices such as corrections, covers and replies mostly announce themselves in
+    the first words of the title, so these count as features of their own.
     """
     key = F.coalesce(F.col("title_key"), F.lit(""))
     first = F.regexp_extract(key, rf"^{GAP[:-1]}*({WORD})", 1)
@@ -51,6 +50,8 @@ def with_doc_text(df: DataFrame) -> DataFrame:
             F.concat(F.lit("db_"), F.col("database")),
             F.concat(F.lit("sus_"), F.col("suspicious").cast("string")),
             F.concat(F.lit("susi_"), flag_terms(key, SUSPICIOUS_TERMS, ignore_case=True).cast("string")),
+            F.concat(F.lit("journal_"), F.regexp_replace(F.lower(F.coalesce(F.col("source_title"), F.lit("none"))), GAP, "_")),
+            key,
         ),
     )
 
@@ -75,7 +76,7 @@ def labelled_combined(spark: SparkSession, root: str) -> DataFrame:
 
 def non_article_scores(rows: DataFrame, train: Column) -> DataFrame:
     """Fit on the labelled rows where ``train`` holds; add ``p_article`` to every row."""
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=REG_PARAM, elasticNetParam=0.0, maxIter=100)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=REG_PARAM, elasticNetParam=0.0, maxIter=100, standardization=False)
     pipe = Pipeline(stages=[*_text_features(), lr])
     rows = with_doc_text(rows)
     fit_rows = rows.filter(train & F.col("is_research_article").isNotNull()).withColumn(

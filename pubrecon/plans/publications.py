@@ -341,7 +341,7 @@ def attach_author_verdict(spark: SparkSession, root: str) -> DataFrame:
     rows = df.where(F.col("addresses").isNotNull()).select(
         *keys, "affiliation_patterns", F.explode(parsed_pieces("addresses")).alias("p")
     )
-    ok = F.coalesce(location_matches(F.col("p.location"), F.col("affiliation_patterns")), F.lit(True))
+    ok = F.coalesce(F.exists("affiliation_patterns", lambda a: F.col("p.location").contains(a)), F.col("p.location").isNull())
     verdicts = rows.groupBy(*keys).agg(F.bool_and(ok).alias("verdict"))
     return attach(df.select("institution_id", *keys), verdicts, keys).select("institution_id", *keys, "verdict")
 

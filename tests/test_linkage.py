@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from pubrecon.operators.components import connected_components
 from pubrecon.plans.clusters import near_duplicate_titles, work_clusters
 from pubrecon.plans.reference_sql import reference_sql
 from tests.oracle import duck
@@ -103,3 +104,9 @@ def test_near_duplicates_equal_all_pairs(spark, data_dir, scale):
     }
     assert got == expected
     assert all(not math.isnan(g[-1]) for g in got)
+
+
+def test_components_of_a_long_chain(spark):
+    links = [(i + 1, i) for i in range(200)] + [(900, 901), (902, 901), (950, 950)]
+    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert {r.node: r.component for r in found} == {**dict.fromkeys(range(201), 0), 900: 900, 901: 900, 902: 900}

@@ -1,12 +1,13 @@
 """Text rules compared with Python's own string and regular-expression semantics on generated strings."""
 
 import re
+import time
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pubrecon.functions.affiliations import parsed_pieces, split_pieces
+from pubrecon.functions.affiliations import all_affiliated, parsed_pieces, split_pieces
 from pubrecon.functions.text import contains_any, flag_terms, normalize_doi, strip_outer, title_key
 from pubrecon.schema import SUSPICIOUS_TERMS
 
@@ -55,3 +56,10 @@ def test_keys_flags_and_strip_follow_python(spark, texts):
         assert r.stripped == r.s.strip()
         assert r.flag == int(any(t in key for t in SUSPICIOUS_TERMS))
         assert r.hit == ("UNIV" in r.s.upper() or "XY" in r.s.upper())
+
+
+def test_long_affiliation_without_bracket_is_quick(spark):
+    df = spark.createDataFrame([("word " * 12_000,)], "a string").select(all_affiliated("a", F.array(F.lit("x"))).alias("v"))
+    start = time.monotonic()
+    assert df.first().v is True
+    assert time.monotonic() - start < 5
