@@ -156,8 +156,9 @@ def fit_languages(docs: DataFrame, training: Column) -> LanguageModel:
     rank = F.xxhash64("doc_id")
     usable = docs.where(training & F.col("lang").isNotNull())
     first = usable.select("lang", rank.alias("rank")).withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("rank"))).where(F.col("n") <= SAMPLE_DOCS)
+    # one short row per language, so a broadcast spares the texts a shuffle
     last = first.groupBy("lang").agg(F.max("rank").alias("last_rank"))
-    rows = usable.select("lang", "text", rank.alias("rank")).join(last, "lang").where((F.col("rank") <= F.col("last_rank")) & F.col("text").isNotNull()).orderBy("rank", "text").select("text", "lang").collect()
+    rows = usable.select("lang", "text", rank.alias("rank")).join(F.broadcast(last), "lang").where((F.col("rank") <= F.col("last_rank")) & F.col("text").isNotNull()).orderBy("rank", "text").select("text", "lang").collect()
     return LanguageModel([r.text for r in rows], [r.lang for r in rows])
 
 
