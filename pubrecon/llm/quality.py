@@ -49,7 +49,8 @@ def histograms(docs: DataFrame) -> DataFrame:
     ``word_shares`` lists the common words of the text, each with its share among them.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    common = ", ".join(f"'{w}'" for w in dict.fromkeys(COMMON_WORDS))
+    # listing the spellings spares lower-casing every word of the text
+    common = ", ".join(f"'{w}'" for w in dict.fromkeys(form for w in COMMON_WORDS for form in (w, w.capitalize(), w.upper())))
     out = docs.withColumns({
         "words": F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != ""),
         "other_chars": F.regexp_replace(text, r"[a-z\x{80}-\x{10FFFF}]+", ""),
@@ -59,7 +60,7 @@ def histograms(docs: DataFrame) -> DataFrame:
     out = out.withColumns({
         "n_words": F.size("words").cast("long"),
         "class_counts": F.array(F.col("text_size") - F.length("other_chars"), *kept),
-        "common": F.expr(f"sort_array(filter(transform(words, w -> lower(w)), w -> w in ({common})))"),
+        "common": F.expr(f"sort_array(transform(filter(words, w -> w in ({common})), w -> lower(w)))"),
     })
     # equal words stand together, so the length of a run is a word's count
     out = out.withColumn("runs", F.expr("filter(sequence(0, size(common)), i -> i = size(common) or i = 0 or common[i] != common[i - 1])"))
@@ -75,9 +76,10 @@ def language_references(docs: DataFrame) -> list[dict]:
     At most ``MAX_LANGUAGES`` small rows reach the Spark driver. The averages cover all documents.
     """
     languages = [r.lang for r in docs.where("lang is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()]
-    known = histograms(docs.select("lang", "text").where(F.col("lang").isin(languages))).where(F.col("n_words") >= MIN_WORDS)
+    known = histograms(docs.select("lang", "text").where(F.col("lang").isin(languages)))
     shares = F.expr("concat(transform(char_shares, (c, i) -> struct(string(i) as name, c as share)), transform(word_shares, w -> struct(w.word as name, w.share as share)))")
-    rows = known.select("lang", F.explode(shares).alias("s")).groupBy("lang", "s.name").agg(F.sum("s.share").alias("total")).collect()
+    # short texts give a null to explode; a filter on the count would split every text once more
+    rows = known.select("lang", F.explode(F.when(F.col("n_words") >= MIN_WORDS, shares)).alias("s")).groupBy("lang", "s.name").agg(F.sum("s.share").alias("total")).collect()
     out = []
     for lang in sorted({r.lang for r in rows}):
         total = {r.name: r.total for r in rows if r.lang == lang}
@@ -110,9 +112,11 @@ def judge(docs: DataFrame, references: list[dict] | None = None) -> DataFrame:
     """
     references = language_references(docs) if references is None else references
     out = histograms(docs).withColumns({
-        "windows": F.expr("if(n_words > 2, sort_array(transform(sequence(1, greatest(size(words) - 2, 1)), i -> struct(xxhash64(words[i - 1], words[i], words[i + 1]) as hash, i as at))), null)"),
+        "hashes": F.expr("if(n_words > 2, transform(sequence(1, greatest(size(words) - 2, 1)), i -> xxhash64(words[i - 1], words[i], words[i + 1])), null)"),
         "lines": F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(WORD_CHAR)),
     })
+    # most texts repeat no window and need no sorting
+    out = out.withColumn("windows", F.expr("if(size(array_distinct(hashes)) < size(hashes), sort_array(transform(hashes, (h, i) -> struct(h as hash, i + 1 as at))), null)"))
     out = out.withColumns({
         "repeated": F.expr("filter(windows, (w, i) -> (i > 0 and windows[i - 1].hash = w.hash) or (i < size(windows) - 1 and windows[i + 1].hash = w.hash))"),
         "word_chars": F.length(F.array_join("words", "")).cast("long"),
@@ -125,7 +129,7 @@ def judge(docs: DataFrame, references: list[dict] | None = None) -> DataFrame:
     like_prose = F.expr(f"exists(far, d -> d.chars <= {CHAR_LIMIT} + {CHAR_ALLOWANCE} / n_words and d.words <= {WORD_LIMIT} + {WORD_ALLOWANCE} / n_words)") if references else F.lit(True)
     # the partition number keeps Spark from computing all of this once more inside a filter on the verdict
     out = out.withColumn("kept", F.when(F.col("base_failed"), False).otherwise(like_prose) & (F.spark_partition_id() >= 0))
-    return out.drop("words", "other_chars", "char_shares", "word_shares", "windows", "lines", "repeated")
+    return out.drop("words", "other_chars", "char_shares", "word_shares", "hashes", "windows", "lines", "repeated")
 
 
 RESULT = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
