@@ -22,14 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pubrecon.schema import (
-    PRIMARY,
-    PRIMARY_COLUMNS,
-    SECONDARY,
-    STAGED_PRIMARY_SCHEMA,
-    STAGED_SECONDARY_SCHEMA,
-)
-from pubrecon.sources.ingest import ingest_primary, ingest_secondary
+from pubrecon.schema import PRIMARY, PRIMARY_COLUMNS, SECONDARY
+from pubrecon.sources.ingest import CLEAN_SCHEMAS, attach_files, clean_records
 
 LEDGER_SCHEMA = T.StructType(
     [
@@ -41,7 +35,6 @@ LEDGER_SCHEMA = T.StructType(
     ]
 )
 BATCH_FILES = 4096
-STAGED_FIELDS = {PRIMARY: STAGED_PRIMARY_SCHEMA.fieldNames(), SECONDARY: STAGED_SECONDARY_SCHEMA.fieldNames()}
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -71,16 +64,21 @@ class ExportIngest:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path).dropDuplicates(["export_id"])
 
-    def staged(self, database: str) -> DataFrame:
-        """Committed staged rows: those of (file, batch) pairs the ledger holds."""
-        schema = STAGED_PRIMARY_SCHEMA if database == PRIMARY else STAGED_SECONDARY_SCHEMA
+    def staged(self, database: str, export_files: DataFrame) -> DataFrame:
+        """Committed staged rows: those of (file, batch) pairs the ledger holds.
+
+        File ranks follow ``export_files`` as it is now, so a file staged late but
+        exported early takes its place among the others.
+        """
+        schema = CLEAN_SCHEMAS[database]
         p = self.path(database)
         if not _exists(self.spark, p):
-            return self.spark.createDataFrame([], schema)
+            return attach_files(self.spark.createDataFrame([], schema), export_files, database)
         extra = [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]
         rows = self.spark.read.schema(T.StructType([*schema.fields, *extra])).parquet(p)
         done = self.ledger().select("export_id", "batch", "attempt")
-        return rows.join(done, ["export_id", "batch", "attempt"], "left_semi").select(*STAGED_FIELDS[database])
+        rows = rows.join(done, ["export_id", "batch", "attempt"], "left_semi")
+        return attach_files(rows, export_files, database)
 
     def next_batch(self) -> int:
         """Number of the next batch: one more than the highest ledgered one."""
@@ -98,13 +96,12 @@ class ExportIngest:
         return [(r.export_id, r.database) for r in rows]
 
     def _stage(
-        self, database: str, ids: Sequence[int], records: DataFrame, export_files: DataFrame, batch: int, attempt: str
+        self, database: str, ids: Sequence[int], records: DataFrame, batch: int, attempt: str
     ) -> DataFrame:
         """Append the rows of files ``ids`` as partition (``batch``, ``attempt``); returns their per-file counts."""
         rows = records.filter(F.col("export_id").isin(list(ids)))
-        staged = ingest_primary(rows, export_files) if database == PRIMARY else ingest_secondary(rows, export_files)
         (
-            staged.withColumn("batch", F.lit(batch).cast("long"))
+            clean_records(rows, database).withColumn("batch", F.lit(batch).cast("long"))
             .withColumn("attempt", F.lit(attempt))
             .write.mode("append")
             .partitionBy("batch", "attempt")
@@ -133,7 +130,7 @@ class ExportIngest:
             for database, records in ((PRIMARY, wos_records), (SECONDARY, dim_records)):
                 ids = [e for e, d in chunk if d == database]
                 if ids:
-                    counts.append(self._stage(database, ids, records, export_files, batch, attempt).withColumn("database", F.lit(database)))
+                    counts.append(self._stage(database, ids, records, batch, attempt).withColumn("database", F.lit(database)))
             files = self.spark.createDataFrame([(e, d) for e, d in chunk], "export_id bigint, database string")
             staged_counts = counts[0] if len(counts) == 1 else counts[0].unionByName(counts[1])
             entries = files.join(staged_counts, ["export_id", "database"], "left").select(

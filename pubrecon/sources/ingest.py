@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pubrecon.operators.conform import clean_null_tokens, conform_primary, conform_secondary, require_columns
 from pubrecon.operators.dedup import distinct_rows
@@ -26,10 +27,19 @@ from pubrecon.schema import (
     PRIMARY_COLUMNS,
     SECONDARY,
     SECONDARY_COLUMNS,
+    STAGED_PRIMARY_SCHEMA,
+    STAGED_SECONDARY_SCHEMA,
 )
 
 FILE_COLUMNS = ["export_id", "institution_id", "database", "exported_at"]
 STAGE_PREFIX = ["institution_id", "export_id", "row_num", "file_rank", "exported_at"]
+RECORD_COLUMNS = {PRIMARY: PRIMARY_COLUMNS, SECONDARY: SECONDARY_COLUMNS}
+#: Cleaned rows without what the file table adds. Stores that outlive a run keep this form: a file
+#: listed later can still claim its rows, and an earlier export can still change the ranks.
+CLEAN_SCHEMAS = {
+    database: T.StructType([f for f in staged if f.name not in ("institution_id", "file_rank", "exported_at")])
+    for database, staged in ((PRIMARY, STAGED_PRIMARY_SCHEMA), (SECONDARY, STAGED_SECONDARY_SCHEMA))
+}
 
 
 def file_order(export_files: DataFrame, database: str) -> DataFrame:
@@ -44,9 +54,23 @@ def file_order(export_files: DataFrame, database: str) -> DataFrame:
     )
 
 
-def _attach_files(rows: DataFrame, export_files: DataFrame, database: str, columns: Sequence[str]) -> DataFrame:
+def clean_records(
+    records: DataFrame, database: str, null_values: Sequence[str] = NULL_TOKENS, distinct: bool = True
+) -> DataFrame:
+    """Raw rows in the primary vocabulary with null tokens cleaned, before any export file is attached.
+
+    ``distinct=False`` skips collapsing rows loaded twice, for callers whose next
+    step collapses them anyway (the title deduplication keeps one copy).
+    """
+    conform = conform_primary if database == PRIMARY else conform_secondary
+    rows = clean_null_tokens(conform(records), null_values, [c for c in RECORD_COLUMNS[database] if c != "publication_year"])
+    return distinct_rows(rows) if distinct else rows
+
+
+def attach_files(rows: DataFrame, export_files: DataFrame, database: str) -> DataFrame:
+    """Cleaned rows with the institution, rank and export time of their file; rows of no listed file are left out."""
     files = file_order(export_files, database)
-    return rows.join(files, on="export_id", how="inner").select(*STAGE_PREFIX, *columns)
+    return rows.join(files, on="export_id", how="inner").select(*STAGE_PREFIX, *RECORD_COLUMNS[database])
 
 
 def ingest_primary(
@@ -58,13 +82,8 @@ def ingest_primary(
     """Staged primary rows: one per distinct (export_id, row_num) of a primary-database file.
 
     Rows of unknown files or of secondary files are left out (see :func:`quarantined`).
-    ``distinct=False`` skips collapsing rows loaded twice, for callers whose next
-    step collapses them anyway (the title deduplication keeps one copy).
     """
-    rows = clean_null_tokens(conform_primary(records), null_values, [c for c in PRIMARY_COLUMNS if c != "publication_year"])
-    if distinct:
-        rows = distinct_rows(rows)
-    return _attach_files(rows, export_files, PRIMARY, PRIMARY_COLUMNS)
+    return attach_files(clean_records(records, PRIMARY, null_values, distinct), export_files, PRIMARY)
 
 
 def ingest_secondary(
@@ -74,12 +93,7 @@ def ingest_secondary(
     distinct: bool = True,
 ) -> DataFrame:
     """Staged secondary rows, renamed to the primary vocabulary; one per distinct (export_id, row_num)."""
-    rows = clean_null_tokens(
-        conform_secondary(records), null_values, [c for c in SECONDARY_COLUMNS if c != "publication_year"]
-    )
-    if distinct:
-        rows = distinct_rows(rows)
-    return _attach_files(rows, export_files, SECONDARY, SECONDARY_COLUMNS)
+    return attach_files(clean_records(records, SECONDARY, null_values, distinct), export_files, SECONDARY)
 
 
 def quarantined(records: DataFrame, export_files: DataFrame, database: str) -> DataFrame:

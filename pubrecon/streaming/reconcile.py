@@ -3,15 +3,19 @@
 Both record tables are read as file streams and unioned into one stream, so
 one query with one checkpoint drives every sink. Each micro-batch
 
-1. stages its rows (null tokens cleaned, file attached) into staged tables
-   partitioned by institution and file, appending only rows not yet staged;
+1. stages its rows (null tokens cleaned) into staged tables partitioned by
+   file, appending only rows not yet staged;
 2. recomputes, for the institutions the batch touched, the batch
    reconciliation from their staged rows and writes them as the new version of
    their partitions of the combined table (and of the summary table).
 
+Rows may land before the file table lists their file. They are staged all the
+same, and each read attaches the files listed by then; at the end of a run, the
+institutions of newly listed files are recomputed as well.
+
 Deduplication winners follow record order, not arrival, because every
 recomputation starts from all staged rows of the institution. A restart
-resumes from the checkpoint; a replayed batch stages nothing new and writes
+resumes from the checkpoint; a replayed batch stages nothing twice and writes
 the same partitions again, as a newer version.
 """
 
@@ -30,16 +34,15 @@ from pubrecon.schema import (
     PRIMARY_SCHEMA,
     SECONDARY,
     SECONDARY_RAW_SCHEMA,
-    STAGED_PRIMARY_SCHEMA,
-    STAGED_SECONDARY_SCHEMA,
 )
-from pubrecon.session import work_dir
-from pubrecon.sources.ingest import ingest_primary, ingest_secondary
-from pubrecon.sources.tables import Tables, stream_path
-from pubrecon.streaming.upsert import VersionedTable, append_new, read_or_empty
+from pubrecon.session import ensure_checkpoint_dir, work_dir
+from pubrecon.sources.ingest import CLEAN_SCHEMAS, FILE_COLUMNS, attach_files, clean_records
+from pubrecon.sources.tables import Tables, read_table, stream_path
+from pubrecon.streaming.upsert import VersionedTable, append_new, path_exists, read_or_empty
 
 STAGE_KEYS = ["export_id", "row_num"]
-STAGE_PARTITIONS = ["institution_id", "export_id"]
+STAGE_PARTITIONS = ["export_id"]
+STAGED_NAMES = {PRIMARY: "staged_wos", SECONDARY: "staged_dimensions"}
 
 
 def export_row_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
@@ -65,38 +68,55 @@ class ReconcileStream:
     def path(self, name: str) -> str:
         return posixpath.join(self.store, name)
 
+    def export_files(self) -> DataFrame:
+        """The file table as it is now; files may be listed while the stream runs."""
+        return read_table(self.spark, self.tables.root, "export_files")
+
     def staged(self, database: str) -> DataFrame:
-        if database == PRIMARY:
-            return read_or_empty(self.spark, self.path("staged_wos"), STAGED_PRIMARY_SCHEMA)
-        return read_or_empty(self.spark, self.path("staged_dimensions"), STAGED_SECONDARY_SCHEMA)
+        """Staged rows of the files listed by now, with their current ranks."""
+        rows = read_or_empty(self.spark, self.path(STAGED_NAMES[database]), CLEAN_SCHEMAS[database])
+        return attach_files(rows, self.export_files(), database)
 
     def table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, self.path(name), ["institution_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        files = self.tables.export_files
-        w = batch.filter(F.col("source") == PRIMARY).select("wos.*")
-        d = batch.filter(F.col("source") == SECONDARY).select("dim.*")
-        new_w = append_new(ingest_primary(w, files, distinct=False), self.path("staged_wos"), STAGE_KEYS, STAGE_PARTITIONS)
-        new_d = append_new(
-            ingest_secondary(d, files, distinct=False), self.path("staged_dimensions"), STAGE_KEYS, STAGE_PARTITIONS
-        )
+        for database, column in ((PRIMARY, "wos"), (SECONDARY, "dim")):
+            rows = batch.filter(F.col("source") == database).select(f"{column}.*")
+            append_new(clean_records(rows, database, distinct=False), self.path(STAGED_NAMES[database]), STAGE_KEYS, STAGE_PARTITIONS)
+        # All rows of the batch count, also those staged by an attempt that stopped before its results.
+        in_batch = batch.select(F.coalesce("wos.export_id", "dim.export_id").alias("export_id"))
+        self.recompute(self.export_files().join(in_batch, "export_id", "left_semi"), batch_id + 1)
+
+    def recompute(self, files: DataFrame, seq: int) -> None:
+        """Write the results of the institutions that own ``files`` anew."""
         if not (self.results or self.summary):
             return
         # At most one id per listed institution, a fixed bound.
-        touched = [r[0] for r in new_w.select("institution_id").union(new_d.select("institution_id")).distinct().collect()]
+        touched = [r[0] for r in files.select("institution_id").distinct().collect()]
         if not touched:
             return
         inst = self.tables.institutions
         mine = F.col("institution_id").isin(touched)
         result = reconcile(self.staged(PRIMARY).filter(mine), self.staged(SECONDARY).filter(mine), inst)
         if self.results:
-            self.table("combined").write(combined_output(result.combined), batch_id + 1)
+            self.table("combined").write(combined_output(result.combined), seq)
         if self.summary:
-            self.table("summary").write(summarize(result, inst.filter(mine)), batch_id + 1)
+            self.table("summary").write(summarize(result, inst.filter(mine)), seq)
+
+    def apply_new_files(self) -> None:
+        """Recompute the institutions of files listed since the last run, whose rows may have landed before."""
+        ensure_checkpoint_dir(self.spark)
+        applied = self.spark.read.parquet(self.path("applied_files"))
+        new = self.export_files().select(*FILE_COLUMNS).subtract(applied.select(*FILE_COLUMNS)).checkpoint()
+        # The last batch's number with a later write time: newer than that batch, older than the next.
+        self.recompute(new, max(self.table(name).next_seq() - 1 for name in ("combined", "summary")))
+        new.write.mode("append").parquet(self.path("applied_files"))
 
     def run(self, max_files: int | None = None) -> None:
         """Process everything available now, then stop; call again to continue after new files land."""
+        if not path_exists(self.spark, self.path("applied_files")):
+            self.export_files().select(*FILE_COLUMNS).write.parquet(self.path("applied_files"))
         q = (
             export_row_stream(self.spark, self.tables.root, max_files)
             .writeStream.foreachBatch(self.process)
@@ -105,6 +125,7 @@ class ReconcileStream:
             .start()
         )
         q.awaitTermination()
+        self.apply_new_files()
 
     def combined(self) -> DataFrame:
         empty = combined_output(reconcile(None, None, self.tables.institutions.limit(0)).combined)

@@ -22,19 +22,29 @@ def test_stop_and_restart_gives_the_same_staged_tables(spark, data_dir, tmp_path
     # A stop after a file's rows were committed but before its ledger entry: the file is redone.
     todo = ing.pending(t.export_files)
     eid, db = todo[0]
-    ing._stage(db, [eid], t.wos_records if db == PRIMARY else t.dim_records, t.export_files, ing.next_batch(), "stopped")
+    ing._stage(db, [eid], t.wos_records if db == PRIMARY else t.dim_records, ing.next_batch(), "stopped")
     for _ in range(3):
         ing.run(t.wos_records, t.dim_records, t.export_files, max_batches=1)
     final = ing.run(t.wos_records, t.dim_records, t.export_files)
     assert final.filter(~F.col("loaded")).count() == 0
-    _same(ingest_wos_exports(spark, root), ing.staged(PRIMARY))
-    _same(ingest_dimensions_exports(spark, root), ing.staged(SECONDARY))
-    staged = ing.staged(PRIMARY).groupBy("export_id").count()
-    assert ing.staged(PRIMARY).count() == ing.staged(PRIMARY).dropDuplicates(["export_id", "row_num"]).count()
+    _same(ingest_wos_exports(spark, root), ing.staged(PRIMARY, t.export_files))
+    _same(ingest_dimensions_exports(spark, root), ing.staged(SECONDARY, t.export_files))
+    staged = ing.staged(PRIMARY, t.export_files).groupBy("export_id").count()
+    assert ing.staged(PRIMARY, t.export_files).count() == ing.staged(PRIMARY, t.export_files).dropDuplicates(["export_id", "row_num"]).count()
     ledger = final.filter(F.col("database") == PRIMARY).select("export_id", F.col("rows_staged").alias("count"))
     _same(staged, ledger.filter("count > 0"))
 
 
+def test_ranks_follow_files_listed_later(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    t = Tables(spark, root)
+    ing = ExportIngest(spark, str(tmp_path / "store"))
+    middle = t.export_files.approxQuantile("export_id", [0.5], 0.0)[0]
+    ing.run(t.wos_records, t.dim_records, t.export_files.filter(F.col("export_id") > middle))
+    ing.run(t.wos_records, t.dim_records, t.export_files)
+    _same(ingest_wos_exports(spark, root), ing.staged(PRIMARY, t.export_files))
+
+
 def test_merging_files_one_group_at_a_time_equals_one_pass(spark, data_dir, tmp_path):
     root = f"{data_dir}/sf0.001"
     t = Tables(spark, root)

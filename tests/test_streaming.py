@@ -52,6 +52,26 @@ def test_stream_reconcile_with_restart_equals_batch(spark, data_dir, tmp_path):
     assert rows(staged_d.collect()) == rows(ingest_dimensions_exports(spark, src).collect())
 
 
+def test_records_wait_for_files_listed_later(spark, data_dir, tmp_path):
+    src = f"{data_dir}/sf0.001"
+    dst = str(tmp_path / "landing")
+    os.makedirs(dst)
+    _static(src, dst)
+    for name in ["wos_records", "dim_records"]:
+        _land(src, dst, name, parts=1, seed=3)
+    files = pq.read_table(os.path.join(src, "export_files.parquet"))
+    pq.write_table(files.slice(files.num_rows // 3), os.path.join(dst, "export_files.parquet"))
+    s = ReconcileStream(spark, dst, str(tmp_path / "state"), results=True, summary=True)
+    s.run()
+    assert s.staged("WoS").count() < ingest_wos_exports(spark, src).count()
+    pq.write_table(files, os.path.join(dst, "export_files.parquet"))
+    s.run()
+    staged = s.staged("WoS").select(*ingest_wos_exports(spark, src).columns)
+    assert rows(staged.collect()) == rows(ingest_wos_exports(spark, src).collect())
+    assert rows(s.combined().collect()) == rows(reconcile_publications(spark, src).collect())
+    assert rows(s.summary_table().collect()) == rows(reconcile_summary(spark, src).collect())
+
+
 def test_verdicts_do_not_depend_on_arrival_order(spark, data_dir, tmp_path):
     src = f"{data_dir}/sf0.01"
     dst = str(tmp_path / "labels")
