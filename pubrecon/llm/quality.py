@@ -52,7 +52,7 @@ def histograms(docs: DataFrame) -> DataFrame:
     # listing the spellings spares lower-casing every word of the text
     common = ", ".join(f"'{w}'" for w in dict.fromkeys(form for w in COMMON_WORDS for form in (w, w.capitalize(), w.upper())))
     out = docs.withColumns({
-        "words": F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != ""),
+        "words": F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), ""),
         "other_chars": F.regexp_replace(text, r"[a-z\x{80}-\x{10FFFF}]+", ""),
         "text_size": F.greatest(F.length(text), F.lit(1)),
     })
