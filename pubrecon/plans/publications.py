@@ -197,14 +197,30 @@ def contains_any_terms(spark: SparkSession, root: str) -> DataFrame:
 # ---- per-source stages ------------------------------------------------------
 
 
-def curate_wos_records(spark: SparkSession, root: str) -> DataFrame:
+def curated_rows(spark: SparkSession, root: str) -> DataFrame:
     """Curated primary rows per institution with ca_status matched / not_matched."""
     return run_reconcile(spark, root, secondary=False).curated.select(*CURATED_COLUMNS)
 
 
-def split_matched_unmatched(spark: SparkSession, root: str) -> DataFrame:
-    """Each curated primary row once, on the side given by its ca_status."""
-    return run_reconcile(spark, root, secondary=False).curated.select(
+def curate_wos_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The curated primary rows, also written as one CSV output per status.
+
+    The outputs are folders named for the status under ``out`` (a new folder
+    under the shared checkpoint folder when not given).
+    """
+    out = out or work_dir(spark, "curated")
+    curated = curated_rows(spark, root)
+    staged = posixpath.join(out, "_curated")
+    curated.write.mode("errorifexists").parquet(staged)
+    curated = spark.read.parquet(staged)
+    for status in (MATCHED, NOT_MATCHED):
+        write_csv(curated.filter(F.col("ca_status") == status), posixpath.join(out, status))
+    return curated
+
+
+def split_matched_unmatched(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each curated primary row once, on the side given by its ca_status; writes both sides under ``out``."""
+    return curate_wos_records(spark, root, out).select(
         "institution_id", "export_id", "row_num", F.col("ca_status").alias("side")
     )
 
@@ -438,16 +454,9 @@ def write_curated_csv(spark: SparkSession, root: str, out: str) -> DataFrame:
     The curated rows are staged once as Parquet under ``out`` so both outputs
     come from one computation.
     """
-    curated = run_reconcile(spark, root, secondary=False).curated.select(*CURATED_COLUMNS)
-    staged = posixpath.join(out, "_curated")
-    curated.write.mode("errorifexists").parquet(staged)
-    curated = spark.read.parquet(staged)
-    back = []
-    for status in (MATCHED, NOT_MATCHED):
-        path = posixpath.join(out, status)
-        write_csv(curated.filter(F.col("ca_status") == status), path)
-        back.append(read_csv(spark, path, curated.schema))
-    return back[0].unionByName(back[1])
+    schema = curate_wos_records(spark, root, out).schema
+    matched, not_matched = (read_csv(spark, posixpath.join(out, status), schema) for status in (MATCHED, NOT_MATCHED))
+    return matched.unionByName(not_matched)
 
 
 def write_csv_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ import glob
 import io
 import os
 
-from pubrecon.plans.publications import reconcile_publications, write_combined_csv
+from pubrecon.plans.publications import curate_wos_records, curated_rows, reconcile_publications, write_combined_csv
 from pubrecon.sources.csv import BOM, HEADER_FILE, read_csv, write_csv
 from tests.oracle import rows
 
@@ -73,3 +73,13 @@ def test_published_files_use_the_spreadsheet_layout(spark, tmp_path):
     body = "".join(open(p, encoding="utf-8", newline="").read() for p in sorted(glob.glob(out + "/combined/part-*-c000*.csv")))
     statuses = {row[18] for row in csv.reader(io.StringIO(body))}
     assert statuses <= {"True", "False", "TRUE", ""} and {"True", "TRUE", ""} <= statuses
+
+
+def test_curation_writes_one_output_per_status(spark, data_dir, tmp_path):
+    root, out = f"{data_dir}/sf0.001", str(tmp_path / "curated")
+    result = curate_wos_records(spark, root, out)
+    assert rows(result.collect()) == rows(curated_rows(spark, root).collect())
+    for status in ["matched", "not_matched"]:
+        written = read_csv(spark, f"{out}/{status}", result.schema)
+        assert {r.ca_status for r in written.collect()} == {status}
+        assert written.count() == result.filter(result.ca_status == status).count()

@@ -5,7 +5,7 @@ import pytest
 from pubrecon.plans import publications as pub
 
 PIPELINE = [
-    pub.curate_wos_records,
+    pub.curated_rows,
     pub.supplement_dimensions_records,
     pub.reconcile_publications,
     pub.reconcile_summary,
