@@ -6,8 +6,8 @@ follow its predecessor only if replaying the merges could not have joined symbol
 boundary; a shorter entry, or a step back, is tried otherwise. The first path that reaches the end
 is the encoding the merge rules give, found in time linear in the word.
 
-Decoding looks every id up in an offset table: one string holding all vocabulary entries, and the
-position where each starts.
+Decoding looks every id up in an offset table: one byte string holding all vocabulary entries, and
+the position where each starts.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import unicodedata
 from collections.abc import Iterator
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -26,7 +27,9 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 #: Stands for the end-of-word suffix inside words; the byte alphabet has no line break.
 END = "\n"
 #: Entries kept in each of a worker's two caches before they are emptied.
-CACHE_SIZE = 200_000
+CACHE_SIZE = 500_000
+#: Ids decoded at once, which bounds the memory a long text takes.
+DECODE_IDS = 1 << 16
 #: White space of the vocabulary's split rule, without the ASCII separators Python also splits at.
 SPLIT_SPACE = regex.compile("[\t-\r \x85\xa0  -     　]+")
 SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -72,10 +75,10 @@ class BpeCodec:
         names = [""] * size
         for token, i in [*ids.items(), *special.items()]:
             names[i] = token
-        self.blob = "".join(names)
-        self.offsets = [0] * (size + 1)
-        for i, name in enumerate(names):
-            self.offsets[i + 1] = self.offsets[i] + len(name)
+        entries = [f"{name} ".encode() for name in names]
+        self.blob = np.frombuffer(b"".join(entries), np.uint8)
+        self.sizes = np.array([len(e) for e in entries])
+        self.offsets = np.cumsum(self.sizes) - self.sizes
         self.compatible: dict[tuple[int, int], bool] = {}
         self.words: dict[str, tuple[int, ...]] = {}
         self.chunks: dict[str, tuple[int, ...]] = {}
@@ -139,8 +142,8 @@ class BpeCodec:
     def _encode_chunk(self, chunk: str) -> tuple[int, ...]:
         """Ids of lower-case text without white space."""
         out: list[int] = []
-        for match in self.word.finditer(chunk):
-            word = match[0]
+        # letters alone are one word
+        for word in [chunk] if chunk.isascii() and chunk.isalpha() else [match[0] for match in self.word.finditer(chunk)]:
             ids = self.words.get(word)
             if ids is None:
                 if len(self.words) >= CACHE_SIZE:
@@ -174,8 +177,13 @@ class BpeCodec:
 
     def decode(self, ids: list[int]) -> str:
         """The vocabulary entries of ``ids`` joined by spaces, as the vocabulary (without a decoder rule) asks."""
-        blob, offsets = self.blob, self.offsets
-        return " ".join([blob[offsets[i] : offsets[i + 1]] for i in ids])
+        parts = []
+        for start in range(0, len(ids), DECODE_IDS):
+            some = np.array(ids[start : start + DECODE_IDS])
+            sizes = self.sizes[some]
+            ends = np.cumsum(sizes)
+            parts.append(self.blob[np.arange(ends[-1]) + np.repeat(self.offsets[some] - ends + sizes, sizes)].tobytes())
+        return b"".join(parts)[:-1].decode()
 
 
 def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text", decode: bool = False) -> DataFrame:
@@ -192,8 +200,6 @@ def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text", decod
     schema = StructType([*kept.schema.fields, StructField("n_tokens", LongType()), StructField("token_ids", BinaryType()), *[StructField("decoded", StringType())] * decode])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import numpy as np
-
         codec = codec_for(spec)
         for batch in batches:
             ids = [codec.encode(t or "") for t in batch.column(batch.schema.get_field_index(text)).to_pylist()]
@@ -233,7 +239,7 @@ def encoding_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
             for t in batch.column(1):
                 ids = codec.encode(t.as_py() or "")
                 counts.append(len(ids))
-                encoded.append(hashlib.sha256(" ".join([digits[i] for i in ids]).encode()).hexdigest())
+                encoded.append(hashlib.sha256(" ".join(map(digits.__getitem__, ids)).encode()).hexdigest())
                 decoded.append(hashlib.sha256(codec.decode(ids).encode()).hexdigest())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(encoded, pa.string()), pa.array(decoded, pa.string())], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
