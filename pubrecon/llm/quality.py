@@ -6,7 +6,8 @@ shares in both, whatever the topic. A document is kept if, for at least one lang
 the Jensen-Shannon distance of either histogram to that language's average stays within a limit.
 Short texts have few words to count, so the limits widen as texts get shorter.
 
-Everything is a Spark SQL expression; the rows never leave the JVM.
+Every text is measured once; the references and the verdicts are then read from the stored counts and
+histograms. Everything is a Spark SQL expression; the rows never leave the JVM.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pubrecon.llm.staging import Stage
 from pubrecon.llm.text import WORD_CHAR
 
 MIN_WORDS = 50
@@ -33,18 +35,17 @@ er es est et for from für ha have he i il in is ist it la las le les lo los mit
 per pour que qui se sich su sur that the this to un una und une von was with y zu à è o e não uma com het van een op te
 """.split()
 
-#: What to delete from a text without small letters to leave one class of characters.
+#: What to delete from the marks of a text (all but small letters and blanks) to leave one class of characters.
 CLASSES = {
     "capital": "[^A-Z]+",
     "digit": "[^0-9]+",
-    "blank": r"\S+",
     "stop": r"""[^.,;:!?'"()-]+""",
     "symbol": r"""[^#-&*+/<->@\[-`{-~]+""",
 }
 
 
 def histograms(docs: DataFrame) -> DataFrame:
-    """Adds ``words``, ``n_words``, ``other_chars`` (all but small letters), ``char_shares`` by class and ``word_shares``.
+    """Adds ``words``, ``n_words``, ``n_blanks``, ``marks`` (all but small letters and blanks), ``char_shares`` by class and ``word_shares``.
 
     ``word_shares`` lists the common words of the text, each with its share among them.
     """
@@ -56,10 +57,11 @@ def histograms(docs: DataFrame) -> DataFrame:
         "other_chars": F.regexp_replace(text, r"[a-z\x{80}-\x{10FFFF}]+", ""),
         "text_size": F.greatest(F.length(text), F.lit(1)),
     })
-    kept = [F.length(F.regexp_replace("other_chars", others, "")) for others in CLASSES.values()]
-    out = out.withColumns({
+    out = out.withColumn("marks", F.regexp_replace("other_chars", r"[\x20\x09-\x0D]+", ""))
+    kept = [F.length(F.regexp_replace("marks", others, "")) for others in CLASSES.values()]
+    out = out.withColumn("n_blanks", F.length("other_chars") - F.length("marks")).withColumns({
         "n_words": F.size("words").cast("long"),
-        "class_counts": F.array(F.col("text_size") - F.length("other_chars"), *kept),
+        "class_counts": F.array(F.col("text_size") - F.length("other_chars"), F.col("n_blanks"), *kept),
         "common": F.expr(f"sort_array(transform(filter(words, w -> w in ({common})), w -> lower(w)))"),
     })
     # equal words stand together, so the length of a run is a word's count
@@ -67,23 +69,23 @@ def histograms(docs: DataFrame) -> DataFrame:
     return out.withColumns({
         "char_shares": F.expr("transform(class_counts, c -> double(c) / text_size)"),
         "word_shares": F.expr("transform(slice(runs, 1, size(runs) - 1), (s, i) -> struct(common[s] as word, double(runs[i + 1] - s) / size(common) as share))"),
-    }).drop("class_counts", "common", "runs", "text_size")
+    }).drop("class_counts", "common", "runs", "text_size", "other_chars")
 
 
-def language_references(docs: DataFrame) -> list[dict]:
+def language_references(measured: DataFrame) -> list[dict]:
     """The average histograms of each language's documents of ``MIN_WORDS`` words or more.
 
-    At most ``MAX_LANGUAGES`` small rows reach the Spark driver. The averages cover all documents.
+    ``measured`` comes from ``measure``. At most ``MAX_LANGUAGES`` small rows reach the Spark driver. The
+    averages cover all documents.
     """
-    languages = [r.lang for r in docs.where("lang is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()]
-    known = histograms(docs.select("lang", "text").where(F.col("lang").isin(languages)))
+    languages = [r.lang for r in measured.where("lang is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()]
+    known = measured.where(F.col("lang").isin(languages) & (F.col("n_words") >= MIN_WORDS))
     shares = F.expr("concat(transform(char_shares, (c, i) -> struct(string(i) as name, c as share)), transform(word_shares, w -> struct(w.word as name, w.share as share)))")
-    # short texts give a null to explode; a filter on the count would split every text once more
-    rows = known.select("lang", F.explode(F.when(F.col("n_words") >= MIN_WORDS, shares)).alias("s")).groupBy("lang", "s.name").agg(F.sum("s.share").alias("total")).collect()
+    rows = known.select("lang", F.explode(shares).alias("s")).groupBy("lang", "s.name").agg(F.sum("s.share").alias("total")).collect()
     out = []
     for lang in sorted({r.lang for r in rows}):
         total = {r.name: r.total for r in rows if r.lang == lang}
-        chars = [total.pop(str(i), 0.0) for i in range(len(CLASSES) + 1)]
+        chars = [total.pop(str(i), 0.0) for i in range(len(CLASSES) + 2)]
         if total:
             out.append({"lang": lang, "chars": [c / sum(chars) for c in chars], "words": {w: v / sum(total.values()) for w, v in sorted(total.items())}})
     return out
@@ -104,13 +106,11 @@ def divergences(references: list[dict]) -> Column:
             0.5D, (a, x) -> a + {of_word} - x.q / 2)) as words))""")
 
 
-def judge(docs: DataFrame, references: list[dict] | None = None) -> DataFrame:
-    """Adds the counts, ``base_failed`` and ``kept`` to ``docs``.
+def measure(docs: DataFrame) -> DataFrame:
+    """Replaces ``text`` by its counts, ``base_failed`` and both histograms.
 
-    Without a reference (no ``lang`` anywhere) only the base rules count. Null texts have no words
-    and fail. Columns of ``docs`` named like an added one are replaced.
+    Null texts have no words and fail. Columns of ``docs`` named like an added one are replaced.
     """
-    references = language_references(docs) if references is None else references
     out = histograms(docs).withColumns({
         "hashes": F.expr("if(n_words > 2, transform(sequence(1, greatest(size(words) - 2, 1)), i -> xxhash64(words[i - 1], words[i], words[i + 1])), null)"),
         "lines": F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(WORD_CHAR)),
@@ -119,17 +119,25 @@ def judge(docs: DataFrame, references: list[dict] | None = None) -> DataFrame:
     out = out.withColumn("windows", F.expr("if(size(array_distinct(hashes)) < size(hashes), sort_array(transform(hashes, (h, i) -> struct(h as hash, i + 1 as at))), null)"))
     out = out.withColumns({
         "repeated": F.expr("filter(windows, (w, i) -> (i > 0 and windows[i - 1].hash = w.hash) or (i < size(windows) - 1 and windows[i + 1].hash = w.hash))"),
-        "word_chars": F.length(F.array_join("words", "")).cast("long"),
-        "n_symbols": F.length(F.regexp_replace("other_chars", "[^#*$%&|<>]+", "")).cast("long"),
+        "word_chars": F.coalesce(F.length("text") - F.col("n_blanks"), F.lit(0)).cast("long"),
+        "n_symbols": F.length(F.regexp_replace("marks", "[^#*$%&|<>]+", "")).cast("long"),
         "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-        "far": divergences(references) if references else F.lit(None),
     })
     out = out.withColumn("n_repeat_words", F.expr("coalesce(size(array_distinct(flatten(transform(repeated, w -> array(w.at, w.at + 1, w.at + 2))))), 0)").cast("long"))
     out = out.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-    like_prose = F.expr(f"exists(far, d -> d.chars <= {CHAR_LIMIT} + {CHAR_ALLOWANCE} / n_words and d.words <= {WORD_LIMIT} + {WORD_ALLOWANCE} / n_words)") if references else F.lit(True)
-    # the partition number keeps Spark from computing all of this once more inside a filter on the verdict
-    out = out.withColumn("kept", F.when(F.col("base_failed"), False).otherwise(like_prose) & (F.spark_partition_id() >= 0))
-    return out.drop("words", "other_chars", "char_shares", "word_shares", "hashes", "windows", "lines", "repeated")
+    return out.drop("text", "words", "marks", "n_blanks", "hashes", "windows", "lines", "repeated")
+
+
+def judge(measured: DataFrame, references: list[dict] | None = None) -> DataFrame:
+    """Adds ``kept`` to the rows of ``measure``.
+
+    Without a reference (no ``lang`` anywhere) only the base rules count.
+    """
+    references = language_references(measured) if references is None else references
+    if not references:
+        return measured.withColumn("kept", ~F.col("base_failed"))
+    like_prose = F.expr(f"exists(far, d -> d.chars <= {CHAR_LIMIT} + {CHAR_ALLOWANCE} / n_words and d.words <= {WORD_LIMIT} + {WORD_ALLOWANCE} / n_words)")
+    return measured.withColumn("far", divergences(references)).withColumn("kept", ~F.col("base_failed") & like_prose).drop("far")
 
 
 RESULT = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
@@ -137,10 +145,12 @@ RESULT = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 
 def quality_report(docs: DataFrame) -> DataFrame:
     """``doc_id``, the counts, ``base_failed`` and ``kept`` for every row."""
-    return judge(docs.select("doc_id", "text", "lang")).select("doc_id", *RESULT)
+    measured = Stage(docs.sparkSession, "quality").put(measure(docs.select("doc_id", "text", "lang")))
+    return judge(measured).select("doc_id", *RESULT)
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass all rules, with their columns as they are."""
-    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text", "lang")
-    return judge(row).where("kept").select("row.*")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text", "lang")
+    measured = Stage(docs.sparkSession, "quality").put(measure(rows))
+    return judge(measured).where("kept").select("row.*")
