@@ -63,20 +63,22 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     return shared.withColumn("target", F.when(F.col("full"), F.col("limit")).otherwise(F.col("weight") * level)).drop("weight", "limit", "full_at", "room", "open_weight", "level", "full")
 
 
-def source_plan(measured: DataFrame) -> DataFrame:
+def source_plan(stage: Stage, measured: DataFrame) -> DataFrame:
     """Per source: ``source_size``, ``target``, whole ``epochs`` and ``last_key``, the largest key of the partial epoch.
 
     ``measured`` holds ``source, size, weight, key`` per document. A source is cut into slices of its
     key range; their totals show in which slice the budget ends, and only that slice is sorted.
+    The tables of one row per source are written to ``stage``: Spark then knows their size and broadcasts
+    them while they are small, so that a source holding most documents is not dealt to one task.
     """
     sizes = measured.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"), F.avg("weight").alias("mean_weight"))
     plan = source_targets(sizes).withColumn("epochs", F.coalesce(F.floor(F.col("target") / F.nullif(F.col("source_size"), F.lit(0))), F.lit(0)))
-    plan = plan.withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")).withColumn("slices", F.ceil(F.col("n_docs") / SLICE_DOCS))
+    plan = stage.put(plan.withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")).withColumn("slices", F.ceil(F.col("n_docs") / SLICE_DOCS)))
     named = plan.select(F.col("source").alias("of"), "mean_weight", "slices", "rest")
     sliced = measured.join(named, measured["source"].eqNullSafe(named["of"])).withColumn("slice", F.floor(F.col("slices") * (1 - F.exp(-F.col("key") * F.col("mean_weight")))))
     before = Window.partitionBy("of").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     totals = sliced.groupBy("of", "slice").agg(F.sum("size").alias("words"), F.first("rest").alias("rest")).withColumn("start", F.coalesce(F.sum("words").over(before), F.lit(0)))
-    last = totals.where("start <= rest").groupBy("of").agg(F.max(F.struct("slice", "start")).alias("at")).select(F.col("of").alias("in_source"), F.col("at.slice").alias("in_slice"), F.col("at.start").alias("start"))
+    last = stage.put(totals.where("start <= rest").groupBy("of").agg(F.max(F.struct("slice", "start")).alias("at")).select(F.col("of").alias("in_source"), F.col("at.slice").alias("in_slice"), F.col("at.start").alias("start")))
     edge = sliced.join(last, sliced["of"].eqNullSafe(last["in_source"]) & (sliced["slice"] == last["in_slice"]))
     running = Window.partitionBy("of").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
     taken = edge.groupBy("of", "key").agg(F.sum("size").alias("words"), F.first("start").alias("start"), F.first("rest").alias("rest"))
@@ -84,7 +86,7 @@ def source_plan(measured: DataFrame) -> DataFrame:
     # a document is taken if that brings the total nearer to the budget; none in the slice: all before it
     cut = taken.groupBy("of").agg(F.max(F.when(F.col("middle") <= F.col("rest"), F.col("key"))).alias("in_edge"), F.min("key").alias("edge_start"))
     cut = cut.select("of", F.coalesce("in_edge", F.col("edge_start") * (1 - 1e-12)).alias("last_key"))
-    return plan.join(cut, plan["source"].eqNullSafe(cut["of"]), "left").select("source", "source_size", "target", "epochs", "last_key")
+    return stage.put(plan.join(cut, plan["source"].eqNullSafe(cut["of"]), "left").select("source", "source_size", "target", "epochs", "last_key"))
 
 
 def with_copies(measured: DataFrame, plan: DataFrame) -> DataFrame:
@@ -103,8 +105,9 @@ def measure(docs: DataFrame) -> DataFrame:
 
 def mix_report(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: ``doc_id, size, source_size, target, taken`` (words the mix takes from it)."""
-    measured = Stage(docs.sparkSession, "mix").put(measure(docs))
-    mixed = with_copies(measured, source_plan(measured))
+    stage = Stage(docs.sparkSession, "mix")
+    measured = stage.put(measure(docs))
+    mixed = with_copies(measured, source_plan(stage, measured))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
@@ -115,6 +118,6 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     number. Rows equal in id and text share a key, so a partial epoch takes all of them or none.
     """
     stage = Stage(docs.sparkSession, "mix")
-    plan = stage.put(source_plan(stage.put(measure(docs).select("source", "size", "weight", "key"))))
+    plan = source_plan(stage, stage.put(measure(docs).select("source", "size", "weight", "key")))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("source"), sampling_key(F.xxhash64("doc_id", "text"), quality_weight(F.col("text"))).alias("key"))
     return with_copies(rows, plan).select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
