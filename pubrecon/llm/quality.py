@@ -6,8 +6,7 @@ shares in both, whatever the topic. A document is kept if, for at least one lang
 the Jensen-Shannon distance of either histogram to that language's average stays within a limit.
 Short texts have few words to count, so the limits widen as texts get shorter.
 
-Every text is measured once; the references and the verdicts are then read from the stored counts and
-histograms. Everything is a Spark SQL expression; the rows never leave the JVM.
+Histograms are stored once, and the references are averages of them. Everything is a Spark SQL expression; the rows never leave the JVM.
 """
 
 from __future__ import annotations
@@ -150,7 +149,14 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass all rules, with their columns as they are."""
+    """The rows of ``docs`` that pass all rules, with their columns as they are.
+
+    Only the histograms are stored for the references. The texts are measured again for the verdict:
+    storing whole rows as well took a gigabyte more of an executor's memory.
+    """
+    shares = measure(docs.select("text", "lang")).select("lang", "n_words", "char_shares", "word_shares")
+    references = language_references(Stage(docs.sparkSession, "quality").put(shares))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text", "lang")
-    measured = Stage(docs.sparkSession, "quality").put(measure(rows))
-    return judge(measured).where("kept").select("row.*")
+    # the partition number keeps Spark from computing all of this once more inside the filter
+    judged = judge(measure(rows), references).withColumn("kept", F.col("kept") & (F.spark_partition_id() >= 0))
+    return judged.where("kept").select("row.*")
