@@ -27,9 +27,11 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 #: Stands for the end-of-word suffix inside words; the byte alphabet has no line break.
 END = "\n"
 #: Entries kept in each of a worker's two caches before they are emptied.
-CACHE_SIZE = 500_000
+CACHE_SIZE = 250_000
 #: Ids decoded at once, which bounds the memory a long text takes.
 DECODE_IDS = 1 << 16
+#: Rows returned to Spark at once; their ids wait in memory until then.
+ROWS_AT_ONCE = 500
 #: White space of the vocabulary's split rule, without the ASCII separators Python also splits at.
 SPLIT_SPACE = regex.compile("[\t-\r \x85\xa0  -     　]+")
 SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -80,8 +82,7 @@ class BpeCodec:
         self.sizes = np.array([len(e) for e in entries])
         self.offsets = np.cumsum(self.sizes) - self.sizes
         self.compatible: dict[tuple[int, int], bool] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
-        self.chunks: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, tuple[int, ...]] = {}  # of words and of runs without white space: a word alone is such a run
 
     def may_follow(self, left: int, right: int) -> bool:
         """Whether the merge rules keep ``left`` and ``right`` apart when both stand side by side.
@@ -141,9 +142,11 @@ class BpeCodec:
 
     def _encode_chunk(self, chunk: str) -> tuple[int, ...]:
         """Ids of lower-case text without white space."""
+        if chunk.isascii() and chunk.isalpha():
+            return self.encode_word(chunk + END)  # letters alone are one word, with themselves as byte alphabet
         out: list[int] = []
-        # letters alone are one word
-        for word in [chunk] if chunk.isascii() and chunk.isalpha() else [match[0] for match in self.word.finditer(chunk)]:
+        for match in self.word.finditer(chunk):
+            word = match[0]
             ids = self.words.get(word)
             if ids is None:
                 if len(self.words) >= CACHE_SIZE:
@@ -165,7 +168,7 @@ class BpeCodec:
                 piece = unicodedata.normalize("NFC", piece).replace("Σ", "σ")
             piece = piece.lower()
             chunks = SPLIT_SPACE.split(piece) if any(c in piece for c in SEPARATORS) else piece.split()
-            known = self.chunks
+            known = self.words
             for chunk in chunks:
                 ids = known.get(chunk)
                 if ids is None:
@@ -202,11 +205,17 @@ def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text", decod
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_for(spec)
         for batch in batches:
-            ids = [codec.encode(t or "") for t in batch.column(batch.schema.get_field_index(text)).to_pylist()]
-            new = [pa.array([len(x) for x in ids], pa.int64()), pa.array([np.asarray(x, "<i4").tobytes() for x in ids], pa.binary())]
-            if decode:
-                new.append(pa.array([codec.decode(x) for x in ids], pa.string()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=[*batch.schema.names, *added])
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = batch.slice(start, ROWS_AT_ONCE)
+                counts, packed, decoded = [], [], []
+                for t in rows.column(rows.schema.get_field_index(text)):
+                    ids = codec.encode(t.as_py() or "")
+                    counts.append(len(ids))
+                    packed.append(np.asarray(ids, "<i4").tobytes())
+                    if decode:
+                        decoded.append(codec.decode(ids))
+                new = [pa.array(counts, pa.int64()), pa.array(packed, pa.binary())] + [pa.array(decoded, pa.string())] * decode
+                yield pa.RecordBatch.from_arrays([*rows.columns, *new], names=[*rows.schema.names, *added])
 
     return kept.mapInArrow(run, schema)
 
