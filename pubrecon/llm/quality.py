@@ -1,10 +1,12 @@
 """Quality rules: repetition and length, then divergence from language references.
 
 A text's characters fall into classes (small letters, capitals, digits, blanks, punctuation,
-symbols), and its common words form a second histogram. Prose of one language has much the same
-shares in both, whatever the topic. A document is kept if, for at least one language of the corpus,
-the Jensen-Shannon distance of either histogram to that language's average stays within a limit.
-Short texts have few words to count, so the limits widen as texts get shorter.
+symbols), and its common words form a second histogram. Which words are common is counted in the
+corpus itself, for each language. Prose of one language has much the same shares in both, whatever
+the topic. A document is kept if, for at least one language of the corpus, the Jensen-Shannon
+distance of either histogram to that language's average stays within a limit. Short texts have few
+words to count, so the limits widen as texts get shorter. A text without any common word is judged
+by its characters alone, unless its own language has common words that it should have used.
 
 Histograms are stored once, and the references are averages of them. Everything is a Spark SQL expression; the rows never leave the JVM.
 """
@@ -24,16 +26,11 @@ MAX_REPEATED_PERCENT = 50
 #: Limits on the squared Jensen-Shannon distance (in bits): a base, and an allowance divided by the word count.
 CHAR_LIMIT, CHAR_ALLOWANCE = 0.03, 3.0
 WORD_LIMIT, WORD_ALLOWANCE = 0.35, 15.0
+#: A word is common if it makes up at least this share of a language's words, so no language has more than 400.
+COMMON_SHARE = 1 / 400
 #: References are made for the most frequent values of ``lang``, at most this many.
 MAX_LANGUAGES = 64
 
-#: Frequent function words of the larger European languages.
-COMMON_WORDS = """
-a al als an and are as at au aux be but by che con da das dans de del dem den der des di die du e ein eine el en
-er es est et for from für ha have he i il in is ist it la las le les lo los mit nicht no non of on or os ou par para
-per pour que qui se sich su sur that the this to un una und une von was with y zu à è o e não uma com het van een op te
-""".split()
-
 #: What to delete from the marks of a text (all but small letters and blanks) to leave one class of characters.
 CLASSES = {
     "capital": "[^A-Z]+",
@@ -43,14 +40,26 @@ CLASSES = {
 }
 
 
-def histograms(docs: DataFrame) -> DataFrame:
+def common_words(docs: DataFrame) -> list[str]:
+    """The common words of every value of ``lang``, in small letters.
+
+    All words of all documents are counted; only the common ones reach the Spark driver.
+    """
+    words = docs.where("lang is not null").select("lang", F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word")).where("word != ''")
+    counts = Stage(docs.sparkSession, "words").put(words.groupBy("lang", "word").count())
+    totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
+    common = counts.join(F.broadcast(totals), "lang").where((F.col("count") >= COMMON_SHARE * F.col("total")) & F.col("word").rlike(r"^[\p{L}\p{M}]+$"))
+    return sorted(r.word for r in common.select("word").distinct().collect())
+
+
+def histograms(docs: DataFrame, common: list[str]) -> DataFrame:
     """Adds ``words``, ``n_words``, ``n_blanks``, ``marks`` (all but small letters and blanks), ``char_shares`` by class and ``word_shares``.
 
-    ``word_shares`` lists the common words of the text, each with its share among them.
+    ``word_shares`` lists the words of the text that are in ``common``, each with its share among them.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     # listing the spellings spares lower-casing every word of the text
-    common = ", ".join(f"'{w}'" for w in dict.fromkeys(form for w in COMMON_WORDS for form in (w, w.capitalize(), w.upper())))
+    spellings = ", ".join(f"'{w}'" for w in dict.fromkeys(form for w in common for form in (w, w.capitalize(), w.upper())))
     out = docs.withColumns({
         "words": F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), ""),
         "other_chars": F.regexp_replace(text, r"[a-z\x{80}-\x{10FFFF}]+", ""),
@@ -61,7 +70,7 @@ def histograms(docs: DataFrame) -> DataFrame:
     out = out.withColumn("n_blanks", F.length("other_chars") - F.length("marks")).withColumns({
         "n_words": F.size("words").cast("long"),
         "class_counts": F.array(F.col("text_size") - F.length("other_chars"), F.col("n_blanks"), *kept),
-        "common": F.expr(f"sort_array(transform(filter(words, w -> w in ({common})), w -> lower(w)))"),
+        "common": F.expr(f"sort_array(transform(filter(words, w -> w in ({spellings or 'null'})), w -> lower(w)))"),
     })
     # equal words stand together, so the length of a run is a word's count
     out = out.withColumn("runs", F.expr("filter(sequence(0, size(common)), i -> i = size(common) or i = 0 or common[i] != common[i - 1])"))
@@ -85,7 +94,7 @@ def language_references(measured: DataFrame) -> list[dict]:
     for lang in sorted({r.lang for r in rows}):
         total = {r.name: r.total for r in rows if r.lang == lang}
         chars = [total.pop(str(i), 0.0) for i in range(len(CLASSES) + 2)]
-        if total:
+        if sum(chars):
             out.append({"lang": lang, "chars": [c / sum(chars) for c in chars], "words": {w: v / sum(total.values()) for w, v in sorted(total.items())}})
     return out
 
@@ -93,24 +102,24 @@ def language_references(measured: DataFrame) -> list[dict]:
 def divergences(references: list[dict]) -> Column:
     """Per language, the Jensen-Shannon divergences (0 to 1) of a row's two histograms from the language's."""
     known = ", ".join(
-        "named_struct('chars', array({}), 'words', map({}))".format(", ".join(f"{c!r}D" for c in r["chars"]), ", ".join(f"'{w}', {v!r}D" for w, v in r["words"].items())) for r in references
+        "named_struct('lang', {}, 'chars', array({}), 'words', cast(map({}) as map<string, double>))".format(repr(r["lang"]), ", ".join(f"{c!r}D" for c in r["chars"]), ", ".join(f"'{w}', {v!r}D" for w, v in r["words"].items())) for r in references
     )
     part = "(if(p > 0, p * log2(2 * p / (p + q)), 0D) + if(q > 0, q * log2(2 * q / (p + q)), 0D)) / 2"
     of_word = re.sub(r"\b[pq]\b", r"x.\g<0>", part)
     # a reference word that the text lacks adds half its share, so start from that and correct for the words present
     return F.expr(f"""transform(array({known}), r -> struct(
         aggregate(zip_with(char_shares, r.chars, (p, q) -> {part}), 0D, (a, x) -> a + x) as chars,
-        if(size(word_shares) = 0, 1D, aggregate(
+        if(size(word_shares) = 0, if(lang is null or (lang = r.lang and size(r.words) = 0), 0D, 1D), aggregate(
             transform(word_shares, w -> struct(w.share as p, coalesce(element_at(r.words, w.word), 0D) as q)),
             0.5D, (a, x) -> a + {of_word} - x.q / 2)) as words))""")
 
 
-def measure(docs: DataFrame) -> DataFrame:
+def measure(docs: DataFrame, common: list[str]) -> DataFrame:
     """Replaces ``text`` by its counts, ``base_failed`` and both histograms.
 
     Null texts have no words and fail. Columns of ``docs`` named like an added one are replaced.
     """
-    out = histograms(docs).withColumns({
+    out = histograms(docs, common).withColumns({
         "hashes": F.expr("if(n_words > 2, transform(sequence(1, greatest(size(words) - 2, 1)), i -> xxhash64(words[i - 1], words[i], words[i + 1])), null)"),
         "lines": F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(WORD_CHAR)),
     })
@@ -144,7 +153,7 @@ RESULT = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 
 def quality_report(docs: DataFrame) -> DataFrame:
     """``doc_id``, the counts, ``base_failed`` and ``kept`` for every row."""
-    measured = Stage(docs.sparkSession, "quality").put(measure(docs.select("doc_id", "text", "lang")))
+    measured = Stage(docs.sparkSession, "quality").put(measure(docs.select("doc_id", "text", "lang"), common_words(docs)))
     return judge(measured).select("doc_id", *RESULT)
 
 
@@ -154,9 +163,10 @@ def keep_good(docs: DataFrame) -> DataFrame:
     Only the histograms are stored for the references. The texts are measured again for the verdict:
     storing whole rows as well took a gigabyte more of an executor's memory.
     """
-    shares = measure(docs.select("text", "lang")).select("lang", "n_words", "char_shares", "word_shares")
+    common = common_words(docs)
+    shares = measure(docs.select("text", "lang"), common).select("lang", "n_words", "char_shares", "word_shares")
     references = language_references(Stage(docs.sparkSession, "quality").put(shares))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text", "lang")
     # the partition number keeps Spark from computing all of this once more inside the filter
-    judged = judge(measure(rows), references).withColumn("kept", F.col("kept") & (F.spark_partition_id() >= 0))
+    judged = judge(measure(rows, common), references).withColumn("kept", F.col("kept") & (F.spark_partition_id() >= 0))
     return judged.where("kept").select("row.*")

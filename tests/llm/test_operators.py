@@ -152,6 +152,21 @@ def test_quality_counts_and_verdicts(spark, no_docs):
     assert quality.quality_report(no_docs).count() == 0
 
 
+def test_quality_of_other_scripts(spark):
+    rng = random.Random(3)  # made-up words in several scripts
+    syllables = {"ru": "ба ке ли мо ну ра", "el": "βα κε λι μο νυ ρα", "hi": "बा के लि मो नु रा", "en": "ba ke li mo nu ra"}
+    made = []
+    for lang, parts in syllables.items():
+        usual = parts.split()
+        for _ in range(12):
+            words = [rng.choice(usual) if rng.random() < 0.4 else "".join(rng.choices(usual, k=5)) for _ in range(200)]
+            made.append((len(made), " ".join(words) + ".", lang))
+    unlabelled = (100, " ".join("".join(rng.choices("դա կե լի մո նու".split(), k=4)) for _ in range(200)) + ".", None)
+    unusual = (101, " ".join("".join(rng.choices("ba ke li mo nu".split(), k=5)) for _ in range(200)) + ".", "en")
+    got = {r.doc_id: r.kept for r in quality.quality_report(spark.createDataFrame([*made, unlabelled, unusual], "doc_id long, text string, lang string")).collect()}
+    assert all(got[i] for i in range(len(made))) and got[100] and not got[101]
+
+
 def test_languages_held_out(spark):
     rng = random.Random(5)
     parts = {"en": "th ing ea ou wh", "de": "sch ei ung ch tz", "fr": "eau oi ez qu ai", "es": "cion os ado ll ue"}
