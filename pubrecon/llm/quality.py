@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pubrecon.llm.staging import Stage
@@ -28,8 +28,6 @@ CHAR_LIMIT, CHAR_ALLOWANCE = 0.03, 3.0
 WORD_LIMIT, WORD_ALLOWANCE = 0.35, 15.0
 #: A word is common if it makes up at least this share of a language's words, so no language has more than 400.
 COMMON_SHARE = 1 / 400
-#: References are made for the most frequent values of ``lang``, at most this many.
-MAX_LANGUAGES = 64
 
 #: What to delete from the marks of a text (all but small letters and blanks) to leave one class of characters.
 CLASSES = {
@@ -80,38 +78,36 @@ def histograms(docs: DataFrame, common: list[str]) -> DataFrame:
     }).drop("class_counts", "common", "runs", "text_size", "other_chars")
 
 
-def language_references(measured: DataFrame) -> list[dict]:
+def language_references(measured: DataFrame) -> DataFrame:
     """The average histograms of each language's documents of ``MIN_WORDS`` words or more.
 
-    ``measured`` comes from ``measure``. At most ``MAX_LANGUAGES`` small rows reach the Spark driver. The
-    averages cover all documents.
+    ``measured`` comes from ``measure``. One row for every value of ``lang``: ``ref_lang``, ``ref_chars``
+    and ``ref_words``, a map from each common word to its share.
     """
-    languages = [r.lang for r in measured.where("lang is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()]
-    known = measured.where(F.col("lang").isin(languages) & (F.col("n_words") >= MIN_WORDS))
+    known = measured.where(F.col("lang").isNotNull() & (F.col("n_words") >= MIN_WORDS))
     shares = F.expr("concat(transform(char_shares, (c, i) -> struct(string(i) as name, c as share)), transform(word_shares, w -> struct(w.word as name, w.share as share)))")
-    rows = known.select("lang", F.explode(shares).alias("s")).groupBy("lang", "s.name").agg(F.sum("s.share").alias("total")).collect()
-    out = []
-    for lang in sorted({r.lang for r in rows}):
-        total = {r.name: r.total for r in rows if r.lang == lang}
-        chars = [total.pop(str(i), 0.0) for i in range(len(CLASSES) + 2)]
-        if sum(chars):
-            out.append({"lang": lang, "chars": [c / sum(chars) for c in chars], "words": {w: v / sum(total.values()) for w, v in sorted(total.items())}})
-    return out
-
-
-def divergences(references: list[dict]) -> Column:
-    """Per language, the Jensen-Shannon divergences (0 to 1) of a row's two histograms from the language's."""
-    known = ", ".join(
-        "named_struct('lang', {}, 'chars', array({}), 'words', cast(map({}) as map<string, double>))".format(repr(r["lang"]), ", ".join(f"{c!r}D" for c in r["chars"]), ", ".join(f"'{w}', {v!r}D" for w, v in r["words"].items())) for r in references
+    totals = known.select("lang", F.explode(shares).alias("s")).groupBy("lang", "s.name").agg(F.sum("s.share").alias("total"))
+    # the classes of characters are named by their numbers, which are no words
+    out = totals.groupBy(F.col("lang").alias("ref_lang")).agg(
+        F.expr("transform(sort_array(collect_list(struct(int(name) as i, total)) filter (where name rlike '^[0-9]$')), c -> c.total)").alias("chars"),
+        F.expr("collect_list(struct(name, total)) filter (where name not rlike '^[0-9]$')").alias("words"),
     )
+    return out.select(
+        "ref_lang",
+        F.expr("transform(chars, c -> c / aggregate(chars, 0D, (a, x) -> a + x))").alias("ref_chars"),
+        F.expr("map_from_entries(transform(words, w -> struct(w.name, w.total / aggregate(words, 0D, (a, x) -> a + x.total))))").alias("ref_words"),
+    )
+
+
+def like_reference() -> str:
+    """SQL condition: the Jensen-Shannon divergences (0 to 1) of a row's two histograms from those of a reference are within the limits."""
     part = "(if(p > 0, p * log2(2 * p / (p + q)), 0D) + if(q > 0, q * log2(2 * q / (p + q)), 0D)) / 2"
     of_word = re.sub(r"\b[pq]\b", r"x.\g<0>", part)
     # a reference word that the text lacks adds half its share, so start from that and correct for the words present
-    return F.expr(f"""transform(array({known}), r -> struct(
-        aggregate(zip_with(char_shares, r.chars, (p, q) -> {part}), 0D, (a, x) -> a + x) as chars,
-        if(size(word_shares) = 0, if(lang is null or (lang = r.lang and size(r.words) = 0), 0D, 1D), aggregate(
-            transform(word_shares, w -> struct(w.share as p, coalesce(element_at(r.words, w.word), 0D) as q)),
-            0.5D, (a, x) -> a + {of_word} - x.q / 2)) as words))""")
+    return f"""aggregate(zip_with(char_shares, ref_chars, (p, q) -> {part}), 0D, (a, x) -> a + x) <= {CHAR_LIMIT} + {CHAR_ALLOWANCE} / n_words
+        and if(size(word_shares) = 0, if(lang is null or (lang = ref_lang and size(ref_words) = 0), 0D, 1D), aggregate(
+            transform(word_shares, w -> struct(w.share as p, coalesce(element_at(ref_words, w.word), 0D) as q)),
+            0.5D, (a, x) -> a + {of_word} - x.q / 2)) <= {WORD_LIMIT} + {WORD_ALLOWANCE} / n_words"""
 
 
 def measure(docs: DataFrame, common: list[str]) -> DataFrame:
@@ -136,16 +132,19 @@ def measure(docs: DataFrame, common: list[str]) -> DataFrame:
     return out.drop("text", "words", "marks", "n_blanks", "hashes", "windows", "lines", "repeated")
 
 
-def judge(measured: DataFrame, references: list[dict] | None = None) -> DataFrame:
+def judge(measured: DataFrame, references: DataFrame) -> DataFrame:
     """Adds ``kept`` to the rows of ``measure``.
 
+    A document is compared with its own language first, and with all others only if it is unlike that.
     Without a reference (no ``lang`` anywhere) only the base rules count.
     """
-    references = language_references(measured) if references is None else references
-    if not references:
+    if references.isEmpty():
         return measured.withColumn("kept", ~F.col("base_failed"))
-    like_prose = F.expr(f"exists(far, d -> d.chars <= {CHAR_LIMIT} + {CHAR_ALLOWANCE} / n_words and d.words <= {WORD_LIMIT} + {WORD_ALLOWANCE} / n_words)")
-    return measured.withColumn("far", divergences(references)).withColumn("kept", ~F.col("base_failed") & like_prose).drop("far")
+    own = measured.join(F.broadcast(references), F.col("lang") == F.col("ref_lang"), "left")
+    own = own.withColumn("like_own", F.expr(f"not base_failed and ref_lang is not null and {like_reference()}")).drop(*references.columns)
+    return measured.sparkSession.sql(
+        f"select *, like_own or exists(select 1 from {{others}} where not like_own and not base_failed and {like_reference()}) as kept from {{own}}", own=own, others=references
+    ).drop("like_own")
 
 
 RESULT = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
@@ -153,8 +152,9 @@ RESULT = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 
 def quality_report(docs: DataFrame) -> DataFrame:
     """``doc_id``, the counts, ``base_failed`` and ``kept`` for every row."""
-    measured = Stage(docs.sparkSession, "quality").put(measure(docs.select("doc_id", "text", "lang"), common_words(docs)))
-    return judge(measured).select("doc_id", *RESULT)
+    stage = Stage(docs.sparkSession, "quality")
+    measured = stage.put(measure(docs.select("doc_id", "text", "lang"), common_words(docs)))
+    return judge(measured, stage.put(language_references(measured))).select("doc_id", *RESULT)
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
@@ -165,7 +165,8 @@ def keep_good(docs: DataFrame) -> DataFrame:
     """
     common = common_words(docs)
     shares = measure(docs.select("text", "lang"), common).select("lang", "n_words", "char_shares", "word_shares")
-    references = language_references(Stage(docs.sparkSession, "quality").put(shares))
+    stage = Stage(docs.sparkSession, "quality")
+    references = stage.put(language_references(stage.put(shares)))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text", "lang")
     # the partition number keeps Spark from computing all of this once more inside the filter
     judged = judge(measure(rows, common), references).withColumn("kept", F.col("kept") & (F.spark_partition_id() >= 0))

@@ -167,6 +167,19 @@ def test_quality_of_other_scripts(spark):
     assert all(got[i] for i in range(len(made))) and got[100] and not got[101]
 
 
+def test_quality_of_many_languages(spark):
+    rng = random.Random(4)
+    made = []
+    for k in range(70):  # each made-up language has its own letters and words; the last has the fewest documents
+        letters = rng.sample("abcdefghijklmnopqrstuvwxyz", 5)
+        usual = ["".join(rng.choices(letters, k=3)) + chr(0x4E00 + k) for _ in range(40)]
+        made += [(100 * k + i, " ".join(rng.choices(usual, k=150)) + ".", f"x{k:02}") for i in range(1 if k == 69 else 2)]
+    unlabelled = [(-1 - i, text, None) for i, (_, text, _) in enumerate(made[-3:])]
+    shouted = (-9, made[0][1].upper().replace(" ", "!! "), None)
+    got = {r.doc_id: r.kept for r in quality.quality_report(spark.createDataFrame([*made, *unlabelled, shouted], "doc_id long, text string, lang string")).collect()}
+    assert len(got) == len(made) + 4 and [i for i, kept in got.items() if not kept] == [-9]
+
+
 def test_languages_held_out(spark):
     rng = random.Random(5)
     parts = {"en": "th ing ea ou wh", "de": "sch ei ung ch tz", "fr": "eau oi ez qu ai", "es": "cion os ado ll ue"}
