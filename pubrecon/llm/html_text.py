@@ -88,10 +88,35 @@ class Block(NamedTuple):
     links: float
 
 
-def _is_furniture(name: str, tag: str, place: int) -> bool:
-    if name in FURNITURE_TAGS and not (name == "header" and place > 0):
-        return True
-    return "=" in tag and any(w.lower() in FURNITURE_WORDS for m in HINTS.finditer(tag) for w in WORD.findall(m[1] or m[2] or m[3] or ""))
+class Element(NamedTuple):
+    name: str
+    parent: int
+    most: float  # furniture unless it holds more than this share of the page's words; 0 for other elements
+
+
+def _most(name: str, tag: str) -> float:
+    """A wrapper may only mention furniture ("with-sidebar"), so the more it holds, the less it is furniture."""
+    if name in ("body", "html"):
+        return 0
+    hints = [WORD.findall(h.lower()) for m in HINTS.finditer(tag) for h in (m[1] or m[2] or m[3] or "").split()] if "=" in tag else []
+    if name in FURNITURE_TAGS - {"form", "header"}:
+        return 1
+    if any(h and h[0] in FURNITURE_WORDS for h in hints):
+        return 0.9
+    return 0.5 if name == "form" or any(not FURNITURE_WORDS.isdisjoint(h) for h in hints) else 0
+
+
+def _places(elements: list[Element], held: list[int], wrapped: bool) -> list[int]:
+    """The place inside each element. With ``wrapped``, the main text may lie inside a wrapper that looks like furniture."""
+    places = [0]
+    for e, words in zip(elements[1:], held[1:]):
+        around = places[e.parent]
+        main = e.name in ("article", "main")
+        if e.most and not (wrapped and e.most < 1 and words > e.most * held[0]) or e.name == "header" and around <= 0:
+            places.append(-1)
+        else:
+            places.append(1 if main and (around >= 0 or wrapped) else around)
+    return places
 
 
 def blocks(html: str) -> list[Block]:
@@ -100,15 +125,15 @@ def blocks(html: str) -> list[Block]:
     parts: list[str] = []
     linked = 0  # words inside links in the block so far
     in_link = False
-    open_tags: list[tuple[str, int]] = []  # elements that decide a place, with the place around them
+    elements = [Element("", 0, 0)]  # the page, then all elements that may decide a place
+    inside = at = 0  # ``inside`` numbers the innermost open element; blocks hold it as their place until the end
     depth: dict[str, int] = {}
-    place = at = 0
 
     def close() -> None:
         nonlocal linked
         words = unescape("".join(parts)).split()
         if words:
-            out.append(Block(" ".join(words), place, len(words), min(1.0, linked / len(words))))
+            out.append(Block(" ".join(words), inside, len(words), min(1.0, linked / len(words))))
         parts.clear()
         linked = 0
 
@@ -140,20 +165,28 @@ def blocks(html: str) -> list[Block]:
             if name in VOID_TAGS:
                 continue
             if not ends:
-                open_tags.append((name, place))
+                elements.append(Element(name, inside, _most(name, tag[0])))
+                inside = len(elements) - 1
                 depth[name] = depth.get(name, 0) + 1
-                if name not in ("body", "html") and _is_furniture(name, tag[0], place):
-                    place = -1
-                elif name in ("article", "main") and place >= 0:
-                    place = 1
             elif depth.get(name):
                 while True:
-                    last, place = open_tags.pop()
+                    last, inside, _ = elements[inside]
                     depth[last] -= 1
                     if last == name:
                         break
     close()
-    return out
+    held = [0] * len(elements)
+    for b in out:
+        held[b.place] += b.words
+    for i in range(len(elements) - 1, 0, -1):
+        held[elements[i].parent] += held[i]
+    places = _places(elements, held, False)
+    unlinked = {-1: 0.0, 0: 0.0, 1: 0.0}
+    for b in out:
+        unlinked[places[b.place]] += b.words * (1 - b.links)
+    if not unlinked[1] and unlinked[-1] > unlinked[0]:
+        places = _places(elements, held, True)
+    return [b._replace(place=places[b.place]) for b in out]
 
 
 class Split(NamedTuple):

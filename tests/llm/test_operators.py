@@ -249,6 +249,16 @@ def test_page_text():
     assert html_text.main_text('<p>' + "some words " * 20 + '<a href="unclosed') .startswith("some words")
 
 
+def test_page_text_inside_wrappers():
+    text = "Some words of an article that is long enough to be read as one, and goes on for a while."
+    comments = f"<div class='comment-list'><p>{'A reader says this. ' * 4}</div>"
+    for start, end in [('<div class="content with-sidebar">', "</div>"), ('<div class="site has-header">', "</div>"), ("<form>", "</form>"), ('<div class="header-fixed">', "</div>")]:
+        for inner in (f"<p>{text}</p>", f"<article><p>{text}</p></article>", f"<main><p>{text}</p></main>"):
+            assert html_text.main_text(f"<body>{start}<nav><a href=x>Home</a></nav>{inner}{end}</body>") == text
+    assert html_text.main_text(f"<article><p>{text}</article>{comments}<div class='related-posts'><article>{text}</article></div>") == text
+    assert html_text.main_text(f"<p>{text}</p><p>{text}</p><div class='related-posts'><article>{text}</article></div>") == f"{text}\n{text}"
+
+
 def test_pipeline_stages(spark, docs, rows, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     out = corpus_pipeline.run(spark, str(tmp_path))
