@@ -42,8 +42,8 @@ NUMBER = "(?:" + "|".join(SPELLED) + ")"
 INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 ODD = frozenset([*LOOKALIKES, *INVISIBLE, *map(chr, range(0xFF01, 0xFF5F)), *(c for c in map(chr, range(128, 0x1FC00)) if c.isdecimal())])
 SIGN = re.compile(r"[ \t]{0,2}[(\[{][ \t]?(at|dot|@|\.)[ \t]?[)\]}][ \t]{0,2}", re.I)
-#: " at " counts only before a written-out or plain host name, " dot " only between word characters.
-WORD_SIGN = re.compile(r"(?<=[a-z0-9]) (?:(at) (?=[a-z0-9-]+(?: dot |\.)[a-z0-9])|(dot) (?=[a-z0-9]))", re.I)
+#: " at " counts only before a host name with a written-out dot and a last label of letters, " dot " only between word characters.
+WORD_SIGN = re.compile(r"(?<=[a-z0-9]) (?:(at) (?=(?:[a-z0-9-]++\.)*+[a-z0-9-]++ dot (?:[a-z0-9-]++(?: dot |\.(?=[a-z0-9])))*[a-z]++(?![0-9-]))|(dot) (?=[a-z0-9]))", re.I)
 #: Three spelled digits or more in a row; a written-out dot may stand between them.
 SPELLED_RUN = re.compile(rf"\b(?:plus[ -])?{NUMBER}(?:(?:[ ,-]{{1,2}}| dot ){NUMBER}){{2,}}\b", re.I)
 #: One of these is in any such run, and hardly in other text; they are quick to look for.
@@ -115,7 +115,7 @@ def rewrites(text: str) -> list[tuple[int, int, str]]:
     low = text.lower()
     if any(f"{b}{s}" in low for b in "([{" for s in ("at", "dot", "@", ".", " at", " dot", " @", " .")):
         found += [(m.start(), m.end(), "@" if m[1].lower() in ("at", "@") else ".") for m in SIGN.finditer(text)]
-    if " dot " in low or " at " in low and "." in low:
+    if " dot " in low:
         found += [(m.start(), m.end(), "@" if m[1] else ".") for m in WORD_SIGN.finditer(text)]
     for run in SPELLED_RUN.finditer(text) if any(s in low for s in SPELLED_SIGNS) else ():
         for m in SPELLED_PART.finditer(text, *run.span()):

@@ -240,6 +240,13 @@ def test_personal_data_plain_and_disguised(docs, rows):
     assert pii.pii_spans(docs).count() == pii.mask_documents(docs).count() == len(rows)
 
 
+def test_plain_words_around_at_are_no_address():
+    for text in ("It is priced at 3.50 now.", "The tool is available at example.com today.", "Rated at 3 dot 5 by all.", "We met at noon. A dot follows."):
+        assert pii.find_spans(text) == ([], [])
+    for text in ("jane at site dot example", "jane at mail.site dot example", "jane at mail dot site dot example", "jane at site dot co.example"):  # made up
+        assert pii.find_spans(f"Ask {text}.")[1] == [("email", 4, 4 + len(text))]
+
+
 def test_page_text():
     page = """<html><head><title>T</title><script>var a = "</p>";</script></head><body><nav><a href="/">Home</a></nav>
     <div class="ad">Buy this now, it is cheap and good.</div><article><h1>Head &amp; tail</h1><p>One <b>two</b>&nbsp; three.<br>Four
