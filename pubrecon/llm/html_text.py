@@ -70,6 +70,8 @@ LABELLED_BLOCKS = """
 
 BLOCK_TAGS = frozenset("address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 HIDDEN_TAGS = frozenset("script style noscript template title textarea select button iframe object svg math datalist".split())
+RAW_TAGS = frozenset("script style title textarea".split())  # hold no tags; without an end tag they take the rest of the page
+NESTING_TAGS = frozenset("template object svg math".split())  # hidden elements that may hold others of their name
 FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog".split())
 VOID_TAGS = frozenset("hr p li dd dt td th tr tbody thead tfoot".split())  # need no closing tag, so they open no place
 #: Words in ``class``, ``id`` or ``role`` that mark page furniture.
@@ -119,6 +121,48 @@ def _places(elements: list[Element], held: list[int], wrapped: bool) -> list[int
     return places
 
 
+def _end_of_raw(html: str, name: str, at: int) -> int:
+    end = re.compile(f"</{name}\\b[^>]*>?", re.I).search(html, at)
+    return end.end() if end else len(html)
+
+
+def _end_of_hidden(html: str, name: str, at: int, unclosed: set[int]) -> int:
+    """Where the hidden element ends whose start tag ends at ``at``; ``at`` if nothing closes it inside the enclosing block.
+
+    ``unclosed`` collects the start tags found to have no end, so that none is looked up again.
+    """
+    if name in RAW_TAGS:
+        return _end_of_raw(html, name, at)
+    if at in unclosed:
+        return at
+    begun, inner, here = [at], dict.fromkeys(BLOCK_TAGS, 0), at
+    while tag := TAG.search(html, here):
+        here = tag.end()
+        named = NAME.match(tag[0])
+        if not named:
+            continue
+        ends, other = named[1], named[2].lower()
+        if other == name and ends:
+            begun.pop()
+            if not begun:
+                return here
+        elif other in HIDDEN_TAGS:
+            if ends or tag[0].endswith("/>"):
+                continue
+            if other in RAW_TAGS:
+                here = _end_of_raw(html, other, here)
+            elif other == name:
+                if name not in NESTING_TAGS:
+                    break
+                begun.append(here)
+        elif other in BLOCK_TAGS and other != "hr":
+            inner[other] += -1 if ends else 1
+            if inner[other] < 0:
+                break
+    unclosed.update(begun)
+    return at
+
+
 def blocks(html: str) -> list[Block]:
     """The page's visible text, cut at block-level tags, in page order."""
     out: list[Block] = []
@@ -128,6 +172,7 @@ def blocks(html: str) -> list[Block]:
     elements = [Element("", 0, 0)]  # the page, then all elements that may decide a place
     inside = at = 0  # ``inside`` numbers the innermost open element; blocks hold it as their place until the end
     depth: dict[str, int] = {}
+    unclosed: set[int] = set()
 
     def close() -> None:
         nonlocal linked
@@ -157,8 +202,7 @@ def blocks(html: str) -> list[Block]:
             in_link = not ends
         elif name in HIDDEN_TAGS:
             if not ends and not tag[0].endswith("/>"):
-                end = re.compile(f"</{name}\\b[^>]*>?", re.I).search(html, at)
-                at = end.end() if end else len(html)
+                at = _end_of_hidden(html, name, at, unclosed)
         elif name in BLOCK_TAGS:
             close()
             in_link = False

@@ -266,6 +266,15 @@ def test_page_text_inside_wrappers():
     assert html_text.main_text(f"<p>{text}</p><p>{text}</p><div class='related-posts'><article>{text}</article></div>") == f"{text}\n{text}"
 
 
+def test_page_text_after_unclosed_tags():
+    text = "Some words of an article that is long enough to be read as one, and goes on for a while."
+    for name in "button select object svg math noscript template".split():
+        for later in ("", f"<div><{name}>x</{name}></div>"):
+            assert html_text.main_text(f"<article><div><{name}></div><p>{text}</p></article>{later}") == text
+        assert html_text.main_text(f"<article><{name}><p>hidden</p></{name}><p>{text}</p></article>") == text
+    assert html_text.main_text(f"<article><svg><svg>a</svg>b</svg><p>{text}</p></article>") == text
+
+
 def test_pipeline_stages(spark, docs, rows, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     out = corpus_pipeline.run(spark, str(tmp_path))
