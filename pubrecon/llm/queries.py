@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pubrecon.llm import bpe, html_text, jaccard, language, mixing, perplexity, pii, quality, repeats, vectors
+from pubrecon.llm import bpe, html_text, jaccard, language, mixing, perplexity, pii, quality, repeats, token_counts, token_links, vectors
 from pubrecon.llm.text import id_remainder
 
 
@@ -58,3 +58,14 @@ def repeated_text_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learns from six sevenths of the documents; the rest is marked as held out."""
     return perplexity.score_documents(table(spark, sf_dir, "documents"), training=id_remainder("doc_id", 7) != 2)
+
+
+def linked_token_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Aligns the vocabularies ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` of the folder named by ``TOKENIZER_DIR``."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return token_links.linked_tokens(table(spark, sf_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))[1]
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts tokens of the vocabulary ``byte_bpe_50k.json`` in the folder named by ``TOKENIZER_DIR``."""
+    return token_counts.token_counts(table(spark, sf_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
