@@ -81,6 +81,7 @@ JOBS: dict[str, Job] = {
     "resume_export_ingest": pub.resume_export_ingest,
     "write_csv_roundtrip": pub.write_csv_roundtrip,
     "write_csv_bom": pub.write_csv_bom,
+    "publish_result_files": pub.publish_result_files,
     "stream_export_ingest": stream.stream_export_ingest,
     "stream_reconcile_exports": stream.stream_reconcile_exports,
     "stream_stage_counts": stream.stream_stage_counts,

@@ -26,17 +26,22 @@ from pubrecon.operators.conform import clean_null_tokens, conform_primary, confo
 from pubrecon.operators.dedup import distinct_rows, keep_first
 from pubrecon.operators.filters import exclude_values
 from pubrecon.operators.joins import attach, known_keys, new_records
+from pubrecon.operators.union import union_sources
 from pubrecon.plans.reconcile import (
     CURATED_COLUMNS,
+    RECORD_ORDER,
     SUPPLEMENT_COLUMNS,
     Result,
+    combine,
     combined_output,
+    curate_primary,
     filtered_secondary,
     patterns,
     reconcile,
     review_queue,
     stage_counts as stage_counts_of,
     summarize,
+    supplement_secondary,
     type_filter_primary,
     type_filter_secondary,
 )
@@ -54,7 +59,7 @@ from pubrecon.schema import (
 )
 from pubrecon.sources.ingest import ingest_primary, ingest_secondary, quarantined
 from pubrecon.session import work_dir
-from pubrecon.sources.csv import output_files, read_csv, write_csv
+from pubrecon.sources.csv import numbered_rows, output_files, read_csv, write_csv
 from pubrecon.sources.layout import CA_COLUMN, combined_layout, curated_layout
 from pubrecon.sources.incremental import ExportIngest, WosMaster, master_view
 from pubrecon.sources.tables import Tables
@@ -88,14 +93,29 @@ def run_reconcile(
 # ---- ingest -----------------------------------------------------------------
 
 
-def ingest_wos_exports(spark: SparkSession, root: str) -> DataFrame:
-    """Staged primary rows: distinct file rows, null tokens as NULL, file order attached."""
-    return staged_primary(Tables(spark, root))
+def write_staged(t: Tables, database: str, out: str) -> DataFrame:
+    """Write one source's staged rows and its quarantine under ``out``; returns the staged table read back.
+
+    The quarantine holds the raw rows whose export file is unknown or of the other database.
+    """
+    staged, records, name = (staged_primary(t), t.wos_records, "wos") if database == PRIMARY else (staged_secondary(t), t.dim_records, "dimensions")
+    for prefix, df in (("staged", staged), ("quarantine", quarantined(records, t.export_files, database))):
+        df.write.mode("errorifexists").parquet(posixpath.join(out, f"{prefix}_{name}"))
+    return t.spark.read.parquet(posixpath.join(out, f"staged_{name}"))
+
+
+def ingest_wos_exports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Staged primary rows: distinct file rows, null tokens as NULL, file order attached.
+
+    Written to ``staged_wos`` under ``out`` (a new folder under the shared checkpoint folder when not
+    given), beside ``quarantine_wos`` with the raw rows of unknown or wrong files.
+    """
+    return write_staged(Tables(spark, root), PRIMARY, out or work_dir(spark, "staged"))
 
 
-def ingest_dimensions_exports(spark: SparkSession, root: str) -> DataFrame:
-    """Staged secondary rows, renamed to the primary vocabulary, null tokens as NULL."""
-    return staged_secondary(Tables(spark, root))
+def ingest_dimensions_exports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Staged secondary rows, renamed to the primary vocabulary, null tokens as NULL; written like the primary ones."""
+    return write_staged(Tables(spark, root), SECONDARY, out or work_dir(spark, "staged"))
 
 
 def conform_primary_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -202,20 +222,24 @@ def curated_rows(spark: SparkSession, root: str) -> DataFrame:
     return run_reconcile(spark, root, secondary=False).curated.select(*CURATED_COLUMNS)
 
 
+def stage_once(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as Parquet to the new folder ``path`` and read back, so that several outputs share one computation."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def curate_wos_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The curated primary rows, also written as one CSV output per status.
+    """The curated primary rows, also written as one CSV output per status, in record order.
 
     The outputs are folders named for the status under ``out`` (a new folder
     under the shared checkpoint folder when not given).
     """
     out = out or work_dir(spark, "curated")
-    curated = curated_rows(spark, root)
-    staged = posixpath.join(out, "_curated")
-    curated.write.mode("errorifexists").parquet(staged)
-    curated = spark.read.parquet(staged)
+    curated = stage_once(run_reconcile(spark, root, secondary=False).curated, posixpath.join(out, "_curated"))
     for status in (MATCHED, NOT_MATCHED):
-        write_csv(curated.filter(F.col("ca_status") == status), posixpath.join(out, status))
-    return curated
+        rows = curated.filter(F.col("ca_status") == status).sort(*RECORD_ORDER)
+        write_csv(rows.select(*CURATED_COLUMNS), posixpath.join(out, status), ordered=True)
+    return curated.select(*CURATED_COLUMNS)
 
 
 def split_matched_unmatched(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -365,11 +389,23 @@ def attach_author_verdict(spark: SparkSession, root: str) -> DataFrame:
 # ---- combined result and reports ---------------------------------------------
 
 
-def reconcile_publications(spark: SparkSession, root: str) -> DataFrame:
+def combined_rows(spark: SparkSession, root: str) -> DataFrame:
     """The combined table: one row per institution and cleaned title, primary preferred, flagged."""
     return combined_output(run_reconcile(spark, root).combined)
 
 
+def reconcile_publications(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The combined table, also written as CSV with a UTF-8 byte-order mark, in record order.
+
+    The CSV output is the folder ``combined`` under ``out`` (a new folder under the shared checkpoint
+    folder when not given).
+    """
+    out = out or work_dir(spark, "combined")
+    combined = stage_once(run_reconcile(spark, root).combined, posixpath.join(out, "_combined"))
+    write_csv(combined_output(combined.sort(*RECORD_ORDER)), posixpath.join(out, "combined"), bom=True, ordered=True)
+    return combined_output(combined)
+
+
 def optional_source_reconcile(spark: SparkSession, root: str, primary: bool = True, secondary: bool = True) -> DataFrame:
     """The combined table with either source (or both) left out."""
     return combined_output(run_reconcile(spark, root, primary=primary, secondary=secondary).combined)
@@ -455,7 +491,7 @@ def write_curated_csv(spark: SparkSession, root: str, out: str) -> DataFrame:
     come from one computation.
     """
     schema = curate_wos_records(spark, root, out).schema
-    matched, not_matched = (read_csv(spark, posixpath.join(out, status), schema) for status in (MATCHED, NOT_MATCHED))
+    matched, not_matched = (read_csv(spark, posixpath.join(out, status), schema, ordered=True) for status in (MATCHED, NOT_MATCHED))
     return matched.unionByName(not_matched)
 
 
@@ -466,7 +502,8 @@ def write_csv_roundtrip(spark: SparkSession, root: str, out: str | None = None)
 
 def write_combined_csv(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write the combined table as CSV starting with a UTF-8 byte-order mark; list the files written."""
-    write_csv(reconcile_publications(spark, root), out, bom=True)
+    combined = stage_once(run_reconcile(spark, root).combined, work_dir(spark, "combined"))
+    write_csv(combined_output(combined.sort(*RECORD_ORDER)), out, bom=True, ordered=True)
     return output_files(spark, out)
 
 
@@ -476,46 +513,69 @@ def write_csv_bom(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 
 def stage_exports(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Write the staged tables of both exports and their quarantines under ``out``.
+    """Write the staged tables of both exports and their quarantines under ``out``; returns the row count of each."""
+    t = Tables(spark, root)
+    for database in (PRIMARY, SECONDARY):
+        write_staged(t, database, out)
+    names = ["staged_wos", "staged_dimensions", "quarantine_wos", "quarantine_dimensions"]
+    counts = [spark.read.parquet(posixpath.join(out, name)).select(F.lit(name).alias("table"), F.count(F.lit(1)).alias("rows")) for name in names]
+    return union_sources(*counts)
+
 
-    ``staged_wos`` and ``staged_dimensions`` hold the ingested rows;
-    ``quarantine_wos`` and ``quarantine_dimensions`` the raw rows whose export
-    file is unknown or of the other database. Returns the row count of each.
+def result_tables(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Curated primary rows, new secondary rows and the combined table, each computed once and staged under ``out``.
+
+    Each step reads the tables staged before it. All keep the columns of the record order.
     """
     t = Tables(spark, root)
+    curated = stage_once(curate_primary(staged_primary(t, distinct=False), t.institutions), posixpath.join(out, "curated"))
+    new = stage_once(supplement_secondary(staged_secondary(t, distinct=False), curated, t.institutions), posixpath.join(out, "new"))
+    both = union_sources(tag_source(curated, PRIMARY), tag_source(new, SECONDARY))
+    return curated, new, stage_once(combine(both), posixpath.join(out, "combined"))
+
+
+def publish_result_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the four result files as CSV in record order; returns what they hold, numbered by line.
+
+    ``matched`` and ``not_matched`` hold the curated WoS rows by status, ``new`` the new Dimensions records,
+    ``combined`` the combined table after a byte-order mark: folders under ``out`` (a new folder under the
+    shared checkpoint folder when not given). ``line`` counts an output's data rows over all its files.
+    """
+    out = out or work_dir(spark, "result_files")
+    curated, new, combined = result_tables(spark, root, posixpath.join(out, "_staged"))
     outputs = {
-        "staged_wos": staged_primary(t),
-        "staged_dimensions": staged_secondary(t),
-        "quarantine_wos": quarantined(t.wos_records, t.export_files, PRIMARY),
-        "quarantine_dimensions": quarantined(t.dim_records, t.export_files, SECONDARY),
+        "matched": (curated.filter(F.col("ca_status") == MATCHED), CURATED_COLUMNS, PRIMARY),
+        "not_matched": (curated.filter(F.col("ca_status") == NOT_MATCHED), CURATED_COLUMNS, PRIMARY),
+        "new": (new, SUPPLEMENT_COLUMNS, SECONDARY),
+        "combined": (combined, COMBINED_COLUMNS, None),
     }
-    counts = []
-    for name, df in outputs.items():
+    written = []
+    for name, (df, columns, database) in outputs.items():
         path = posixpath.join(out, name)
-        df.write.mode("errorifexists").parquet(path)
-        counts.append(spark.read.parquet(path).select(F.lit(name).alias("table"), F.count(F.lit(1)).alias("rows")))
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+        write_csv(df.sort(*RECORD_ORDER).select(*columns), path, bom=name == "combined", ordered=True)
+        read = [c for c in ("institution_id", "database", "export_id", "row_num", "article_title", "doi", "ca_status") if c in columns]
+        lines = numbered_rows(spark, path, df.select(*columns).schema, read, posixpath.join(out, "_staged", f"{name}_lines"))
+        written.append((tag_source(lines, database) if database else lines).withColumn("output", F.lit(name)))
+    return union_sources(*written).select("output", "line", "institution_id", "database", "export_id", "row_num", "article_title", "doi", "ca_status")
 
 
 def write_published_files(spark: SparkSession, root: str, out: str, ca_column: str = CA_COLUMN) -> DataFrame:
-    """Write the three published files in the spreadsheet layout under ``out``; list the files.
+    """Write the four published files in the spreadsheet layout and record order under ``out``; list the files.
 
-    ``matched`` and ``unmatched`` hold the curated WoS rows by status;
-    ``combined`` holds the combined table and starts with a UTF-8 byte-order
-    mark. The curated and combined rows are staged once as Parquet under
-    ``out/_staged`` so the three files come from one computation.
+    ``matched`` and ``unmatched`` hold the curated WoS rows by status, ``new`` the new Dimensions records;
+    ``combined`` holds the combined table and starts with a UTF-8 byte-order mark.
     """
-    r = run_reconcile(spark, root)
-    curated_path = posixpath.join(out, "_staged", "curated")
-    combined_path = posixpath.join(out, "_staged", "combined")
-    r.curated.select(*CURATED_COLUMNS).write.mode("errorifexists").parquet(curated_path)
-    combined_output(r.combined).write.mode("errorifexists").parquet(combined_path)
-    curated = spark.read.parquet(curated_path)
-    write_csv(curated_layout(curated.filter(F.col("ca_status") == MATCHED), ca_column), posixpath.join(out, "matched"))
-    write_csv(curated_layout(curated.filter(F.col("ca_status") == NOT_MATCHED), ca_column), posixpath.join(out, "unmatched"))
-    write_csv(combined_layout(spark.read.parquet(combined_path), ca_column), posixpath.join(out, "combined"), bom=True)
-    listed = [output_files(spark, posixpath.join(out, name)) for name in ("matched", "unmatched", "combined")]
-    return listed[0].unionByName(listed[1]).unionByName(listed[2])
+    curated, new, combined = result_tables(spark, root, posixpath.join(out, "_staged"))
+    new = union_sources(tag_source(new, SECONDARY), spark.createDataFrame([], combined.schema)).withColumns({"title_key": title_key("article_title"), "suspicious": flag_terms("title_key", SUSPICIOUS_TERMS)})
+    outputs = {
+        "matched": (curated.filter(F.col("ca_status") == MATCHED), curated_layout),
+        "unmatched": (curated.filter(F.col("ca_status") == NOT_MATCHED), curated_layout),
+        "new": (new, combined_layout),
+        "combined": (combined, combined_layout),
+    }
+    listed = []
+    for name, (df, layout) in outputs.items():
+        path = posixpath.join(out, name)
+        write_csv(layout(df.sort(*RECORD_ORDER), ca_column), path, bom=name == "combined", ordered=True)
+        listed.append(output_files(spark, path))
+    return union_sources(*listed)

@@ -49,6 +49,8 @@ from pubrecon.schema import (
 CURATED_COLUMNS = ["institution_id", "export_id", "row_num", *PRIMARY_COLUMNS, "ca_status"]
 SUPPLEMENT_COLUMNS = ["institution_id", "export_id", "row_num", *SECONDARY_COLUMNS, "ca_status"]
 ORDER_KEEP = ["source_rank", "exported_at", "export_id", "row_num"]
+#: The order of rows in written files.
+RECORD_ORDER = ["institution_id", *ORDER_KEEP]
 
 
 def patterns(institutions: DataFrame, *columns: str) -> DataFrame:

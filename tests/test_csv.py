@@ -65,7 +65,7 @@ def test_published_files_use_the_spreadsheet_layout(spark, tmp_path):
     out = str(tmp_path / "published")
     files = write_published_files(spark, root, out).collect()
     assert sum(f.starts_with_bom for f in files) == 1
-    header = open(glob.glob(out + "/matched/part-*.csv")[0], encoding="utf-8").readline().rstrip("\n").split(",")
+    header = open(sorted(glob.glob(out + "/matched/part-*.csv"))[0], encoding="utf-8").readline().rstrip("\n").split(",")
     assert len(header) == 19 and header[2] == "Article Title" and header[-2:] == ["Database", "Institution_CA"]
     combined = open(glob.glob(out + "/combined/" + HEADER_FILE)[0], encoding="utf-8").read()
     cols = combined.lstrip(BOM).rstrip("\n").split(",")
@@ -80,6 +80,6 @@ def test_curation_writes_one_output_per_status(spark, data_dir, tmp_path):
     result = curate_wos_records(spark, root, out)
     assert rows(result.collect()) == rows(curated_rows(spark, root).collect())
     for status in ["matched", "not_matched"]:
-        written = read_csv(spark, f"{out}/{status}", result.schema)
+        written = read_csv(spark, f"{out}/{status}", result.schema, ordered=True)
         assert {r.ca_status for r in written.collect()} == {status}
         assert written.count() == result.filter(result.ca_status == status).count()

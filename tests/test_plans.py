@@ -7,7 +7,7 @@ from pubrecon.plans import publications as pub
 PIPELINE = [
     pub.curated_rows,
     pub.supplement_dimensions_records,
-    pub.reconcile_publications,
+    pub.combined_rows,
     pub.reconcile_summary,
     pub.manual_review_queue,
 ]
@@ -27,7 +27,7 @@ def test_pipeline_plans_stay_in_the_jvm_and_distributed(spark, data_dir, job):
 
 
 def test_title_windows_limit_before_the_shuffle(spark, data_dir):
-    plan = _plan(pub.reconcile_publications(spark, f"{data_dir}/sf0.001"))
+    plan = _plan(pub.combined_rows(spark, f"{data_dir}/sf0.001"))
     assert plan.count("WindowGroupLimit") >= 6
 
 
