@@ -36,3 +36,17 @@ def email_domains(email: str = "email_addresses") -> Column:
     parts = F.transform(F.split(F.col(email), ";", -1), strip_outer)
     with_at = F.filter(parts, lambda p: (p != "") & p.contains("@"))
     return F.array_distinct(F.transform(with_at, lambda p: F.lower(F.substring_index(p, "@", -1))))
+
+
+def name_key(name: Column) -> Column:
+    """Family name and first initial, lower-cased: 'Doe, JK' and 'Doe, John K.' give 'doe j'. NULL if either is lacking."""
+    family = strip_outer(F.regexp_extract(name, r"^([^,]*),", 1))
+    initial = F.regexp_extract(name, r"(?U)^[^,]*,\s*(\S)", 1)
+    return F.when((family != "") & (initial != ""), F.lower(F.concat(family, F.lit(" "), initial)))
+
+
+def corresponding_names(reprint: Column, patterns: Column) -> Column:
+    """Names that a reprint address marks as corresponding authors at a place that one of ``patterns`` names."""
+    marker = "(corresponding author)"
+    home = F.filter(F.split(reprint, ";", -1), lambda part: part.contains(marker) & contains_any(part, patterns))
+    return F.transform(home, lambda part: F.substring_index(part, marker, 1))

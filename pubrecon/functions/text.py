@@ -91,3 +91,9 @@ def trimmed_upper(c: Column | str) -> Column:
 def strip_outer(c: Column | str) -> Column:
     """Remove outer white space (any Unicode white space, as Python's str.strip)."""
     return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+
+
+def doi_key(c: Column | str) -> Column:
+    """The DOI on its own: lower case, no outer white space, no leading resolver address; NULL when nothing is left."""
+    key = F.regexp_replace(strip_outer(F.lower(_col(c))), r"^https://doi\.org/", "")
+    return F.when(key != "", key)

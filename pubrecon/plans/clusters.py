@@ -10,11 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pubrecon.functions.affiliations import all_affiliated
+from pubrecon.functions.evidence import is_corresponding
 from pubrecon.functions.text import strip_outer, title_key
 from pubrecon.operators.components import connected_components
+from pubrecon.operators.conform import tag_source
+from pubrecon.operators.union import union_sources
 from pubrecon.plans.publications import run_reconcile, staged_primary, staged_secondary
-from pubrecon.plans.reconcile import type_filter_primary, type_filter_secondary
-from pubrecon.schema import PRIMARY, SECONDARY
+from pubrecon.plans.reconcile import patterns, type_filter_primary, type_filter_secondary
+from pubrecon.schema import INFERRED, MATCHED, NOT_MATCHED, PRIMARY, SECONDARY, UNKNOWN
 from pubrecon.sources.tables import Tables
 
 NODE = ["database", "export_id", "row_num"]
@@ -85,6 +89,35 @@ def work_clusters(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+#: The columns of a merged record, each taken from the first row that has a value.
+MERGED = ["article_title", "source_title", "document_type", "publisher", "publication_year", "doi", "open_access", "author_full_names", "reprint_addresses", "email_addresses", "wos_id", "dimensions_url"]
+
+
+def merge_work_records(spark: SparkSession, root: str) -> DataFrame:
+    """One complete record per work: each column's first value in record order over all rows of the work.
+
+    A work keeps the corresponding-author evidence of all its rows, also of those that title deduplication
+    would drop. Everything is one aggregate per work, combined before the shuffle, so a work of many
+    rows costs a task no more than others.
+    """
+    t = Tables(spark, root)
+    w = type_filter_primary(staged_primary(t)).join(patterns(t.institutions, "email_patterns", "reprint_patterns"), "institution_id", "left")
+    d = type_filter_secondary(staged_secondary(t)).join(patterns(t.institutions, "affiliation_patterns"), "institution_id", "left")
+    w = tag_source(w.withColumn("matched", is_corresponding()), PRIMARY)
+    d = tag_source(d.withColumn("inferred", all_affiliated("addresses", F.col("affiliation_patterns"))), SECONDARY)
+    rows = union_sources(w, d).select("institution_id", *NODE, "exported_at", *MERGED, "matched", "inferred").withColumn("doi", F.lower("doi"))
+    rows = rows.withColumn("order", _order(F.col("database")))
+    works = work_clusters(spark, root).select(*NODE, "rep_database", "rep_export_id", "rep_row_num")
+    has_wos = F.bool_or(F.col("database") == PRIMARY)
+    status = F.when(F.bool_or("matched"), MATCHED).when(has_wos, NOT_MATCHED).when(F.bool_or("inferred"), INFERRED).otherwise(UNKNOWN)
+    return rows.join(works, NODE).groupBy("institution_id", "rep_database", "rep_export_id", "rep_row_num").agg(
+        *[F.min_by(c, F.when(F.col(c).isNotNull(), F.col("order"))).alias(c) for c in MERGED],
+        status.alias("ca_status"),
+        F.count(F.lit(1)).alias("n_rows"),
+        (has_wos.cast("int") + F.bool_or(F.col("database") == SECONDARY).cast("int")).alias("sources"),
+    )
+
+
 def title_words(key: Column) -> Column:
     """Distinct words of a title key: split at every character that is not a letter or digit."""
     return F.array_distinct(F.filter(F.split(key, r"[^\p{L}\p{N}]+", -1), lambda w: w != ""))

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from pubrecon.plans import publications as pub
-from pubrecon.plans import clusters, learning, reports, reviews, sketches
+from pubrecon.plans import clusters, corresponding, coverage, learning, reports, reviews, sketches
 from pubrecon.streaming import reconcile as stream
 from pubrecon.streaming import verdicts
 
@@ -90,6 +90,12 @@ JOBS: dict[str, Job] = {
     "ca_institution_predictor": learning.ca_institution_predictor,
     "work_clusters": clusters.work_clusters,
     "near_duplicate_titles": clusters.near_duplicate_titles,
+    "merge_work_records": clusters.merge_work_records,
+    "combined_changes_since": coverage.combined_changes_since,
+    "unsearched_wos_years": coverage.unsearched_wos_years,
+    "unknown_ca_candidates": corresponding.unknown_ca_candidates,
+    "journal_wos_coverage": coverage.journal_wos_coverage,
+    "preprint_article_links": coverage.preprint_article_links,
     "approx_distinct_dois": sketches.approx_distinct_dois,
     "approx_top_journals": sketches.approx_top_journals,
 }

@@ -174,10 +174,10 @@ def read_workbooks(spark: SparkSession, paths: str | Sequence[str], sheet: str,
 def check_headers(decoded: DataFrame, required: Sequence[str], what: str = "workbook") -> None:
     """Raise :class:`MissingColumnsError` naming the required headers some workbook lacks.
 
-    Only the distinct header lists reach the Spark driver, one per layout.
+    Only the names of missing headers reach the Spark driver.
     """
-    layouts = decoded.select("header").distinct().collect()
-    missing = sorted({h for row in layouts for h in required if h not in (row.header or [])})
+    lacking = F.array_except(F.array(*map(F.lit, required)), F.coalesce("header", F.array().cast("array<string>")))
+    missing = sorted(r.name for r in decoded.select(F.explode(lacking).alias("name")).distinct().collect())
     if missing:
         raise MissingColumnsError(missing, what)
 
