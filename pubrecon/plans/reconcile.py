@@ -198,26 +198,25 @@ def combined_output(combined: DataFrame) -> DataFrame:
 SUMMARY_COUNTS = ["matched", "not_matched", "known_dois", "new_records", "combined", "suspicious", "inferred", "unresolved"]
 
 
-def summarize(result: Result, institutions: DataFrame) -> DataFrame:
-    """One row of stage counts per institution of ``institutions``, zeros where it has no rows.
+def count_keys(union: DataFrame, strip: str = TITLE_KEY_STRIP) -> DataFrame:
+    """Per (institution, title key): rows at each stage, and the database and status of the row that is kept.
 
-    Everything is counted from one pass over the union of curated and new rows:
-    a first aggregate per (institution, title key) counts the stage rows and
-    picks the key's winner in record order (the combined row), a second sums
-    per institution. Both aggregates combine map-side, so a hot title key
-    costs one row per task, and the union is computed once for all counts.
+    ``union`` holds the curated and new rows. The aggregate combines map-side, so a hot title key costs
+    one row per task.
     """
-    zero = F.lit(0).cast("long")
-    keyed = result.union.withColumn("title_key", title_key("article_title", result.strip))
+    keyed = union.withColumn("title_key", title_key("article_title", strip))
     is_wos = F.col("database") == PRIMARY
-    order = F.struct(*[F.col(c) for c in ORDER_KEEP])
-    per_key = keyed.groupBy("institution_id", "title_key").agg(
+    return keyed.groupBy("institution_id", "title_key").agg(
         F.sum((is_wos & (F.col("ca_status") == MATCHED)).cast("long")).alias("matched"),
         F.sum((is_wos & (F.col("ca_status") == NOT_MATCHED)).cast("long")).alias("not_matched"),
         F.sum((is_wos & F.col("doi").isNotNull()).cast("long")).alias("known_dois"),
         F.sum((~is_wos).cast("long")).alias("new_records"),
-        F.min_by(F.struct("database", "ca_status"), order).alias("win"),
+        F.min_by(F.struct("database", "ca_status"), F.struct(*[F.col(c) for c in ORDER_KEEP])).alias("win"),
     )
+
+
+def sum_counts(per_key: DataFrame, institutions: DataFrame, ignore_case: bool = False) -> DataFrame:
+    """One row of stage counts per institution of ``institutions`` from :func:`count_keys`, zeros where it has no rows."""
     win_db, win_status = F.col("win.database"), F.col("win.ca_status")
     sums = per_key.groupBy("institution_id").agg(
         F.sum("matched").alias("matched"),
@@ -225,16 +224,21 @@ def summarize(result: Result, institutions: DataFrame) -> DataFrame:
         F.sum("known_dois").alias("known_dois"),
         F.sum("new_records").alias("new_records"),
         F.count(F.lit(1)).alias("combined"),
-        F.sum(flag_terms("title_key", SUSPICIOUS_TERMS, result.ignore_case)).alias("suspicious"),
+        F.sum(flag_terms("title_key", SUSPICIOUS_TERMS, ignore_case)).alias("suspicious"),
         F.sum(((win_status == INFERRED) & (win_db == SECONDARY)).cast("long")).alias("inferred"),
         F.sum((win_status == UNKNOWN).cast("long")).alias("unresolved"),
     )
     ids = institutions.select("institution_id")
     return ids.join(sums, "institution_id", "left").select(
-        "institution_id", *[F.coalesce(F.col(c), zero).cast("long").alias(c) for c in SUMMARY_COUNTS]
+        "institution_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in SUMMARY_COUNTS]
     )
 
 
+def summarize(result: Result, institutions: DataFrame) -> DataFrame:
+    """One row of stage counts per institution, from one pass over the union of curated and new rows."""
+    return sum_counts(count_keys(result.union, result.strip), institutions, result.ignore_case)
+
+
 STAGES = [("matched", "matched"), ("not_matched", "not_matched"), ("known_dois", "known_dois"), ("new", "new_records"), ("combined", "combined")]
 
 

@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pubrecon.plans.publications import run_reconcile
+from pubrecon.plans.publications import run_reconcile, stage_once
 from pubrecon.plans.reconcile import review_queue
+from pubrecon.session import work_dir
+from pubrecon.sources.changes import update_to
 from pubrecon.sources.tables import Tables
-from pubrecon.streaming.upsert import VersionedTable, upsert
 
 ROW_KEY = ["database", "export_id", "row_num"]
 SAMPLE_SIZE = 50
@@ -63,10 +64,15 @@ def apply_verdicts(combined: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def apply_review_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """The combined table with each row's final corresponding-author and article status after review."""
+def apply_review_verdicts(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The combined table with each row's final corresponding-author and article status after review.
+
+    Kept in the persistent table at ``table`` (a new one under the shared checkpoint folder when not
+    given): a run appends the rows whose status has changed, and running it again adds none.
+    """
     t = Tables(spark, root)
-    return apply_verdicts(run_reconcile(spark, root).combined, t.review_labels)
+    rows = stage_once(apply_verdicts(run_reconcile(spark, root).combined, t.review_labels), work_dir(spark, "reviewed"))
+    return update_to(table or work_dir(spark, "final_status"), rows, ROW_KEY)
 
 
 def reviewer_agreement(spark: SparkSession, root: str) -> DataFrame:
@@ -102,16 +108,3 @@ def review_sample(spark: SparkSession, root: str, k: int = SAMPLE_SIZE, seed: in
     q = review_queue(run_reconcile(spark, root))
     keys = ["institution_id", "database", "export_id", "row_num", "reason"]
     return sample_per_group(q, ["institution_id", "reason"], keys, k, seed)
-
-
-def upsert_verdicts(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Upsert the reviewed final statuses into the persistent combined table at ``table``.
-
-    The table is versioned and partitioned by institution; each run writes new
-    versions of the partitions of the rows it updates, and running it again
-    changes nothing.
-    """
-    rows = apply_review_verdicts(spark, root)
-    target = VersionedTable(spark, table, ["institution_id"])
-    upsert(rows, target, ROW_KEY)
-    return target.read(rows.schema)

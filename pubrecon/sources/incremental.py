@@ -16,13 +16,14 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pubrecon.schema import PRIMARY, PRIMARY_COLUMNS, SECONDARY
+from pubrecon.session import ensure_checkpoint_dir
+from pubrecon.sources.changes import path_exists, read_or_empty
 from pubrecon.sources.ingest import CLEAN_SCHEMAS, attach_files, clean_records
 
 LEDGER_SCHEMA = T.StructType(
@@ -34,13 +35,10 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("attempt", T.StringType()),
     ]
 )
-BATCH_FILES = 4096
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+#: What counting a batch's rows reads of the staged tables.
+STAGED_KEYS = T.StructType([T.StructField("export_id", T.LongType()), T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())])
+#: Files staged per pass over the record tables; the list of their ids is broadcast.
+BATCH_FILES = 100_000
 
 
 class ExportIngest:
@@ -60,7 +58,7 @@ class ExportIngest:
 
     def ledger(self) -> DataFrame:
         """Completed files (a ledger row written twice by a retried job counts once)."""
-        if not _exists(self.spark, self.ledger_path):
+        if not path_exists(self.spark, self.ledger_path):
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path).dropDuplicates(["export_id"])
 
@@ -72,7 +70,7 @@ class ExportIngest:
         """
         schema = CLEAN_SCHEMAS[database]
         p = self.path(database)
-        if not _exists(self.spark, p):
+        if not path_exists(self.spark, p):
             return attach_files(self.spark.createDataFrame([], schema), export_files, database)
         extra = [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]
         rows = self.spark.read.schema(T.StructType([*schema.fields, *extra])).parquet(p)
@@ -85,21 +83,14 @@ class ExportIngest:
         top = self.ledger().agg(F.max("batch")).first()[0]
         return 1 if top is None else int(top) + 1
 
-    def pending(self, export_files: DataFrame) -> list[tuple[int, str]]:
-        """Files not yet in the ledger, in exported_at then export_id order.
-
-        The file table holds one row per export workbook, so this list is small
-        next to the records; only file ids reach the Spark driver.
-        """
+    def pending(self, export_files: DataFrame) -> DataFrame:
+        """The next files not yet in the ledger, at most ``batch_files``, by exported_at then export_id."""
         todo = export_files.join(self.ledger().select("export_id"), "export_id", "left_anti")
-        rows = todo.orderBy("exported_at", "export_id").select("export_id", "database").collect()
-        return [(r.export_id, r.database) for r in rows]
+        return todo.orderBy("exported_at", "export_id").select("export_id", "database").limit(self.batch_files)
 
-    def _stage(
-        self, database: str, ids: Sequence[int], records: DataFrame, batch: int, attempt: str
-    ) -> DataFrame:
-        """Append the rows of files ``ids`` as partition (``batch``, ``attempt``); returns their per-file counts."""
-        rows = records.filter(F.col("export_id").isin(list(ids)))
+    def _stage(self, database: str, files: DataFrame, records: DataFrame, batch: int, attempt: str) -> DataFrame:
+        """Append the rows of ``files`` as partition (``batch``, ``attempt``); returns their per-file counts."""
+        rows = records.join(F.broadcast(files.where(F.col("database") == database).select("export_id")), "export_id", "left_semi")
         (
             clean_records(rows, database).withColumn("batch", F.lit(batch).cast("long"))
             .withColumn("attempt", F.lit(attempt))
@@ -107,7 +98,8 @@ class ExportIngest:
             .partitionBy("batch", "attempt")
             .parquet(self.path(database))
         )
-        written = self.spark.read.parquet(posixpath.join(self.path(database), f"batch={batch}", f"attempt={attempt}"))
+        own = (F.col("batch") == batch) & (F.col("attempt") == attempt)
+        written = read_or_empty(self.spark, self.path(database), STAGED_KEYS).where(own)
         return written.groupBy("export_id").agg(F.count(F.lit(1)).alias("rows_staged"))
 
     def run(
@@ -118,22 +110,16 @@ class ExportIngest:
         max_batches: int | None = None,
     ) -> DataFrame:
         """Stage pending files in order, ``batch_files`` at a time; stop early after ``max_batches``."""
-        todo = self.pending(export_files)
+        ensure_checkpoint_dir(self.spark)
         done = 0
-        for start in range(0, len(todo), self.batch_files):
-            if max_batches is not None and done >= max_batches:
+        while max_batches is None or done < max_batches:
+            files = self.pending(export_files).checkpoint()
+            if files.isEmpty():
                 break
-            chunk = todo[start : start + self.batch_files]
             batch = self.next_batch()
             attempt = uuid.uuid4().hex
-            counts = []
-            for database, records in ((PRIMARY, wos_records), (SECONDARY, dim_records)):
-                ids = [e for e, d in chunk if d == database]
-                if ids:
-                    counts.append(self._stage(database, ids, records, batch, attempt).withColumn("database", F.lit(database)))
-            files = self.spark.createDataFrame([(e, d) for e, d in chunk], "export_id bigint, database string")
-            staged_counts = counts[0] if len(counts) == 1 else counts[0].unionByName(counts[1])
-            entries = files.join(staged_counts, ["export_id", "database"], "left").select(
+            counts = self._stage(PRIMARY, files, wos_records, batch, attempt).unionByName(self._stage(SECONDARY, files, dim_records, batch, attempt))
+            entries = files.join(counts, "export_id", "left").select(
                 "export_id",
                 "database",
                 F.coalesce(F.col("rows_staged"), F.lit(0)).cast("long").alias("rows_staged"),
@@ -173,18 +159,14 @@ def reexport_versions(staged: DataFrame) -> DataFrame:
     )
 
 
-def merge_reexports(master: DataFrame | None, staged: DataFrame) -> DataFrame:
-    """Merge staged WoS rows into the master table keyed by (institution_id, wos_id).
+def merge_versions(versions: DataFrame) -> DataFrame:
+    """One row per (institution_id, wos_id): the latest version by exported_at, export_id and row_num.
 
-    The latest version wins (exported_at, then export_id, then row_num), and
-    ``files`` keeps the distinct exporting files, so merging a file twice, or
-    files in any grouping, gives the same table. One aggregate per key:
-    partial merging before the shuffle bounds the cost of a record exported
-    many times.
+    ``files`` keeps the distinct exporting files, so merging merged rows again, a file twice, or
+    files in any grouping gives the same table. Partial merging before the shuffle bounds the cost of
+    a record exported many times.
     """
-    incoming = reexport_versions(staged)
-    both = incoming if master is None else master.select(*incoming.columns).unionByName(incoming)
-    return both.groupBy("institution_id", "wos_id").agg(
+    return versions.groupBy("institution_id", "wos_id").agg(
         F.max_by(F.struct("version", "vals"), "version").alias("win"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("files")))).alias("files"),
     ).select("institution_id", "wos_id", F.col("win.version").alias("version"), F.col("win.vals").alias("vals"), "files")
@@ -203,42 +185,19 @@ def master_view(master: DataFrame) -> DataFrame:
 
 
 class WosMaster:
-    """The persistent master table, one Parquet version per merge under ``path``.
+    """The persistent master table at ``path``: every merge appends its own merged rows, and a read merges them all.
 
-    A version is published by its job commit (the _SUCCESS marker), so a merge
-    that stops part way leaves the previous version current.
+    A merge therefore costs what it brings. One that stops part way has appended nothing, since Spark
+    publishes a job's files together.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def _version_path(self, n: int) -> str:
-        """Folder of version ``n``: a fresh name per attempt, so no attempt overwrites another."""
-        return posixpath.join(self.path, f"v{n:08d}-{uuid.uuid4().hex}")
-
-    def _latest(self) -> tuple[int, str | None]:
-        """Number and folder of the highest committed version (its folder holds Spark's _SUCCESS marker)."""
-        if not _exists(self.spark, self.path):
-            return 0, None
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        done = [
-            (int(st.getPath().getName()[1:9]), st.getPath().toString())
-            for st in fs.listStatus(root)
-            if st.isDirectory()
-            and st.getPath().getName().startswith("v")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-        ]
-        return max(done, default=(0, None))
-
-    def table(self) -> DataFrame | None:
-        n, path = self._latest()
-        return self.spark.read.parquet(path) if n else None
+    def table(self) -> DataFrame:
+        return merge_versions(self.spark.read.parquet(self.path))
 
     def merge(self, staged: DataFrame) -> DataFrame:
-        """Merge and publish a new version; the previous one stays readable until then."""
-        n = self._latest()[0] + 1
-        merge_reexports(self.table(), staged).write.mode("errorifexists").parquet(self._version_path(n))
+        merge_versions(reexport_versions(staged)).write.mode("append").parquet(self.path)
         return self.table()

@@ -5,18 +5,22 @@ one query with one checkpoint drives every sink. Each micro-batch
 
 1. stages its rows (null tokens cleaned) into staged tables partitioned by
    file, appending only rows not yet staged;
-2. recomputes, for the institutions the batch touched, the batch
-   reconciliation from their staged rows and writes them as the new version of
-   their partitions of the combined table (and of the summary table).
+2. finds the title keys whose result its rows can change, reconciles the staged
+   rows that decide those keys, and appends the new results to logs of changed
+   rows (:mod:`pubrecon.sources.changes`).
+
+A row can change the result of other titles through DOIs: a WoS row that wins or
+loses its title makes Dimensions records with its DOI go or come back. So the
+keys of a batch are those of its own titles and those of Dimensions records that
+share a DOI with any WoS row of these titles.
 
 Rows may land before the file table lists their file. They are staged all the
 same, and each read attaches the files listed by then; at the end of a run, the
-institutions of newly listed files are recomputed as well.
+keys of rows in newly listed files are reconciled as well.
 
-Deduplication winners follow record order, not arrival, because every
-recomputation starts from all staged rows of the institution. A restart
-resumes from the checkpoint; a replayed batch stages nothing twice and writes
-the same partitions again, as a newer version.
+Winners follow record order, not arrival, because all staged rows of a key are
+reconciled together. A restart resumes from the checkpoint; a replayed batch
+stages nothing twice and appends equal results again.
 """
 
 from __future__ import annotations
@@ -25,24 +29,19 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from pubrecon.plans.reconcile import SUMMARY_COUNTS, combined_output, reconcile, summarize
-from pubrecon.schema import (
-    COMBINED_COLUMNS,
-    PRIMARY,
-    PRIMARY_SCHEMA,
-    SECONDARY,
-    SECONDARY_RAW_SCHEMA,
-)
+
+from pubrecon.functions.text import normalize_doi, title_key
+from pubrecon.plans.reconcile import Result, combined_output, count_keys, reconcile, sum_counts
+from pubrecon.schema import COMBINED_COLUMNS, PRIMARY, PRIMARY_SCHEMA, SECONDARY, SECONDARY_RAW_SCHEMA
 from pubrecon.session import ensure_checkpoint_dir, work_dir
+from pubrecon.sources.changes import append_changes, append_new, current_rows, matching, path_exists, read_or_empty
 from pubrecon.sources.ingest import CLEAN_SCHEMAS, FILE_COLUMNS, attach_files, clean_records
 from pubrecon.sources.tables import Tables, read_table, stream_path
-from pubrecon.streaming.upsert import VersionedTable, append_new, path_exists, read_or_empty
 
 STAGE_KEYS = ["export_id", "row_num"]
 STAGE_PARTITIONS = ["export_id"]
 STAGED_NAMES = {PRIMARY: "staged_wos", SECONDARY: "staged_dimensions"}
+TITLE, DOI, KEY = (["institution_id", c] for c in ("article_title", "doi", "title_key"))
 
 
 def export_row_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
@@ -55,6 +54,30 @@ def export_row_stream(spark: SparkSession, root: str, max_files: int | None = No
     return w.unionByName(d, allowMissingColumns=True)
 
 
+def affected_keys(primary: DataFrame, secondary: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Title keys whose result the ``arrived`` rows (``institution_id, article_title``) can change."""
+    titles = arrived.select(*TITLE)
+    dois = matching(primary, titles, TITLE).where("doi is not null")
+    titles = titles.unionByName(secondary.join(dois.select(*DOI).distinct(), DOI, "left_semi").select(*TITLE))
+    return titles.select("institution_id", title_key("article_title").alias("title_key")).distinct()
+
+
+def reconcile_keys(primary: DataFrame, secondary: DataFrame, keys: DataFrame, institutions: DataFrame) -> Result:
+    """The reconciliation as far as it concerns ``keys``, from the staged rows that decide them.
+
+    Those are the rows of the keys themselves, and WoS rows of other titles that may make a DOI of
+    theirs known. Titles are always taken with all their rows.
+    """
+    secondary = matching(secondary, keys, KEY)
+    titles = matching(primary, keys, KEY).select(*TITLE).unionByName(
+        primary.join(secondary.select(*DOI).where("doi is not null").distinct(), DOI, "left_semi").select(*TITLE)
+    )
+    found = reconcile(matching(primary, titles, TITLE).drop("title_key"), secondary.drop("title_key"), institutions)
+    union = found.union.withColumn("title_key", title_key("article_title"))
+    found.union, found.combined = matching(union, keys, KEY), matching(found.combined, keys, KEY)
+    return found
+
+
 class ReconcileStream:
     """The state folder of one streaming reconciliation: staged tables, results and checkpoint."""
 
@@ -64,6 +87,8 @@ class ReconcileStream:
         self.store = store
         self.results = results
         self.summary = summary
+        nothing = reconcile(None, None, self.tables.institutions.where("false"))
+        self.schemas = {"combined": combined_output(nothing.combined).schema, "counts": count_keys(nothing.union).schema}
 
     def path(self, name: str) -> str:
         return posixpath.join(self.store, name)
@@ -77,40 +102,38 @@ class ReconcileStream:
         rows = read_or_empty(self.spark, self.path(STAGED_NAMES[database]), CLEAN_SCHEMAS[database])
         return attach_files(rows, self.export_files(), database)
 
-    def table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, self.path(name), ["institution_id"])
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = []
         for database, column in ((PRIMARY, "wos"), (SECONDARY, "dim")):
-            rows = batch.filter(F.col("source") == database).select(f"{column}.*")
-            append_new(clean_records(rows, database, distinct=False), self.path(STAGED_NAMES[database]), STAGE_KEYS, STAGE_PARTITIONS)
-        # All rows of the batch count, also those staged by an attempt that stopped before its results.
-        in_batch = batch.select(F.coalesce("wos.export_id", "dim.export_id").alias("export_id"))
-        self.recompute(self.export_files().join(in_batch, "export_id", "left_semi"), batch_id + 1)
-
-    def recompute(self, files: DataFrame, seq: int) -> None:
-        """Write the results of the institutions that own ``files`` anew."""
+            rows = clean_records(batch.filter(F.col("source") == database).select(f"{column}.*"), database, distinct=False)
+            append_new(rows, self.path(STAGED_NAMES[database]), STAGE_KEYS, STAGE_PARTITIONS)
+            # All rows of the batch count, also those staged by an attempt that stopped before its results.
+            arrived.append(attach_files(rows, self.export_files(), database).select(*TITLE))
+        self.recompute(arrived[0].unionByName(arrived[1]))
+
+    def recompute(self, arrived: DataFrame) -> None:
+        """Append the results of all title keys that ``arrived`` rows can change."""
         if not (self.results or self.summary):
             return
-        # At most one id per listed institution, a fixed bound.
-        touched = [r[0] for r in files.select("institution_id").distinct().collect()]
-        if not touched:
-            return
-        inst = self.tables.institutions
-        mine = F.col("institution_id").isin(touched)
-        result = reconcile(self.staged(PRIMARY).filter(mine), self.staged(SECONDARY).filter(mine), inst)
-        if self.results:
-            self.table("combined").write(combined_output(result.combined), seq)
-        if self.summary:
-            self.table("summary").write(summarize(result, inst.filter(mine)), seq)
+        ensure_checkpoint_dir(self.spark)
+        staged = [self.staged(d).withColumns({"doi": normalize_doi("doi"), "title_key": title_key("article_title")}) for d in (PRIMARY, SECONDARY)]
+        keys = affected_keys(*staged, arrived).checkpoint()
+        result = reconcile_keys(*staged, keys, self.tables.institutions)
+        for wanted, name, rows in ((self.results, "combined", combined_output(result.combined)), (self.summary, "counts", count_keys(result.union))):
+            if wanted:
+                rows = rows.checkpoint()
+                append_changes(self.path(name), rows, matching(keys, rows, KEY, "left_anti"))
 
     def apply_new_files(self) -> None:
-        """Recompute the institutions of files listed since the last run, whose rows may have landed before."""
+        """Reconcile the rows of files listed since the last run, which may have landed before."""
         ensure_checkpoint_dir(self.spark)
         applied = self.spark.read.parquet(self.path("applied_files"))
         new = self.export_files().select(*FILE_COLUMNS).subtract(applied.select(*FILE_COLUMNS)).checkpoint()
-        # The last batch's number with a later write time: newer than that batch, older than the next.
-        self.recompute(new, max(self.table(name).next_seq() - 1 for name in ("combined", "summary")))
+        if new.isEmpty():
+            return
+        # an earlier export can win its titles, so all rows of the new files count
+        rows = [self.staged(d).join(new.select("export_id"), "export_id", "left_semi").select(*TITLE) for d in (PRIMARY, SECONDARY)]
+        self.recompute(rows[0].unionByName(rows[1]))
         new.write.mode("append").parquet(self.path("applied_files"))
 
     def run(self, max_files: int | None = None) -> None:
@@ -128,18 +151,10 @@ class ReconcileStream:
         self.apply_new_files()
 
     def combined(self) -> DataFrame:
-        empty = combined_output(reconcile(None, None, self.tables.institutions.limit(0)).combined)
-        return self.table("combined").read(empty.schema).select(*COMBINED_COLUMNS)
+        return current_rows(self.spark, self.path("combined"), self.schemas["combined"], KEY).select(*COMBINED_COLUMNS)
 
     def summary_table(self) -> DataFrame:
-        ids = self.tables.institutions.select("institution_id")
-        schema = T.StructType(
-            [T.StructField("institution_id", T.LongType())] + [T.StructField(c, T.LongType()) for c in SUMMARY_COUNTS]
-        )
-        s = self.table("summary").read(schema)
-        return ids.join(s, "institution_id", "left").select(
-            "institution_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in SUMMARY_COUNTS]
-        )
+        return sum_counts(current_rows(self.spark, self.path("counts"), self.schemas["counts"], KEY), self.tables.institutions)
 
 
 def stream_export_ingest(spark: SparkSession, root: str, store: str | None = None, max_files: int | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ row with ``max_by`` over (reviewed_at, submitted_at, label_id), both stateful
 streaming operators whose state is checkpointed. The deciding label is
 therefore the latest reviewed one whatever the arrival order: a verdict that
 arrives late but was reviewed later replaces the current one. Updated rows are
-upserted into the verdict table, a versioned table partitioned by database and file.
+appended to the verdict table, a log of changed rows whose latest row per key counts.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pubrecon.session import work_dir
+from pubrecon.sources.changes import append_changes, current_rows
 from pubrecon.sources.tables import read_table, stream_path
-from pubrecon.streaming.upsert import VersionedTable, upsert
 
 ROW_KEY = ["database", "export_id", "row_num"]
 VERDICT_SCHEMA = T.StructType(
@@ -54,8 +54,8 @@ class VerdictStream:
         self.store = store
 
     @property
-    def verdicts(self) -> VersionedTable:
-        return VersionedTable(self.spark, posixpath.join(self.store, "verdicts"), ["database", "export_id"])
+    def verdicts(self) -> str:
+        return posixpath.join(self.store, "verdicts")
 
     def run(self, max_files: int | None = None) -> None:
         schema = read_table(self.spark, self.root, "review_labels").schema
@@ -64,7 +64,7 @@ class VerdictStream:
         q = (
             verdict_updates(labels)
             .writeStream.outputMode("update")
-            .foreachBatch(lambda df, batch_id: upsert(df, self.verdicts, ROW_KEY, batch_id + 1))
+            .foreachBatch(lambda df, batch_id: append_changes(self.verdicts, df))
             .option("checkpointLocation", posixpath.join(self.store, "checkpoint"))
             .trigger(availableNow=True)
             .start()
@@ -72,7 +72,7 @@ class VerdictStream:
         q.awaitTermination()
 
     def table(self) -> DataFrame:
-        return self.verdicts.read(VERDICT_SCHEMA)
+        return current_rows(self.spark, self.verdicts, VERDICT_SCHEMA, ROW_KEY)
 
 
 def stream_review_verdicts(spark: SparkSession, root: str, store: str | None = None, max_files: int | None = None) -> DataFrame:

@@ -20,9 +20,9 @@ def test_stop_and_restart_gives_the_same_staged_tables(spark, data_dir, tmp_path
     first = ing.run(t.wos_records, t.dim_records, t.export_files, max_batches=2)
     assert 0 < first.filter("loaded").count() < first.count()
     # A stop after a file's rows were committed but before its ledger entry: the file is redone.
-    todo = ing.pending(t.export_files)
-    eid, db = todo[0]
-    ing._stage(db, [eid], t.wos_records if db == PRIMARY else t.dim_records, ing.next_batch(), "stopped")
+    todo = ing.pending(t.export_files).limit(1)
+    db = todo.first().database
+    ing._stage(db, todo, t.wos_records if db == PRIMARY else t.dim_records, ing.next_batch(), "stopped")
     for _ in range(3):
         ing.run(t.wos_records, t.dim_records, t.export_files, max_batches=1)
     final = ing.run(t.wos_records, t.dim_records, t.export_files)
@@ -78,11 +78,21 @@ def test_stage_exports_writes_staged_and_quarantined_tables(spark, data_dir, tmp
     assert counts["quarantine_wos"] >= 0
 
 
-def test_verdict_upsert_is_idempotent(spark, data_dir, tmp_path):
-    from pubrecon.plans.reviews import apply_review_verdicts, upsert_verdicts
+def test_verdicts_append_only_what_changed(spark, data_dir, tmp_path):
+    from pubrecon.plans.publications import run_reconcile
+    from pubrecon.plans.reviews import apply_review_verdicts, apply_verdicts
 
-    root = f"{data_dir}/sf0.001"
-    table = str(tmp_path / "final")
-    expected = apply_review_verdicts(spark, root)
-    _same(expected, upsert_verdicts(spark, root, table))
-    _same(expected, upsert_verdicts(spark, root, table))
+    root, table = f"{data_dir}/sf0.001", str(tmp_path / "final")
+    t = Tables(spark, root)
+    _same(apply_verdicts(run_reconcile(spark, root).combined, t.review_labels), apply_review_verdicts(spark, root, table))
+    first = spark.read.parquet(table).count()
+    again = apply_review_verdicts(spark, root, table)
+    assert again.count() == first == spark.read.parquet(table).count()
+    # one more verdict, made up: only its row is written
+    row = again.first()
+    label = t.review_labels.limit(1).withColumns({"label_id": F.lit(10**9), "database": F.lit(row.database), "export_id": F.lit(row.export_id), "row_num": F.lit(row.row_num), "reviewed_at": F.lit("2100-01-01").cast("timestamp")})
+    for name in ("wos_records", "dim_records", "export_files", "institutions"):
+        getattr(t, name).write.parquet(f"{tmp_path}/tables/{name}.parquet")
+    t.review_labels.unionByName(label.select(*t.review_labels.columns)).write.parquet(f"{tmp_path}/tables/review_labels.parquet")
+    later = apply_review_verdicts(spark, f"{tmp_path}/tables", table)
+    assert later.count() == first and spark.read.parquet(table).count() == first + 1

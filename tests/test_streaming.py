@@ -81,3 +81,26 @@ def test_verdicts_do_not_depend_on_arrival_order(spark, data_dir, tmp_path):
     v.run(max_files=1)
     expected = deciding_labels(Tables(spark, src).review_labels)
     assert rows(v.table().collect()) == rows(expected.collect())
+
+
+def test_a_small_batch_writes_only_its_own_keys(spark, data_dir, tmp_path):
+    src, dst = f"{data_dir}/sf0.01", str(tmp_path / "landing")
+    os.makedirs(dst)
+    _static(src, dst)
+    for name in ("wos_records", "dim_records"):
+        _land(src, dst, name, parts=200, seed=5, upto=1)
+        table = pq.read_table(os.path.join(src, f"{name}.parquet"))
+        pq.write_table(table, os.path.join(dst, f"{name}.parquet", "all.parquet"))
+    s = ReconcileStream(spark, dst, str(tmp_path / "state"), results=True, summary=True)
+    s.run()
+    before = s.combined().count()
+    extra = table.slice(0, 1)  # one made-up record under a title that nothing else has
+    extra = extra.set_column(extra.schema.get_field_index("row_num"), "row_num", [[10**6]])
+    extra = extra.set_column(extra.schema.get_field_index("title"), "title", [["A Title Made Up for This Test"]])
+    extra = extra.set_column(extra.schema.get_field_index("doi"), "doi", [["10.1/made-up"]])
+    extra = extra.set_column(extra.schema.get_field_index("publication_type"), "publication_type", [["Article"]])
+    pq.write_table(extra, os.path.join(dst, "dim_records.parquet", "late.parquet"))
+    s.run()
+    last = spark.read.parquet(s.path("combined")).where("change = (select max(change) from {log})".format(log="parquet.`" + s.path("combined") + "`"))
+    assert [r.title_key for r in last.collect()] == ["a title made up for this test"]
+    assert s.combined().count() == before + 1
