@@ -1,9 +1,10 @@
 """Main text of web pages: flat text blocks, classified by a small decision tree.
 
 A page is cut into blocks at block-level tags. Each block is described by its own word count and
-link density, those of the blocks before and after it, and the kind of element it lies in. A
-decision tree, trained when the module is first used on the small labelled table below, keeps the
-blocks of the article and drops menus, adverts, notices, comments and other page furniture.
+link density, those of the blocks before and after it, whether it ends like a sentence, and the kind of
+element it lies in. A decision tree, trained when the module is first used on the small labelled table
+below, keeps the blocks of the article and drops menus, adverts, notices, comments and lists of links,
+wherever they stand.
 """
 
 from __future__ import annotations
@@ -17,56 +18,99 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-FEATURES = ("place", "words", "links", "words_before", "links_before", "words_after", "links_after")
+FEATURES = ("place", "sentence", "words", "links", "words_before", "links_before", "words_after", "links_after")
 #: Labelled blocks: ``FEATURES``, then 1 for main text. ``place`` is 1 inside an article or main
 #: element, -1 inside page furniture (nav, footer, a "comments" division, ...), 0 elsewhere;
-#: ``links`` is the share of words inside links.
+#: ``sentence`` is 1 if the block ends like one; ``links`` is the share of words inside links.
 LABELLED_BLOCKS = """
-1 9 0 12 0 60 0 1
-1 60 0 9 0 45 0 1
-1 1 0 80 0 25 0 1
-1 3 0 40 0 5 0 1
-1 25 0.1 60 0 2 1 1
-1 120 0.02 1 0 0 0 1
-1 8 1 30 0 30 0 1
-1 2 0 0 0 0 0 1
-1 14 0.5 22 0.1 9 0 1
-1 7 0 6 1 50 0 1
-1 40 0 3 1 20 1 1
-1 3 0 5 1 2 1 1
-1 6 0.9 30 1 40 0.9 1
--1 8 1 0 0 1 1 0
--1 1 1 1 1 1 1 0
--1 11 0 6 1 9 0 0
--1 16 0.2 70 0 0 0 0
--1 45 0 60 0 30 0 0
--1 120 0 90 0 80 0 0
--1 3 0 4 0 50 0 0
--1 30 0.1 12 0 14 0.5 0
-0 70 0 8 0 55 0 1
-0 45 0.05 60 0 30 0 1
-0 28 0 4 0 90 0.1 1
-0 18 0 35 0 40 0 1
-0 7 0 2 0 60 0 1
-0 5 0 70 0 65 0 1
-0 4 0 50 0.02 0 0 1
-0 12 0.1 45 0 20 0 1
-0 9 0 0 0 35 0 1
-0 2 0 0 0 0 0 1
-0 40 0 0 0 0 0 1
-0 8 0 5 1 60 0 1
-0 65 0 6 1 40 0 1
-0 90 0.02 4 1 5 1 1
-0 35 0.1 60 0 4 1 1
-0 6 1 5 1 7 1 0
-0 3 0.9 2 1 70 0 0
-0 25 0.8 4 1 12 0.7 0
-0 2 1 60 0 2 1 0
-0 14 0.6 8 1 3 0 0
-0 4 0 3 1 2 1 0
-0 3 0 2 1 4 1 0
-0 10 0.5 40 0 5 1 0
+1 0 9 0 12 0 60 0 1
+1 0 4 0 8 0 45 0 1
+1 0 3 0 1 1 50 0 1
+1 0 2 0 0 0 0 0 1
+1 0 6 0 40 0 5 0 1
+1 0 11 0 8 0 16 0 1
+1 0 14 0 30 0 12 0 1
+1 0 8 0 9 0 3 0 1
+1 0 16 0.1 20 0 25 0 1
+1 0 5 1 40 0 35 0 1
+1 0 30 0 25 0 4 1 1
+1 0 22 0 3 1 2 1 1
+1 1 60 0 9 0 45 0 1
+1 1 3 0 40 0 2 1 1
+1 1 2 0 80 0 25 0 1
+1 1 4 0 3 1 2 1 1
+1 1 25 0.1 60 0 2 1 1
+1 1 8 1 30 0 30 0 1
+1 1 9 1 7 0 30 0 1
+1 1 6 1 12 0 8 0 1
+1 1 9 0.8 45 0 0 0 1
+1 1 14 0.5 22 0.1 9 0 1
+1 1 30 0.9 30 1 40 0.9 1
+1 1 24 0.8 35 0.7 28 0.9 1
+1 0 2 1 40 0 2 1 0
+1 0 2 1 2 1 35 0 0
+1 0 5 1 6 1 7 1 0
+1 0 7 1 2 0 6 1 0
+1 0 6 1 7 1 0 0 0
+1 0 1 1 1 1 1 1 0
+1 0 9 0.9 8 1 20 0 0
+1 1 1 1 2 1 1 1 0
+1 1 7 1 8 1 9 1 0
+1 1 8 1 6 1 30 0 0
+1 0 2 0 50 0 2 1 0
+1 0 3 0 25 0 7 1 0
+1 0 2 0 3 1 4 1 0
+-1 0 8 1 0 0 1 1 0
+-1 0 1 1 1 1 1 1 0
+-1 0 3 0 4 0 50 0 0
+-1 0 30 0.1 12 0 14 0.5 0
+-1 1 11 0 6 1 9 0 0
+-1 1 16 0.2 70 0 0 0 0
+-1 1 45 0 60 0 30 0 0
+-1 1 120 0 90 0 80 0 0
+-1 1 8 1 30 0 30 0 0
+0 0 7 0 2 0 60 0 1
+0 0 8 0 5 1 60 0 1
+0 0 3 0 1 1 45 0 1
+0 0 5 0 70 0 65 0 1
+0 0 10 0 4 0 20 0 1
+0 0 15 0 25 0 9 0 1
+0 0 9 0 3 1 14 0 1
+0 0 2 0 0 0 0 0 1
+0 0 35 0.1 60 0 4 1 1
+0 0 20 0 4 1 3 1 1
+0 0 6 1 45 0 50 0 1
+0 1 70 0 8 0 55 0 1
+0 1 90 0.02 4 1 5 1 1
+0 1 4 0 50 0 1 1 1
+0 1 3 0 60 0.02 2 1 1
+0 1 12 0.1 45 0 20 0 1
+0 1 8 0.9 40 0 45 0 1
+0 1 10 1 6 0 20 0 1
+0 1 7 0.7 30 0 25 0 1
+0 1 9 0.6 50 0 1 1 1
+0 1 28 0.8 40 0.6 35 0.7 1
+0 0 6 1 5 1 7 1 0
+0 0 1 1 1 1 1 1 0
+0 0 3 1 2 1 70 0 0
+0 0 2 1 60 0 2 1 0
+0 0 8 1 0 0 6 1 0
+0 0 4 1 5 1 0 0 0
+0 1 1 1 1 1 1 1 0
+0 1 1 1 1 1 8 0 0
+0 1 6 1 5 1 7 1 0
+0 1 2 1 0 0 1 1 0
+0 0 25 0.8 4 1 12 0.7 0
+0 0 14 0.6 8 1 3 0 0
+0 0 10 0.5 40 0 5 1 0
+0 0 4 0 3 1 2 1 0
+0 0 3 0 2 1 4 1 0
+0 0 2 0 55 0 2 1 0
+0 0 3 0 40 0 6 1 0
+0 0 2 0 0 0 1 1 0
 """
+#: A block that ends like this, closing quotes and brackets aside, ends a sentence.
+SENTENCE_END = re.compile(r"""[.!?:;\u2026\u3002\uff01\uff1f\u0964\u061f]["'\u2019\u201d\u00bb)\]]*$""")
 
 BLOCK_TAGS = frozenset("address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 HIDDEN_TAGS = frozenset("script style noscript template title textarea select button iframe object svg math datalist".split())
@@ -274,15 +318,18 @@ def is_main(features: tuple[float, ...], tree: Split | float | None = None) -> b
     return node >= 0.5
 
 
+def described(page: list[Block]) -> Iterator[tuple[float, ...]]:
+    """The ``FEATURES`` of each block."""
+    edge = Block("", 0, 0, 0.0)
+    for before, b, after in zip([edge, *page], page, [*page[1:], edge]):
+        sentence = SENTENCE_END.search(b.text, max(0, len(b.text) - 8)) is not None
+        yield b.place, sentence, b.words, b.links, before.words, before.links, after.words, after.links
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, one per line; empty for a page without any."""
     page = blocks(html or "")
-    edge = Block("", 0, 0, 0.0)
-    kept = []
-    for before, b, after in zip([edge, *page], page, [*page[1:], edge]):
-        if is_main((b.place, b.words, b.links, before.words, before.links, after.words, after.links)):
-            kept.append(b.text)
-    return "\n".join(kept)
+    return "\n".join(b.text for b, features in zip(page, described(page), strict=True) if is_main(features))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

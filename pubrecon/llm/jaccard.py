@@ -36,6 +36,8 @@ DOUBLED, SMALL = 8, 64
 #: Text per index bucket, and documents per block of a candidate group.
 BUCKET_BYTES, BLOCK_DOCS = 16 << 20, 1024
 COLUMNS = 4096
+#: Column that marks a row's text while rows are chosen; unlike the names of any input.
+TEXT_ID = "text_id of keep_one_of_each"
 
 U = np.uint64
 ONE_MORE = U(0x6A09E667F3BCC909)  # marks lookups for a part with one more shingle
@@ -153,12 +155,15 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
 
 
 def _index(docs: DataFrame, frequent: np.ndarray, buckets: int) -> DataFrame:
-    """Per batch and bucket: packed keys, lookup flags and sets; and per document a row with its set (bucket -1)."""
+    """Per batch and bucket: packed keys, lookup flags and sets; and per document a row with its set (bucket -1).
+
+    ``text_id`` tells apart the texts of rows that share a ``doc_id``.
+    """
     often = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = often.value
-        names = ["bucket", "doc_id", "set_id", "n_shingles", "keys", "refs", "sets"]
+        names = ["bucket", "doc_id", "text_id", "set_id", "n_shingles", "keys", "refs", "sets"]
         for batch in batches:
             ids, sizes, keys, refs = [], [], [], []
             first: dict[int, int] = {}
@@ -177,7 +182,7 @@ def _index(docs: DataFrame, frequent: np.ndarray, buckets: int) -> DataFrame:
                     keys.append(key)
                     refs.append((np.uint32(ref * 2) + lookup).astype(np.uint32))
             n = len(ids)
-            yield pa.RecordBatch.from_arrays([pa.array([-1] * n, pa.int32()), batch.column(0), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), *(pa.nulls(n, pa.binary()) for _ in range(3))], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array([-1] * n, pa.int32()), batch.column(0), batch.column(2), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), *(pa.nulls(n, pa.binary()) for _ in range(3))], names=names)
             if not keys:
                 continue
             key, ref = np.concatenate(keys), np.concatenate(refs)
@@ -193,9 +198,9 @@ def _index(docs: DataFrame, frequent: np.ndarray, buckets: int) -> DataFrame:
                 packed[0].append(key[ends[b] : ends[b + 1]].tobytes())
                 packed[1].append((local.astype(np.uint32) * np.uint32(2) + (own & np.uint32(1))).tobytes())
                 packed[2].append(sets[used].tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets, dtype=np.int32)), *(pa.nulls(buckets, pa.int64()) for _ in range(3)), *(pa.array(x, pa.binary()) for x in packed)], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets, dtype=np.int32)), *(pa.nulls(buckets, pa.int64()) for _ in range(4)), *(pa.array(x, pa.binary()) for x in packed)], names=names)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "bucket int, doc_id long, set_id long, n_shingles long, keys binary, refs binary, sets binary")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_id")).mapInArrow(run, "bucket int, doc_id long, text_id long, set_id long, n_shingles long, keys binary, refs binary, sets binary")
 
 
 def _meet(table: pa.Table) -> pa.Table:
@@ -259,43 +264,54 @@ def _verify(table: pa.Table) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
-    """Columns ``doc_id, n_shingles, component_id`` for every row of ``docs``.
-
-    ``component_id`` is the smallest ``doc_id`` reachable by links. Texts that are null or without a
-    word have no shingles and no links. Rows without ``doc_id`` link with nothing and have a null
-    component; rows that repeat an id are each judged by their own text.
-    """
+def _similar_rows(docs: DataFrame) -> DataFrame:
+    """Columns ``doc_id, text_id, n_shingles, class`` for every row; ``class`` is the same for linked texts, null without shingles."""
     stage = Stage(docs.sparkSession, "jaccard")
     parts = docs.sparkSession.conf.get("spark.sql.shuffle.partitions")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(8, -(-size // BUCKET_BYTES))
     indexed = stage.put(_index(docs, frequent_shingles(docs), buckets))
-    members = indexed.where("bucket = -1").select("doc_id", "set_id", "n_shingles")
+    members = indexed.where("bucket = -1").select("doc_id", "text_id", "set_id", "n_shingles")
     candidates = stage.put(indexed.where("bucket >= 0").select("bucket", "keys", "refs", "sets").groupBy("bucket").applyInArrow(_meet, "a long, b long"))
     groups = connected_components(candidates)
 
     # one text per set; large groups are compared block by block, small ones share tasks
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("blocks"))
-    one = members.where("doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    picked = groups.join(sizes, "component").join(one, F.col("node") == F.col("set_id")).select("doc_id", "set_id", F.col("component").alias("group"), "blocks", F.pmod(F.xxhash64("set_id"), "blocks").alias("block"))
-    texts = docs.select("doc_id", "text").join(picked, "doc_id")
+    one = members.where("doc_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_id")).alias("one")).select("set_id", "one.*")
+    picked = groups.join(sizes, "component").join(one, F.col("node") == F.col("set_id")).select("doc_id", "text_id", "set_id", F.col("component").alias("group"), "blocks", F.pmod(F.xxhash64("set_id"), "blocks").alias("block"))
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id")).join(picked, ["doc_id", "text_id"])
     task = F.when(F.col("blocks") > 1, F.xxhash64("group", "x", "y")).otherwise(F.pmod(F.xxhash64("group"), F.lit(8 * int(parts))))
     cells = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     cells = cells.withColumns({"x": F.least("block", "other"), "y": F.greatest("block", "other")}).select(task.alias("task"), "group", "x", "y", "block", "set_id", "text")
     links = stage.put(cells.groupBy("task").applyInArrow(_verify, "a long, b long"))
 
     linked = connected_components(links).toDF("set_id", "component")
-    joined = members.join(linked, "set_id", "left").withColumn("class", F.coalesce("component", "set_id"))
-    smallest = joined.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("smallest"))
-    return joined.join(smallest, "class", "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("smallest", "doc_id")).alias("component_id"))
+    return members.join(linked, "set_id", "left").select("doc_id", "text_id", "n_shingles", F.coalesce("component", "set_id").alias("class"))
+
+
+def similar_documents(docs: DataFrame) -> DataFrame:
+    """Columns ``doc_id, n_shingles, component_id`` for every row of ``docs``.
+
+    ``component_id`` is the smallest ``doc_id`` reachable by links. Texts that are null or without a
+    word have no shingles and no links. Rows without ``doc_id`` link with nothing and have a null
+    component; rows that repeat an id are each judged by their own text.
+    """
+    rows = _similar_rows(docs)
+    smallest = rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("smallest"))
+    return rows.join(smallest, "class", "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("smallest", "doc_id")).alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without those that link, through others if need be, to a smaller ``doc_id``.
+    """The rows of ``docs`` with one row of each group of linked texts, the one with the smallest ``doc_id``.
 
-    Columns stay as they are. Rows without ``doc_id`` and texts without words stay too.
+    Rows are told apart by id and text, so a repeated id loses no text of its own; of rows equal in both,
+    one stays. Columns stay as they are. Rows without ``doc_id`` and texts without words stay too.
     """
-    similar = similar_documents(docs)
-    dropped = similar.where("doc_id != component_id").select(F.col("doc_id").alias("dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped"], "left_anti")
+    row = ["doc_id", "text_id"]
+    found = _similar_rows(docs).where("doc_id is not null and class is not null").groupBy(*row).agg(F.first("class").alias("class"), F.count("*").alias("times"))
+    first = found.groupBy("class").agg(F.min(F.struct(*row)).alias("first"))
+    judged = Stage(docs.sparkSession, "one-of-each").put(found.join(first, "class").select(*row, "times", (F.struct(*row) == F.col("first")).alias("kept")).where("not kept or times > 1"))
+    keyed = docs.withColumn(TEXT_ID, F.xxhash64("text"))
+    same = (keyed["doc_id"] == judged["doc_id"]) & (keyed[TEXT_ID] == judged["text_id"])
+    repeated = keyed.join(judged.where("kept"), same, "left_semi").dropDuplicates(["doc_id", TEXT_ID])
+    return keyed.join(judged, same, "left_anti").unionByName(repeated).drop(TEXT_ID)

@@ -75,6 +75,20 @@ def test_similar_documents_equal_all_pairs(docs, rows, no_docs):
     assert jaccard.similar_documents(no_docs).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(31)
+    base, other, third = (prose(rng, 60) for _ in range(3))
+    near = base.replace(base.split()[30], "changed", 1)
+    rows = [
+        (1, base, "a"), (2, near, "b"), (2, other, "c"),  # id 2 stands on a near copy and on a text of its own
+        (3, third, "d"), (3, third, "d"), (4, third, "e"),  # a repeated row
+        (5, None, "f"), (5, None, "f"), (None, base, "g"), (6, " ", "h"),
+    ]
+    df = spark.createDataFrame(rows, "doc_id long, text string, text_id string")
+    kept = Counter(map(tuple, jaccard.keep_one_of_each(df).collect()))
+    assert kept == Counter([(1, base, "a"), (2, other, "c"), (3, third, "d"), *rows[6:]])
+
+
 def test_lookups_always_meet():
     rng = np.random.default_rng(1)
     for size in [1, 3, 5, 9, 20, 60, 300]:
@@ -256,6 +270,26 @@ def test_page_text():
     assert html_text.main_text('<p>' + "some words " * 20 + '<a href="unclosed') .startswith("some words")
 
 
+def test_page_text_follows_words_and_links():
+    text = "Some words of an article that is long enough to be read as one, and goes on for a while."
+    links = "<ul><li><a href=x>More stories</a></li><li><a href=x>Buy tickets</a></li><li><a href=x>A storm over the hills</a></li></ul>"
+    for start, end in (("<article>", "</article>"), ("", ""), ("<div>", "</div>")):
+        assert html_text.main_text(f"{start}<p>{text}</p>{links}<p>{text}</p>{end}") == f"{text}\n{text}"
+        assert html_text.main_text(f"{start}<h1>A title</h1><p>{text}</p><p>That was all.</p>{end}<div>{links}</div>") == f"A title\n{text}\nThat was all."
+        linked = "<p><a href=x>See the full report of the</a> committee.</p>"
+        assert html_text.main_text(f"{start}<p>{text}</p>{linked}<p>{text}</p>{end}") == f"{text}\nSee the full report of the committee.\n{text}"
+        assert html_text.main_text(f"{start}<p>{text}</p><h3>Read more</h3>{links}{end}") == text
+
+
+def test_pages_of_a_table(spark):
+    html = "<article><h1>A title</h1><p>Caf&eacute; and more.</p></article>"
+    rows = [(1, "u", html, "x"), (1, "u", html, "x"), (2, None, None, None), (None, "v", "", "x"), (3, "w", f"<article><p>{'word ' * 200_000}</p></article>", "x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    got = Counter((r.page_id, r.url, r.text[:30], r.n_chars) for r in html_text.extract_pages(pages).collect())
+    assert got == Counter({(1, "u", "A title\nCafé and more.", 22): 2, (2, None, "", 0): 1, (None, "v", "", 0): 1, (3, "w", ("word " * 6), 999_999): 1})
+    assert html_text.extract_pages(pages.where("false")).count() == 0
+
+
 def test_page_text_inside_wrappers():
     text = "Some words of an article that is long enough to be read as one, and goes on for a while."
     comments = f"<div class='comment-list'><p>{'A reader says this. ' * 4}</div>"
