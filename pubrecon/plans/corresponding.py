@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubrecon.functions.affiliations import parsed_pieces
-from pubrecon.functions.evidence import corresponding_names, name_key
+from pubrecon.functions.evidence import corresponding_names, is_corresponding, name_key
 from pubrecon.functions.text import doi_key, strip_outer
-from pubrecon.plans.publications import run_reconcile
-from pubrecon.plans.reconcile import ORDER_KEEP, patterns
-from pubrecon.schema import INFERRED, MATCHED, PRIMARY, SECONDARY, UNKNOWN
+from pubrecon.plans.publications import run_reconcile, stage_once, staged_primary, staged_secondary
+from pubrecon.plans.reconcile import ORDER_KEEP, filtered_secondary, infer_corresponding, patterns
+from pubrecon.plans.reports import named_at_home
+from pubrecon.plans.reviews import apply_verdicts
+from pubrecon.schema import INFERRED, MATCHED, NOT_MATCHED, PRIMARY, SECONDARY, UNKNOWN
+from pubrecon.session import work_dir
 from pubrecon.sources.tables import Tables
 
 
@@ -47,3 +50,51 @@ def match_paid(paid: DataFrame, combined: DataFrame) -> DataFrame:
         F.when(F.col("doi_key").isNull(), "no_doi").when(F.col("record").isNull(), "missing").when(F.col("record.ca_status").isin(MATCHED, INFERRED), "known").otherwise("settled")
     )
     return rows.select("paid_id", "institution_id", "doi_key", "record.*", outcome.alias("outcome"))
+
+
+def final_corresponding_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Every combined record with the best evidence for or against a local corresponding author.
+
+    ``basis`` names the first that applies: a ``review`` verdict, the reconciliation's own ``rule``, any
+    ``wos`` row of the same DOI (also of other institutions and types, which curation dropped), or a local
+    author ``named`` in the record's corresponding-author column. With ``none``, ``is_home`` is NULL and
+    the record needs a manual lookup.
+    """
+    t = Tables(spark, root)
+    combined = stage_once(run_reconcile(spark, root).combined, work_dir(spark, "combined"))
+    key = ["database", "export_id", "row_num"]
+    reviewed = apply_verdicts(combined, t.review_labels).select(*key, "final_status")
+
+    evidence = staged_primary(t, distinct=False).select(doi_key("doi").alias("doi_key"), "email_addresses", "reprint_addresses")
+    evidence = evidence.where("doi_key is not null and (email_addresses is not null or reprint_addresses is not null)")
+    unknown = combined.where(F.col("ca_status") == UNKNOWN).select("institution_id", *key, doi_key("doi").alias("doi_key"))
+    unknown = unknown.join(patterns(t.institutions, "email_patterns", "reprint_patterns"), "institution_id", "left")
+    in_wos = unknown.join(evidence, "doi_key").groupBy(*key).agg(F.bool_or(is_corresponding()).alias("wos_home"))
+    named = named_at_home(combined, t.institutions).where("ca_home").select(F.lit(SECONDARY).alias("database"), "export_id", "row_num", "ca_home")
+
+    rows = combined.join(reviewed, key).join(in_wos, key, "left").join(named, key, "left")
+    steps = [
+        ("review", F.col("final_status").isin("confirmed", "rejected"), F.col("final_status") == "confirmed"),
+        ("rule", F.col("ca_status") != UNKNOWN, F.col("ca_status") != NOT_MATCHED),
+        ("wos", F.col("wos_home").isNotNull(), F.col("wos_home")),
+        ("named", F.col("ca_home").isNotNull(), F.col("ca_home")),
+    ]
+    found = F.coalesce(*[F.when(applies, F.struct(home.alias("is_home"), F.lit(basis).alias("basis"))) for basis, applies, home in steps])
+    return rows.select("institution_id", *key, "doi", "article_title", "ca_status", found["is_home"].alias("is_home"), F.coalesce(found["basis"], F.lit("none")).alias("basis"))
+
+
+def backtest_inferred_authors(spark: SparkSession, root: str) -> DataFrame:
+    """How well "all authors are local" predicts a local corresponding author, per institution.
+
+    The rule is applied to Dimensions articles that WoS also holds, where WoS names the author.
+    """
+    t = Tables(spark, root)
+    curated = run_reconcile(spark, root, secondary=False).curated
+    wos = curated.where("doi is not null").groupBy("institution_id", "doi").agg(F.bool_or(F.col("ca_status") == MATCHED).alias("wos_home"))
+    rows = infer_corresponding(filtered_secondary(staged_secondary(t, distinct=False)), t.institutions).withColumn("rule_home", F.col("ca_status") == INFERRED)
+    counts = rows.join(wos, ["institution_id", "doi"]).groupBy("institution_id").agg(
+        F.count(F.lit(1)).alias("compared"), F.count_if("rule_home").alias("rule_home"), F.count_if("wos_home").alias("wos_home"), F.count_if(F.col("rule_home") & F.col("wos_home")).alias("both_home")
+    )
+    every = t.institutions.select("institution_id").join(counts, "institution_id", "left").fillna(0)
+    shares = {"right_share": "rule_home", "found_share": "wos_home"}
+    return every.withColumns({name: F.col("both_home") / F.nullif(F.col(of), F.lit(0)) for name, of in shares.items()})

@@ -96,6 +96,10 @@ JOBS: dict[str, Job] = {
     "unknown_ca_candidates": corresponding.unknown_ca_candidates,
     "journal_wos_coverage": coverage.journal_wos_coverage,
     "preprint_article_links": coverage.preprint_article_links,
+    "final_corresponding_authors": corresponding.final_corresponding_authors,
+    "backtest_inferred_authors": corresponding.backtest_inferred_authors,
+    "complete_journal_fields": coverage.complete_journal_fields,
+    "non_article_phrases": reviews.non_article_phrases,
     "approx_distinct_dois": sketches.approx_distinct_dois,
     "approx_top_journals": sketches.approx_top_journals,
 }

@@ -395,13 +395,10 @@ def _at_institution(location: Column, patterns_col: Column) -> Column:
     return F.coalesce(F.exists(patterns_col, lambda a: location.contains(a)), F.lit(False))
 
 
-def dimensions_ca_column_gap(spark: SparkSession, root: str) -> DataFrame:
-    """Combined Dimensions rows left unknown whose own corresponding-author column names an author at the institution."""
-    t = Tables(spark, root)
-    c = run_reconcile(spark, root).combined.filter(
-        (F.col("database") == SECONDARY) & (F.col("ca_status") == UNKNOWN) & F.col("reprint_addresses").isNotNull()
-    )
-    c = c.join(patterns(t.institutions, "affiliation_patterns"), "institution_id", "left")
+def named_at_home(combined: DataFrame, institutions: DataFrame) -> DataFrame:
+    """Of combined Dimensions rows left unknown, the names in their corresponding-author column and whether one is local."""
+    c = combined.filter((F.col("database") == SECONDARY) & (F.col("ca_status") == UNKNOWN) & F.col("reprint_addresses").isNotNull())
+    c = c.join(patterns(institutions, "affiliation_patterns"), "institution_id", "left")
     names = F.filter(F.transform(F.split("reprint_addresses", ";", -1), strip_outer), lambda n: n != "")
     c = c.withColumn("names", names).withColumn("parsed", F.when(F.col("addresses").isNotNull(), _parsed(F.col("addresses"))))
     home = F.exists(
@@ -412,6 +409,11 @@ def dimensions_ca_column_gap(spark: SparkSession, root: str) -> DataFrame:
     return c.select("institution_id", "export_id", "row_num", F.size("names").cast("int").alias("named"), home.alias("ca_home"))
 
 
+def dimensions_ca_column_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Combined Dimensions rows left unknown whose own corresponding-author column names an author at the institution."""
+    return named_at_home(run_reconcile(spark, root).combined, Tables(spark, root).institutions)
+
+
 def partner_lab_only_authors(spark: SparkSession, root: str) -> DataFrame:
     """Unknown new Dimensions rows whose only non-institution authors name the partner laboratory."""
     t = Tables(spark, root)

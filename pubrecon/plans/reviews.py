@@ -9,7 +9,7 @@ verdict of a row is the latest by ``reviewed_at``, then ``submitted_at``, then
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pubrecon.plans.publications import run_reconcile, stage_once
@@ -108,3 +108,29 @@ def review_sample(spark: SparkSession, root: str, k: int = SAMPLE_SIZE, seed: in
     q = review_queue(run_reconcile(spark, root))
     keys = ["institution_id", "database", "export_id", "row_num", "reason"]
     return sample_per_group(q, ["institution_id", "reason"], keys, k, seed)
+
+
+def phrases(key: Column, longest: int = 3) -> Column:
+    """Distinct runs of one to ``longest`` words of a title key; anything but letters and digits parts words."""
+    words = F.filter(F.split(key, r"[^\p{L}\p{N}]+", -1), lambda w: w != "")
+
+    def runs(n: int) -> Column:
+        return F.transform(words, lambda _, i: F.when(i + n <= F.size(words), F.array_join(F.slice(words, i + 1, n), " ")))
+
+    return F.array_compact(F.array_distinct(F.concat(*map(runs, range(1, longest + 1)))))
+
+
+def non_article_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Title phrases of records that reviewers judged not to be articles, with all records that hold them.
+
+    Phrases with a high ``share`` and many records not yet ``flagged`` are candidates for the list of
+    suspicious terms. Only phrases of non-articles are counted over all titles.
+    """
+    combined = stage_once(run_reconcile(spark, root).combined, work_dir(spark, "combined"))
+    verdicts = apply_verdicts(combined, Tables(spark, root).review_labels).select(*ROW_KEY, "research_article")
+    rows = combined.where("title_key is not null").select(*ROW_KEY, "suspicious", F.explode(phrases(F.col("title_key"))).alias("phrase")).join(verdicts, ROW_KEY)
+    telling = rows.where("not research_article").select("phrase").distinct()
+    judged, non_articles = F.count("research_article"), F.count_if(~F.col("research_article"))
+    return rows.join(telling, "phrase", "left_semi").groupBy("phrase").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("suspicious").alias("flagged"), judged.alias("judged"), non_articles.alias("non_articles"), (non_articles / judged).alias("share")
+    )
