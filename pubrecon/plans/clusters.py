@@ -7,7 +7,7 @@ similarity join whose candidates share a rare word.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubrecon.functions.affiliations import all_affiliated
@@ -123,41 +123,68 @@ def title_words(key: Column) -> Column:
     return F.array_distinct(F.filter(F.split(key, r"[^\p{L}\p{N}]+", -1), lambda w: w != ""))
 
 
-def near_duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
-    """Pairs of combined records whose title word sets have Jaccard similarity of at least 0.8.
+#: How titles are indexed: pairs whose smaller set has from the first to below the second number of words
+#: meet under the third number of words at a time. More words together meet fewer other titles, but very long
+#: titles have too many ways to choose them.
+TITLE_BANDS = [(1, 2, 1), (2, 3, 2), (3, 5, 3), (5, 20, 5), (20, 40, 3), (40, None, 1)]
+
+
+def choices(words: Column, k: int) -> Column:
+    """Every way to choose ``k`` of ``words`` in their order, each as one string."""
+
+    def choose(start: Column, k: int, chosen: list[Column]) -> Column:
+        rest = F.slice(words, start, F.size(words))
+        if k == 1:
+            return F.transform(rest, lambda w: F.concat_ws(" ", *chosen, w))
+        return F.flatten(F.transform(rest, lambda w, i: choose(start + i + 1, k - 1, [*chosen, w])))
+
+    return choose(F.lit(1), k, [])
+
 
-    Exact prefix filtering: words are ordered from rare to common within the
-    institution, and a record of ``n`` words keeps its first
-    ``n - ceil(0.8 n) + 1``. Two sets that reach the threshold share a word in
-    these prefixes, so joining on prefix words (with the size bound
-    ``0.8 |a| <= |b| <= |a| / 0.8``) yields every qualifying pair, each then
-    verified on its full word sets. Rare-first prefixes keep the join groups
-    small, and AQE splits any skewed group.
+def title_pair_keys(words: Column, n: Column) -> Column:
+    """Index keys of a title, given its distinct words from rare to common: similar titles share at least one.
+
+    Of two sets with a similarity of 0.8 or more, the first ``n - ceil(0.8 n) + k`` words of each hold at
+    least ``k`` words of both. So titles meet under ``k`` of these, which few others hold together.
     """
-    c = run_reconcile(spark, root).combined.filter(F.col("title_key").isNotNull())
-    recs = c.select(
+    differ = n - F.floor((n * SIM_NUM + (SIM_DEN - 1)) / SIM_DEN)
+    keys = []
+    for low, high, k in TITLE_BANDS:
+        fits = (n >= low) if high is None else (n >= low) & (n * SIM_NUM < high * SIM_DEN)
+        own = choices(F.slice(words, 1, (differ + k).cast("int")), k)
+        keys.append(F.when(fits, own).otherwise(F.array().cast("array<string>")))
+    return F.concat(*keys)
+
+
+def title_pair_candidates(recs: DataFrame) -> DataFrame:
+    """Pairs of titles (``institution_id, a_id, b_id``, the first in record order) that share an index key and fit in size."""
+    words = recs.select("institution_id", "id", "ord", "n", F.explode("words").alias("word"))
+    freq = words.groupBy("institution_id", "word").agg(F.count(F.lit(1)).alias("df"))
+    ranked = words.join(freq, ["institution_id", "word"]).groupBy("institution_id", "id", "ord", "n").agg(F.sort_array(F.collect_list(F.struct("df", "word")))["word"].alias("words"))
+    keyed = ranked.select("institution_id", "id", "ord", "n", F.explode(title_pair_keys(F.col("words"), F.col("n"))).alias("key")).withColumn("key", F.xxhash64("key"))
+    a, b = keyed.alias("a"), keyed.alias("b")
+    fit = (F.col("b.n") * SIM_DEN >= F.col("a.n") * SIM_NUM) & (F.col("a.n") * SIM_DEN >= F.col("b.n") * SIM_NUM)
+    met = a.join(b, (F.col("a.institution_id") == F.col("b.institution_id")) & (F.col("a.key") == F.col("b.key")) & (F.col("a.ord") < F.col("b.ord")) & fit)
+    return met.select(F.col("a.institution_id").alias("institution_id"), F.col("a.id").alias("a_id"), F.col("b.id").alias("b_id")).distinct()
+
+
+def title_sets(combined: DataFrame) -> DataFrame:
+    """The distinct title words of combined records, with their number ``n``; titles without a word are left out."""
+    return combined.filter(F.col("title_key").isNotNull()).select(
         "institution_id",
         F.struct(F.col("database"), F.col("export_id"), F.col("row_num")).alias("id"),
         _order(F.col("database")).alias("ord"),
         title_words(F.col("title_key")).alias("words"),
     ).withColumn("n", F.size("words")).filter(F.col("n") > 0)
-    toks = recs.select("institution_id", "id", "n", F.explode("words").alias("word"))
-    freq = toks.groupBy("institution_id", "word").agg(F.count(F.lit(1)).alias("df"))
-    ranked = toks.join(freq, ["institution_id", "word"])
-    w = Window.partitionBy("institution_id", "id").orderBy("df", "word")
-    prefix_len = F.col("n") - F.floor((F.col("n") * SIM_NUM + (SIM_DEN - 1)) / SIM_DEN) + 1
-    prefix = ranked.withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= prefix_len)
-    prefix = prefix.join(recs.select("institution_id", "id", "ord"), ["institution_id", "id"])
-    a, b = prefix.alias("a"), prefix.alias("b")
-    cand = a.join(
-        b,
-        (F.col("a.institution_id") == F.col("b.institution_id"))
-        & (F.col("a.word") == F.col("b.word"))
-        & (F.col("a.ord") < F.col("b.ord"))
-        & (F.col("b.n") * SIM_DEN >= F.col("a.n") * SIM_NUM)
-        & (F.col("a.n") * SIM_DEN >= F.col("b.n") * SIM_NUM),
-    ).select(F.col("a.institution_id").alias("institution_id"), F.col("a.id").alias("a_id"), F.col("b.id").alias("b_id"))
-    cand = cand.distinct()
+
+
+def near_duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of combined records whose title word sets have Jaccard similarity of at least 0.8.
+
+    Candidates share rare words (:func:`title_pair_keys`), and each is verified on its full word sets.
+    """
+    recs = title_sets(run_reconcile(spark, root).combined)
+    cand = title_pair_candidates(recs)
     ra = recs.select("institution_id", F.col("id").alias("a_id"), F.col("words").alias("a_words"))
     rb = recs.select("institution_id", F.col("id").alias("b_id"), F.col("words").alias("b_words"))
     pairs = cand.join(ra, ["institution_id", "a_id"]).join(rb, ["institution_id", "b_id"])
