@@ -100,7 +100,7 @@ def test_no_unknown_rows_gives_zero(spark, tmp_path):
 
 
 def test_absent_sources(spark, golden):
-    full = pub.reconcile_publications(spark, golden)
+    full = pub.combined_rows(spark, golden)
     no_dim = pub.optional_source_reconcile(spark, golden, secondary=False)
     assert no_dim.filter(F.col("database") == "Dimensions").count() == 0
     assert no_dim.count() == 5
