@@ -6,6 +6,7 @@ All texts are invented; addresses and numbers in them belong to nobody.
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -317,3 +318,43 @@ def test_pipeline_stages(spark, docs, rows, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, kept, str(tmp_path))
         assert kept.columns == docs.columns
+
+
+def luhn(digits):
+    doubled = [int(d) * (1 + k % 2) for k, d in enumerate(reversed(digits))]
+    return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+
+def test_plain_personal_data_equals_the_patterns():
+    digits = re.compile("[0-9]")
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s: all(int(p) <= 255 for p in s.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda s: 13 <= len(digits.findall(s)) <= 19 and luhn(digits.findall(s))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda s: 9 <= len(digits.findall(s)) <= 15),
+    }
+    rng = random.Random(9)
+    parts = ["a", "b.c", "@", ".", "-", "+", " ", "x@y.z", "10.0.0.1", "256", "1", "4111 1111 1111 1111", "(555)", "+1 555", "0100", "é", "٣", "\n", "\t", "_", "%"]  # made up
+    found = 0
+    for _ in range(20_000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 12)))
+        want = [(kind, m.start(), m.end()) for kind, (pattern, fits) in kinds.items() for m in re.finditer(pattern, text) if fits(m[0])]
+        plain, every = pii.find_spans(text)
+        assert plain == want and set(want) <= set(every), text
+        found += len(want)
+    assert found > 5000
+
+
+def test_quality_counts_equal_brute_force(docs, rows):
+    want = Counter()
+    for i, text, *_ in rows:
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        windows = [tuple(words[k : k + 3]) for k in range(len(words) - 2)]
+        often = Counter(windows)
+        repeated = {k + j for k, w in enumerate(windows) if often[w] > 1 for j in range(3)}
+        lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
+        want[i, len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(repeated), failed] += 1
+    report = quality.quality_report(docs).collect()
+    assert Counter(tuple(r)[:7] for r in report) == want
+    assert not any(r.kept and r.base_failed for r in report)
