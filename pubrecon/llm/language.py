@@ -31,8 +31,8 @@ FAMILIES = {
 }
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 BITS = 12
-#: Training bounds: documents per language, and pieces of text cut from them.
-SAMPLE_DOCS, SAMPLE_PIECES, PIECE_BYTES = 300, 1200, 200
+#: Training bounds: documents per language, characters read of each, and pieces of text cut from them.
+SAMPLE_DOCS, SAMPLE_CHARS, SAMPLE_PIECES, PIECE_BYTES = 300, 100_000, 1200, 200
 #: Bytes scored at a time, which bounds a worker's memory whatever the text length.
 BLOCK = 1 << 20
 LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
@@ -158,7 +158,11 @@ def fit_languages(docs: DataFrame, training: Column) -> LanguageModel:
     first = usable.select("lang", rank.alias("rank")).withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("rank"))).where(F.col("n") <= SAMPLE_DOCS)
     # one short row per language, so a broadcast spares the texts a shuffle
     last = first.groupBy("lang").agg(F.max("rank").alias("last_rank"))
-    rows = usable.select("lang", "text", rank.alias("rank")).join(F.broadcast(last), "lang").where((F.col("rank") <= F.col("last_rank")) & F.col("text").isNotNull()).orderBy("rank", "text").select("text", "lang").collect()
+    some = usable.where("text is not null").select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"), rank.alias("rank"))
+    some = some.join(F.broadcast(last), "lang").where(F.col("rank") <= F.col("last_rank"))
+    # ids that repeat, or are null, share a rank
+    number = F.row_number().over(Window.partitionBy("lang").orderBy("rank", "text"))
+    rows = some.withColumn("n", number).where(F.col("n") <= SAMPLE_DOCS).orderBy("rank", "text").select("text", "lang").collect()
     return LanguageModel([r.text for r in rows], [r.lang for r in rows])
 
 

@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -204,6 +205,9 @@ def test_languages_held_out(spark):
     held = [i for i, *_ in made if got[i].held_out]
     assert held and sum(got[i].lang_pred == made[i][2] for i in held) >= 0.95 * len(held)
     assert got[998].lang_pred == got[999].lang_pred == "und" and all(0 <= r.score <= 1 for r in got.values())
+    without_ids = df.withColumn("doc_id", F.lit(None).cast("long")).unionByName(df.limit(3))
+    bounded = language.fit_languages(without_ids, F.lit(True))
+    assert set(bounded.languages) == set(parts)
     nothing = language.identify_languages(df.where("false"), id_remainder("doc_id", 3) != 1)
     assert nothing.count() == 0
 
