@@ -191,12 +191,12 @@ def integer_cell(name: str) -> Column:
     return F.coalesce(F.expr(f"try_cast(cells['{name}'] AS BIGINT)"), F.expr(f"try_cast(try_cast(cells['{name}'] AS DOUBLE) AS BIGINT)")).cast("int")
 
 
-def aligned(decoded: DataFrame, headers: Mapping[str, str], int_columns: set[str]) -> DataFrame:
-    """Data rows with one column per header, renamed by ``headers`` (header -> column), typed."""
+def aligned(decoded: DataFrame, headers: Mapping[str, str], int_columns: set[str], keep: Sequence[str] = ("path", "row_num")) -> DataFrame:
+    """Data rows with the columns ``keep`` and one column per header, renamed by ``headers`` (header -> column), typed."""
     cols = [
         (integer_cell(h) if name in int_columns else cell(h)).alias(name) for h, name in headers.items()
     ]
-    return decoded.where(F.col("row_num").isNotNull()).select("path", "row_num", *cols)
+    return decoded.where(F.col("row_num").isNotNull()).select(*keep, *cols)
 
 
 def stage_workbooks(spark: SparkSession, paths: str | Sequence[str], sheet: str, header_row: int, out: str) -> DataFrame:
