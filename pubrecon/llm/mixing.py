@@ -9,6 +9,8 @@ within the budget. Keys come from a hash of the row, so reruns agree and any tas
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from pubrecon.llm.text import WORD
 #: Shares of the sources in code-point order of their names, repeating.
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
-#: Documents per slice of a source's key range; only the slice where the budget ends is sorted.
+#: Most documents expected in a slice of a source's key range; only the slice where the budget ends is sorted.
 SLICE_DOCS = 20_000
 
 
@@ -38,6 +40,15 @@ def sampling_key(row_hash: Column, weight: Column) -> Column:
     return -F.log(uniform) / weight
 
 
+def slice_of(key: Column, n_docs: Column) -> Column:
+    """The number of a key's slice, in key order.
+
+    All keys of a slice are alike to within a factor of 1 + d. An exponential key of any rate falls in
+    there with a probability of at most d / e, so the slices stay small whatever the weights are.
+    """
+    return F.floor(F.log(F.greatest(key, F.lit(1e-18))) * F.ceil(n_docs / (math.e * SLICE_DOCS)))
+
+
 def source_targets(sizes: DataFrame) -> DataFrame:
     """Adds each source's ``target`` to a table of ``source, source_size``.
 
@@ -66,16 +77,16 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 def source_plan(stage: Stage, measured: DataFrame) -> DataFrame:
     """Per source: ``source_size``, ``target``, whole ``epochs`` and ``last_key``, the largest key of the partial epoch.
 
-    ``measured`` holds ``source, size, weight, key`` per document. A source is cut into slices of its
+    ``measured`` holds ``source, size, key`` per document. A source is cut into slices of its
     key range; their totals show in which slice the budget ends, and only that slice is sorted.
     The tables of one row per source are written to ``stage``: Spark then knows their size and broadcasts
     them while they are small, so that a source holding most documents is not dealt to one task.
     """
-    sizes = measured.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"), F.avg("weight").alias("mean_weight"))
+    sizes = measured.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
     plan = source_targets(sizes).withColumn("epochs", F.coalesce(F.floor(F.col("target") / F.nullif(F.col("source_size"), F.lit(0))), F.lit(0)))
-    plan = stage.put(plan.withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")).withColumn("slices", F.ceil(F.col("n_docs") / SLICE_DOCS)))
-    named = plan.select(F.col("source").alias("of"), "mean_weight", "slices", "rest")
-    sliced = measured.join(named, measured["source"].eqNullSafe(named["of"])).withColumn("slice", F.floor(F.col("slices") * (1 - F.exp(-F.col("key") * F.col("mean_weight")))))
+    plan = stage.put(plan.withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")))
+    named = plan.select(F.col("source").alias("of"), "n_docs", "rest")
+    sliced = measured.join(named, measured["source"].eqNullSafe(named["of"])).withColumn("slice", slice_of(F.col("key"), F.col("n_docs")))
     before = Window.partitionBy("of").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     totals = sliced.groupBy("of", "slice").agg(F.sum("size").alias("words"), F.first("rest").alias("rest")).withColumn("start", F.coalesce(F.sum("words").over(before), F.lit(0)))
     last = stage.put(totals.where("start <= rest").groupBy("of").agg(F.max(F.struct("slice", "start")).alias("at")).select(F.col("of").alias("in_source"), F.col("at.slice").alias("in_slice"), F.col("at.start").alias("start")))
@@ -97,10 +108,10 @@ def with_copies(measured: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """``doc_id, source, size, weight, key`` for every row."""
+    """``doc_id, source, size, key`` for every row."""
     text = F.col("text")
     sized = docs.select("doc_id", "source", word_count(text).alias("size"), quality_weight(text).alias("weight"), F.xxhash64("doc_id", "text").alias("row_hash"))
-    return sized.select("doc_id", "source", "size", "weight", sampling_key(F.col("row_hash"), F.col("weight")).alias("key"))
+    return sized.select("doc_id", "source", "size", sampling_key(F.col("row_hash"), F.col("weight")).alias("key"))
 
 
 def mix_report(docs: DataFrame) -> DataFrame:
@@ -118,6 +129,6 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     number. Rows equal in id and text share a key, so a partial epoch takes all of them or none.
     """
     stage = Stage(docs.sparkSession, "mix")
-    plan = source_plan(stage, stage.put(measure(docs).select("source", "size", "weight", "key")))
+    plan = source_plan(stage, stage.put(measure(docs).select("source", "size", "key")))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("source"), sampling_key(F.xxhash64("doc_id", "text"), quality_weight(F.col("text"))).alias("key"))
     return with_copies(rows, plan).select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
