@@ -21,6 +21,8 @@ from pubrecon.operators.components import connected_components
 THRESHOLD = 0.9
 #: Vectors per block of the grid of tasks, and per side of a tile within a task.
 BLOCK, TILE = 4096, 1024
+#: Most tasks for the grid; beyond that a task compares several pairs of blocks.
+MOST_TASKS = 20_000
 #: Covers the rounding of single-precision arithmetic on the scaled products.
 SLACK = 1e-5
 
@@ -98,6 +100,9 @@ def near_duplicates(embeddings: DataFrame) -> DataFrame:
     blocks = valid.groupBy("length").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     spread = valid.join(blocks, "length").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     cells = spread.select("length", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "vec_id", "vector")
+    # a pair of blocks takes few bytes but much work, so their number decides on that of the tasks, not their size
+    pairs = blocks.agg(F.sum(F.expr("blocks * (blocks + 1)"))).first()[0] or 1
+    cells = cells.repartition(int(min(pairs, MOST_TASKS)), "length", "x", "y")
     links = stage.put(cells.groupBy("length", "x", "y").applyInArrow(_compare, "vec_id long, n_links long, member long"))
     counts = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     groups = connected_components(links, "vec_id", "member").withColumnRenamed("node", "vec_id")
