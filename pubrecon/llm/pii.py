@@ -2,9 +2,9 @@
 
 Plain identifiers are matched in the text as it stands. A second pass undoes disguises: look-alike
 characters, invisible characters, foreign digits, spelled digits ("five five zero") and written-out
-signs ("name (at) site dot org"). Each rewrite remembers which source characters it replaced, so a
-match in the rewritten text maps back to a span of the source. Such a span is added only if it
-involves a rewrite and touches no plain match.
+signs ("name (at) site dot org"), in English, German, French and Spanish. Each rewrite remembers which
+source characters it replaced, so a match in the rewritten text maps back to a span of the source. Such
+a span is added only if it involves a rewrite, and touches no plain match or extends one whose end was disguised.
 """
 
 from __future__ import annotations
@@ -35,20 +35,49 @@ LOOKALIKES = {
     "А": "A", "В": "B", "С": "C", "Е": "E", "Н": "H", "І": "I", "Ј": "J", "К": "K", "М": "M", "О": "O", "Р": "P", "Ѕ": "S", "Т": "T", "У": "Y", "Х": "X",
     "α": "a", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ": "p", "Α": "A", "Β": "B", "Ε": "E", "Ζ": "Z", "Η": "H", "Ι": "I", "Κ": "K", "Μ": "M", "Ν": "N", "Ο": "O", "Ρ": "P", "Τ": "T", "Υ": "Y", "Χ": "X",
 }
-SPELLED = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
+#: Names of the digits 0 to 9 by language.
+DIGIT_NAMES = {
+    "en": "zero one two three four five six seven eight nine",
+    "de": "null eins zwei drei vier fünf sechs sieben acht neun",
+    "fr": "zéro un deux trois quatre cinq six sept huit neuf",
+    "es": "cero uno dos tres cuatro cinco seis siete ocho nueve",
+}
+SPELLED = {name: str(digit) for names in DIGIT_NAMES.values() for digit, name in enumerate(names.split())}
+#: Written-out signs of these languages. "at" is an ordinary word too; the other names of the sign hardly are.
+AT_NAMES = "arobase|arobas|arroba|klammeraffe"
+DOT_NAMES = "dot|punkt|point|punto"
 
-NUMBER = "(?:" + "|".join(SPELLED) + ")"
 #: Characters outside ASCII that may stand for an ASCII one, or for nothing.
 INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 ODD = frozenset([*LOOKALIKES, *INVISIBLE, *map(chr, range(0xFF01, 0xFF5F)), *(c for c in map(chr, range(128, 0x1FC00)) if c.isdecimal())])
-SIGN = re.compile(r"[ \t]{0,2}[(\[{][ \t]?(at|dot|@|\.)[ \t]?[)\]}][ \t]{0,2}", re.I)
-#: " at " counts only before a host name with a written-out dot and a last label of letters, " dot " only between word characters.
-WORD_SIGN = re.compile(r"(?<=[a-z0-9]) (?:(at) (?=(?:[a-z0-9-]++\.)*+[a-z0-9-]++ dot (?:[a-z0-9-]++(?: dot |\.(?=[a-z0-9])))*[a-z]++(?![0-9-]))|(dot) (?=[a-z0-9]))", re.I)
-#: Three spelled digits or more in a row; a written-out dot may stand between them.
-SPELLED_RUN = re.compile(rf"\b(?:plus[ -])?{NUMBER}(?:(?:[ ,-]{{1,2}}| dot ){NUMBER}){{2,}}\b", re.I)
-#: One of these is in any such run, and hardly in other text; they are quick to look for.
-SPELLED_SIGNS = [f"{before}{word}" for before in " -," for word in SPELLED if word != "one"] + ["one one", "one-one", "one,one", "one, one"]
-SPELLED_PART = re.compile(rf"plus[ -]|{NUMBER}| dot |[ ,-]+", re.I)
+SIGN = re.compile(rf"[ \t]{{0,2}}[(\[{{][ \t]?(at|{AT_NAMES}|{DOT_NAMES}|@|\.)[ \t]?[)\]}}][ \t]{{0,2}}", re.I)
+#: " at " counts only before a host name with a written-out dot and a last label of letters, its other names before any host name,
+#: and " dot " between word characters.
+WORD_SIGN = re.compile(
+    rf"""(?<=[a-z0-9])\ (?:
+    (at)\ (?=(?:[a-z0-9-]++\.)*+[a-z0-9-]++\ (?:{DOT_NAMES})\ (?:[a-z0-9-]++(?:\ (?:{DOT_NAMES})\ |\.(?=[a-z0-9])))*[a-z]++(?![0-9-]))
+    |({AT_NAMES})\ (?=[a-z0-9-]++(?:\ (?:{DOT_NAMES})\ |\.)[a-z0-9])
+    |(?:{DOT_NAMES})\ (?=[a-z0-9]))""",
+    re.I | re.X,
+)
+DOTS = frozenset([".", *DOT_NAMES.split("|")])
+WORD_SIGNS = [f" {name} " for name in f"{AT_NAMES}|{DOT_NAMES}".split("|")]
+
+
+def _spelled_run(names: str) -> re.Pattern:
+    """Three spelled digits of one language or more in a row; a written-out dot may stand between them."""
+    name = "(?:" + "|".join(names.split()) + ")"
+    return re.compile(rf"\b(?:plus[ -])?{name}(?:(?:[ ,-]{{1,2}}| (?:{DOT_NAMES}) ){name}){{2,}}\b", re.I)
+
+
+def _spelled_signs(names: str) -> list[str]:
+    """One of these is in any such run, and hardly in other text; they are quick to look for."""
+    one = names.split()[1]  # often an article
+    return [f"{before}{word}" for before in " -," for word in names.split() if word != one] + [f"{one}{between}{one}" for between in (" ", "-", ",", ", ")]
+
+
+SPELLED_RUNS = [(_spelled_signs(names), _spelled_run(names)) for names in DIGIT_NAMES.values()]
+SPELLED_PART = re.compile(rf"plus[ -]|{'|'.join(sorted(SPELLED, key=len, reverse=True))}| (?:{DOT_NAMES}) |[ ,-]+", re.I)
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -113,14 +142,15 @@ def rewrites(text: str) -> list[tuple[int, int, str]]:
     """Non-overlapping ``(start, end, replacement)`` that undo disguises, in order."""
     found = [] if ODD.isdisjoint(text) else [(i, i + 1, _plain_char(c)) for i, c in enumerate(text) if c in ODD]
     low = text.lower()
-    if any(f"{b}{s}" in low for b in "([{" for s in ("at", "dot", "@", ".", " at", " dot", " @", " .")):
-        found += [(m.start(), m.end(), "@" if m[1].lower() in ("at", "@") else ".") for m in SIGN.finditer(text)]
-    if " dot " in low:
-        found += [(m.start(), m.end(), "@" if m[1] else ".") for m in WORD_SIGN.finditer(text)]
-    for run in SPELLED_RUN.finditer(text) if any(s in low for s in SPELLED_SIGNS) else ():
-        for m in SPELLED_PART.finditer(text, *run.span()):
-            part = m[0].lower()
-            found.append((m.start(), m.end(), SPELLED.get(part) or ("+" if part[0] == "p" else "." if "dot" in part else "")))
+    if any(b in text for b in "([{"):
+        found += [(m.start(), m.end(), "." if m[1].lower() in DOTS else "@") for m in SIGN.finditer(text)]
+    if any(s in low for s in WORD_SIGNS):
+        found += [(m.start(), m.end(), "@" if m[1] or m[2] else ".") for m in WORD_SIGN.finditer(text)]
+    for signs, spelled_run in SPELLED_RUNS:
+        for run in spelled_run.finditer(text) if any(s in low for s in signs) else ():
+            for m in SPELLED_PART.finditer(text, *run.span()):
+                part = m[0].lower()
+                found.append((m.start(), m.end(), SPELLED.get(part) or ("+" if part[:4] == "plus" else "." if part.strip() in DOTS else "")))
     out: list[tuple[int, int, str]] = []
     for r in sorted(found):
         if not out or r[0] >= out[-1][1]:
@@ -128,6 +158,13 @@ def rewrites(text: str) -> list[tuple[int, int, str]]:
     return out
 
 
+def _extends(text: str, start: int, end: int, plain_start: int, plain_end: int) -> bool:
+    """Whether a span is a plain match and more of the same word; signs in brackets may have blanks around them."""
+    if not (start <= plain_start and plain_end <= end and end - start > plain_end - plain_start):
+        return False
+    return not any(" " in part for part in (SIGN.sub("", text[start:plain_start]), SIGN.sub("", text[plain_end:end])))
+
+
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     """Identifiers that show only once disguises are undone, as spans of ``text``."""
     edits = rewrites(text)
@@ -154,7 +191,8 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
         start = source[first][0] + (0 if source[first][2] else a - clean_at[first])
         end = source[last][1] if source[last][2] else source[last][0] + b - clean_at[last]
         near = bisect_right(starts, end - 1)
-        if not any(e > start for _, e in taken[max(0, near - len(KINDS)) : near]):
+        touched = [span for span in taken[max(0, near - len(KINDS)) : near] if span[1] > start]
+        if all(_extends(text, start, end, *span) for span in touched):
             out.append((kind, start, end))
     return out
 

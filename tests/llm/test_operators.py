@@ -150,6 +150,17 @@ def test_mix_meets_targets(docs, rows, no_docs):
     assert mixing.mix_report(no_docs).count() == mixing.mix_documents(no_docs).count() == 0
 
 
+def test_slices_stay_small_whatever_the_weights(spark):
+    n = 100_000
+    weight = F.when(F.col("id") % 5 == 0, 0.05).otherwise(0.9)
+    keys = spark.range(n).select(mixing.sampling_key(F.xxhash64("id"), weight).alias("key"))
+    # as if there were more rows, so that slices are planned for about 1,000 of these
+    sliced = keys.groupBy(mixing.slice_of(F.col("key"), F.lit(20 * n)).alias("slice")).agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high"))
+    found = sorted(sliced.collect())
+    assert sum(r.n for r in found) == n and max(r.n for r in found) < 1200
+    assert all(a.high < b.low for a, b in zip(found, found[1:]))
+
+
 def test_targets_share_out_what_full_sources_leave(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 500), ("c", 490), (None, 0)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
@@ -266,6 +277,30 @@ def test_plain_words_around_at_are_no_address():
         assert pii.find_spans(f"Ask {text}.")[1] == [("email", 4, 4 + len(text))]
 
 
+def test_disguises_in_other_languages():
+    # all made up
+    for kind, text in [
+        ("email", "jean arobase exemple point example"),
+        ("email", "juan arroba correo.example"),
+        ("email", "juan (arroba) correo (punto) example"),
+        ("email", "jan [at] seite [punkt] example"),
+        ("phone", "plus vier neun drei null eins zwei drei vier fünf sechs"),
+        ("phone", "plus trois trois un deux trois quatre cinq six sept"),
+        ("phone", "plus tres cuatro nueve uno dos tres cuatro cinco seis"),
+    ]:
+        assert pii.find_spans(f"Da: {text}!")[1] == [(kind, 4, 4 + len(text))], text
+    for text in ("Un point important, un deux trois.", "El punto final es uno dos tres.", "Der Punkt ist null und nichtig, eins zwei drei."):
+        assert pii.find_spans(text) == ([], [])
+
+
+def test_disguised_ends_extend_plain_addresses():
+    for text in ("a@b.site (dot) example", "j\u043ehn@site.example"):  # made up; the second has a Cyrillic letter
+        plain, spans = pii.find_spans(f"Ask {text} now")
+        assert len(plain) == 1 and set(spans) == {*plain, ("email", 4, 4 + len(text))}
+        assert pii.mask(f"Ask {text} now", spans) == "Ask <email> now"
+    assert len(pii.find_spans("Write to a@b.example dot then wait")[1]) == 1
+
+
 def test_page_text():
     page = """<html><head><title>T</title><script>var a = "</p>";</script></head><body><nav><a href="/">Home</a></nav>
     <div class="ad">Buy this now, it is cheap and good.</div><article><h1>Head &amp; tail</h1><p>One <b>two</b>&nbsp; three.<br>Four
