@@ -8,7 +8,8 @@ neighbourhoods). Each document spends its lookups where they cost least: parts w
 shingle first, then doubled segments, and parts that many documents share, or empty ones, last.
 
 How many segments there are depends on the size band of the sets compared. Documents that meet form
-candidate groups; within a group all intersections are computed exactly, in blocks, as products of
+candidate groups. Large groups, as of pages made from one template, are first split by what their texts
+have of their own; within a group all intersections are computed exactly, in blocks, as products of
 matrices over the shingles that the group shares. Only a spanning forest of the links leaves a task.
 Exact copies count as one set from the start.
 """
@@ -36,6 +37,8 @@ DOUBLED, SMALL = 8, 64
 #: Text per index bucket, and documents per block of a candidate group.
 BUCKET_BYTES, BLOCK_DOCS = 16 << 20, 1024
 COLUMNS = 4096
+#: About so many texts of a large group show what its texts have in common.
+SAMPLE = 64
 #: Column that marks a row's text while rows are chosen; unlike the names of any input.
 TEXT_ID = "text_id of keep_one_of_each"
 
@@ -154,6 +157,22 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
     return np.sort(rows.column(0).to_numpy().astype(np.int64).view(U))
 
 
+def _packed(key: np.ndarray, ref: np.ndarray, sets: np.ndarray, buckets: int) -> list[pa.Array]:
+    """Bucket numbers, and per bucket its keys, refs and sets. A ref is twice the position in ``sets``, plus 1 for a lookup."""
+    bucket = (key % U(buckets)).astype(np.int32)
+    order = np.lexsort([key, bucket])
+    key, ref = (key[order] >> U(32)).astype(np.uint32), ref[order]
+    ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    packed = [[], [], []]
+    for b in range(buckets):
+        own = ref[ends[b] : ends[b + 1]]
+        used, local = np.unique(own >> np.uint32(1), return_inverse=True)
+        packed[0].append(key[ends[b] : ends[b + 1]].tobytes())
+        packed[1].append((local.astype(np.uint32) * np.uint32(2) + (own & np.uint32(1))).tobytes())
+        packed[2].append(sets[used].tobytes())
+    return [pa.array(np.arange(buckets, dtype=np.int32)), *(pa.array(x, pa.binary()) for x in packed)]
+
+
 def _index(docs: DataFrame, frequent: np.ndarray, buckets: int) -> DataFrame:
     """Per batch and bucket: packed keys, lookup flags and sets; and per document a row with its set (bucket -1).
 
@@ -185,20 +204,8 @@ def _index(docs: DataFrame, frequent: np.ndarray, buckets: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([-1] * n, pa.int32()), batch.column(0), batch.column(2), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), *(pa.nulls(n, pa.binary()) for _ in range(3))], names=names)
             if not keys:
                 continue
-            key, ref = np.concatenate(keys), np.concatenate(refs)
-            bucket = (key % U(buckets)).astype(np.int32)
-            order = np.lexsort([key, bucket])
-            key, ref = (key[order] >> U(32)).astype(np.uint32), ref[order]
-            ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            sets = np.array(list(first), np.int64)
-            packed = [[], [], []]
-            for b in range(buckets):
-                own = ref[ends[b] : ends[b + 1]]
-                used, local = np.unique(own >> np.uint32(1), return_inverse=True)
-                packed[0].append(key[ends[b] : ends[b + 1]].tobytes())
-                packed[1].append((local.astype(np.uint32) * np.uint32(2) + (own & np.uint32(1))).tobytes())
-                packed[2].append(sets[used].tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets, dtype=np.int32)), *(pa.nulls(buckets, pa.int64()) for _ in range(4)), *(pa.array(x, pa.binary()) for x in packed)], names=names)
+            packed = _packed(np.concatenate(keys), np.concatenate(refs), np.array(list(first), np.int64), buckets)
+            yield pa.RecordBatch.from_arrays([packed[0], *(pa.nulls(buckets, pa.int64()) for _ in range(4)), *packed[1:]], names=names)
 
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_id")).mapInArrow(run, "bucket int, doc_id long, text_id long, set_id long, n_shingles long, keys binary, refs binary, sets binary")
 
@@ -221,6 +228,50 @@ def _meet(table: pa.Table) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
+def _common(table: pa.Table) -> pa.Table:
+    """Shingles in a quarter or more of the given texts of one group, so at most four times a set's mean size."""
+    sets = [shingles(t, WIDTH) for t in _texts(table.column("text"))]
+    found, counts = np.unique(np.concatenate(sets), return_counts=True)
+    return pa.table({"group": table.column("group")[:1], "common": pa.array([found[4 * counts >= len(sets)].tobytes()], pa.binary())})
+
+
+def prefix(own: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The first shingles of a set, those outside ``common`` before the others; linked sets share at least one of them."""
+    late = np.isin(own, common, assume_unique=True)
+    return own[np.argsort(late, kind="stable")][: len(own) - -(-PERCENT * len(own) // 100) + 1]
+
+
+def _prefixes(buckets: int):
+    """The prefixes of a batch's sets as index keys, packed by bucket."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = []
+            for group, text, common in zip(batch.column(0).to_pylist(), _texts(batch.column(2)), batch.column(3), strict=True):
+                own = prefix(shingles(text, WIDTH), np.frombuffer(common.as_py() or b"", U))
+                keys.append(mixed(own ^ U(group)))
+            if keys:
+                refs = np.repeat(np.arange(len(keys), dtype=np.uint32) * np.uint32(2) + np.uint32(1), [len(k) for k in keys])
+                yield pa.RecordBatch.from_arrays(_packed(np.concatenate(keys), refs, batch.column(1).to_numpy(), buckets), names=["bucket", "keys", "refs", "sets"])
+
+    return run
+
+
+def _split_groups(stage: Stage, texts: DataFrame, buckets: int) -> DataFrame:
+    """Candidate groups (``node, component``) within large ones, given ``group, set_id, text`` and the group's ``blocks``.
+
+    Texts made from one template meet under parts that hold nothing but the template. What they have of
+    their own comes first in their prefixes, so those that share too little fall apart. A sample of each
+    group tells what is common; it only orders the shingles, and any order loses no link.
+    """
+    texts = stage.put(texts)
+    sample = texts.where(F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("blocks") * (BLOCK_DOCS // SAMPLE)) == 0)
+    common = stage.put(sample.select("group", "text").groupBy("group").applyInArrow(_common, "group long, common binary"))
+    keyed = texts.join(common, "group", "left").select("group", "set_id", "text", "common")
+    met = keyed.mapInArrow(_prefixes(buckets), "bucket int, keys binary, refs binary, sets binary").groupBy("bucket").applyInArrow(_meet, "a long, b long")
+    return connected_components(stage.put(met))
+
+
 def _linked(sets: list[np.ndarray], other: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Positions of all linked pairs among ``sets``, or between them and ``other``."""
     every = sets + (other or [])
@@ -275,11 +326,24 @@ def _similar_rows(docs: DataFrame) -> DataFrame:
     candidates = stage.put(indexed.where("bucket >= 0").select("bucket", "keys", "refs", "sets").groupBy("bucket").applyInArrow(_meet, "a long, b long"))
     groups = connected_components(candidates)
 
-    # one text per set; large groups are compared block by block, small ones share tasks
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("blocks"))
     one = members.where("doc_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_id")).alias("one")).select("set_id", "one.*")
-    picked = groups.join(sizes, "component").join(one, F.col("node") == F.col("set_id")).select("doc_id", "text_id", "set_id", F.col("component").alias("group"), "blocks", F.pmod(F.xxhash64("set_id"), "blocks").alias("block"))
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id")).join(picked, ["doc_id", "text_id"])
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
+
+    def with_texts(groups: DataFrame, sizes: DataFrame) -> DataFrame:
+        """One text per set."""
+        picked = groups.join(sizes, "component").join(one, F.col("node") == F.col("set_id"))
+        return keyed.join(picked.select("doc_id", "text_id", "set_id", F.col("component").alias("group"), "blocks"), ["doc_id", "text_id"]).select("group", "set_id", "text", "blocks")
+
+    def sizes_of(groups: DataFrame) -> DataFrame:
+        return groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("blocks"))
+
+    large = stage.put(sizes_of(groups).where("blocks > 1"))
+    if not large.isEmpty():
+        parts_of_large = _split_groups(stage, with_texts(groups, large), buckets)
+        groups = stage.put(groups.join(large, "component", "left_anti").select("node", "component").union(parts_of_large))
+
+    # large groups are compared block by block, small ones share tasks
+    texts = with_texts(groups, sizes_of(groups)).withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
     task = F.when(F.col("blocks") > 1, F.xxhash64("group", "x", "y")).otherwise(F.pmod(F.xxhash64("group"), F.lit(8 * int(parts))))
     cells = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     cells = cells.withColumns({"x": F.least("block", "other"), "y": F.greatest("block", "other")}).select(task.alias("task"), "group", "x", "y", "block", "set_id", "text")

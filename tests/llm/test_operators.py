@@ -77,6 +77,36 @@ def test_similar_documents_equal_all_pairs(docs, rows, no_docs):
     assert jaccard.similar_documents(no_docs).count() == 0
 
 
+def test_large_groups_split_without_losing_links(spark, docs, rows, monkeypatch):
+    expected = sorted(map(str, jaccard.similar_documents(docs).collect()))
+    monkeypatch.setattr(jaccard, "BLOCK_DOCS", 4)
+    monkeypatch.setattr(jaccard, "SAMPLE", 2)
+    assert sorted(map(str, jaccard.similar_documents(docs).collect())) == expected
+
+
+def test_pages_of_one_template_fall_apart(spark):
+    rng = random.Random(3)
+    template = prose(rng, 150)
+    texts = [f"{template} {prose(rng, 50)}" for _ in range(400)]
+    texts += [f"{t} end" for t in texts[:5]]  # each a near copy of one page
+    rows = spark.createDataFrame([(1, i, t, 1) for i, t in enumerate(texts)], "group long, set_id long, text string, blocks long")
+    found = jaccard._split_groups(jaccard.Stage(spark, "test"), rows, 8)
+    group = {r.node: r.component for r in found.collect()}
+    assert all(group[i] == group[400 + i] for i in range(5))
+    assert max(Counter(group.values()).values()) < 40  # some go on from the template with the same word
+
+
+def test_prefixes_of_linked_sets_meet():
+    rng = np.random.default_rng(5)
+    for _ in range(300):
+        a = np.unique(rng.integers(0, 2**40, rng.integers(1, 80), np.uint64))
+        b = np.unique(np.concatenate([a[rng.random(len(a)) > 0.1], rng.integers(0, 2**40, rng.integers(0, 8), np.uint64)]))
+        shared = len(np.intersect1d(a, b))
+        if 100 * shared >= 80 * (len(a) + len(b) - shared):
+            common = a[rng.random(len(a)) > 0.5]
+            assert len(np.intersect1d(jaccard.prefix(a, common), jaccard.prefix(b, common)))
+
+
 def test_one_row_of_each_group_stays(spark):
     rng = random.Random(31)
     base, other, third = (prose(rng, 60) for _ in range(3))
