@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -17,6 +18,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from pubrecon.llm import bpe, html_text, jaccard, language, mixing, perplexity, pii, quality, repeats, vectors
 from pubrecon.llm.text import id_remainder
+from pubrecon.operators.joins import may_match
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, keys string"
 WORDS = [a + b for a in "ba ke li mo nu ra se ti".split() for b in "den fol gar hin jost kep".split()]
@@ -107,6 +109,25 @@ def test_prefixes_of_linked_sets_meet():
             assert len(np.intersect1d(jaccard.prefix(a, common), jaccard.prefix(b, common)))
 
 
+def test_few_texts_are_moved_to_find_copies(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "id * 7 AS text_id")
+    some = docs.where("doc_id % 400 = 0")
+    found = may_match(docs, some, ["doc_id", "text_id"], "wanted").where("wanted").select("doc_id", "text_id")
+    assert some.subtract(found).isEmpty()
+    assert found.count() < 400
+
+
+def test_index_keys_are_packed_in_few_bytes():
+    rng = np.random.default_rng(2)
+    key, ref = rng.integers(0, 2**63, 200_000, np.uint64), rng.integers(0, 2000, 200_000).astype(np.uint32)
+    _, keys, refs, sets = jaccard._packed(key, ref, np.arange(1000), 4)
+    for k, r, own in zip(keys.to_pylist(), refs.to_pylist(), sets.to_pylist(), strict=True):
+        assert len(zlib.compress(k + r, 1)) < 5 * len(k) / 4
+        assert set(jaccard._from_planes(r) >> 1) == set(range(len(own) // 8))
+    stored = np.concatenate([np.cumsum(jaccard._from_planes(k), dtype=np.uint32) for k in keys.to_pylist()])
+    assert np.array_equal(np.sort(stored), np.sort((key >> np.uint64(32)).astype(np.uint32)))
+
+
 def test_one_row_of_each_group_stays(spark):
     rng = random.Random(31)
     base, other, third = (prose(rng, 60) for _ in range(3))
