@@ -11,16 +11,20 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pubrecon.llm.jaccard import forest
 from pubrecon.llm.staging import Stage
 from pubrecon.operators.components import connected_components
 
 THRESHOLD = 0.9
-#: Vectors per block of the grid of tasks, and per side of a tile within a task.
+#: Fewest vectors per block of the grid of tasks, and vectors per side of a tile within a task.
 BLOCK, TILE = 4096, 1024
+#: Each vector is sent once per block. So there are no more than SIDES blocks, enough to keep many tasks
+#: busy, until a block would hold more than BLOCK_VALUES numbers.
+SIDES, BLOCK_VALUES = 8, 2 << 20
 #: Most tasks for the grid; beyond that a task compares several pairs of blocks.
 MOST_TASKS = 20_000
 #: Covers the rounding of single-precision arithmetic on the scaled products.
@@ -28,6 +32,7 @@ SLACK = 1e-5
 
 
 def unit(rows: np.ndarray) -> np.ndarray:
+    rows = rows.astype(np.float64, copy=False)
     rows = rows / np.abs(rows).max(1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
@@ -56,6 +61,12 @@ def linked(a: Quantised, b: Quantised, threshold: float = THRESHOLD) -> np.ndarr
     return hit
 
 
+def block_count(rows: Column, length: Column) -> Column:
+    """Into how many blocks to part ``rows`` vectors of one length."""
+    largest = F.greatest(F.lit(BLOCK), F.floor(F.lit(BLOCK_VALUES) / length))
+    return F.greatest(F.least(F.ceil(rows / BLOCK), F.lit(SIDES)), F.ceil(rows / largest))
+
+
 def _compare(table: pa.Table) -> pa.Table:
     """Links within one block, or between two: ``vec_id, n_links, member`` per linked vector."""
     table = table.combine_chunks()
@@ -95,9 +106,11 @@ def near_duplicates(embeddings: DataFrame) -> DataFrame:
     """
     stage = Stage(embeddings.sparkSession, "vectors")
     usable = F.expr("size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf')) and exists(embedding, x -> x != 0)")
-    valid = embeddings.where(F.col("vec_id").isNotNull() & usable).groupBy("vec_id").agg(F.min(F.col("embedding").cast("array<double>")).alias("vector"))
+    # single precision is sent as it is, and computed with in double
+    kind = "array<float>" if embeddings.schema["embedding"].dataType.elementType == T.FloatType() else "array<double>"
+    valid = embeddings.where(F.col("vec_id").isNotNull() & usable).groupBy("vec_id").agg(F.min(F.col("embedding").cast(kind)).alias("vector"))
     valid = stage.put(valid.withColumn("length", F.size("vector")))
-    blocks = valid.groupBy("length").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    blocks = valid.groupBy("length").agg(block_count(F.count("*"), F.col("length")).alias("blocks"))
     spread = valid.join(blocks, "length").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     cells = spread.select("length", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "vec_id", "vector")
     # a pair of blocks takes few bytes but much work, so their number decides on that of the tasks, not their size

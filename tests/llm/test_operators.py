@@ -158,6 +158,12 @@ def test_lookups_always_meet():
             assert np.isin(keys[lookup], stored).any()
 
 
+def test_vectors_are_sent_few_times(spark):
+    sizes = spark.createDataFrame([(3, 64), (100_000, 64), (600_000, 64), (600_000, 1024)], "n long, length int")
+    blocks = [r[0] for r in sizes.select(vectors.block_count(F.col("n"), F.col("length"))).collect()]
+    assert blocks == [1, 8, 19, 147]
+
+
 def test_near_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(60, 16))
