@@ -16,9 +16,10 @@ from pubrecon.functions.text import strip_outer, title_key
 from pubrecon.operators.components import connected_components
 from pubrecon.operators.conform import tag_source
 from pubrecon.operators.union import union_sources
-from pubrecon.plans.publications import run_reconcile, staged_primary, staged_secondary
+from pubrecon.plans.publications import run_reconcile, stage_once, staged_primary, staged_secondary
 from pubrecon.plans.reconcile import patterns, type_filter_primary, type_filter_secondary
 from pubrecon.schema import INFERRED, MATCHED, NOT_MATCHED, PRIMARY, SECONDARY, UNKNOWN
+from pubrecon.session import work_dir
 from pubrecon.sources.tables import Tables
 
 NODE = ["database", "export_id", "row_num"]
@@ -156,14 +157,28 @@ def title_pair_keys(words: Column, n: Column) -> Column:
     return F.concat(*keys)
 
 
+def word_bits(words: Column) -> Column:
+    """A 64-bit number in which every word sets one bit. Two sets differ in at least as many words as their numbers do in bits."""
+    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(w), F.lit(64)).cast("int"))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseOR(bit(w)))
+
+
 def title_pair_candidates(recs: DataFrame) -> DataFrame:
-    """Pairs of titles (``institution_id, a_id, b_id``, the first in record order) that share an index key and fit in size."""
+    """Pairs of titles (``institution_id, a_id, b_id``, the first in record order) that share an index key and fit in size.
+
+    Titles that meet but differ in too many words are told apart by their :func:`word_bits` on the spot,
+    so that nearly all pairs that leave the join are similar.
+    """
     words = recs.select("institution_id", "id", "ord", "n", F.explode("words").alias("word"))
     freq = words.groupBy("institution_id", "word").agg(F.count(F.lit(1)).alias("df"))
     ranked = words.join(freq, ["institution_id", "word"]).groupBy("institution_id", "id", "ord", "n").agg(F.sort_array(F.collect_list(F.struct("df", "word")))["word"].alias("words"))
-    keyed = ranked.select("institution_id", "id", "ord", "n", F.explode(title_pair_keys(F.col("words"), F.col("n"))).alias("key")).withColumn("key", F.xxhash64("key"))
-    a, b = keyed.alias("a"), keyed.alias("b")
+    ranked = ranked.withColumn("bits", word_bits(F.col("words")))
+    keyed = ranked.select("institution_id", "id", "ord", "n", "bits", F.explode(title_pair_keys(F.col("words"), F.col("n"))).alias("key")).withColumn("key", F.xxhash64("key"))
+    # a title has many keys, so its table looks small enough to broadcast when its keys are not
+    a, b = keyed.alias("a"), keyed.alias("b").hint("merge")
     fit = (F.col("b.n") * SIM_DEN >= F.col("a.n") * SIM_NUM) & (F.col("a.n") * SIM_DEN >= F.col("b.n") * SIM_NUM)
+    differ = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
+    fit = fit & (differ * (SIM_DEN + SIM_NUM) <= (F.col("a.n") + F.col("b.n")) * (SIM_DEN - SIM_NUM))
     met = a.join(b, (F.col("a.institution_id") == F.col("b.institution_id")) & (F.col("a.key") == F.col("b.key")) & (F.col("a.ord") < F.col("b.ord")) & fit)
     return met.select(F.col("a.institution_id").alias("institution_id"), F.col("a.id").alias("a_id"), F.col("b.id").alias("b_id")).distinct()
 
@@ -183,7 +198,7 @@ def near_duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
 
     Candidates share rare words (:func:`title_pair_keys`), and each is verified on its full word sets.
     """
-    recs = title_sets(run_reconcile(spark, root).combined)
+    recs = stage_once(title_sets(run_reconcile(spark, root).combined), work_dir(spark, "title_sets"))
     cand = title_pair_candidates(recs)
     ra = recs.select("institution_id", F.col("id").alias("a_id"), F.col("words").alias("a_words"))
     rb = recs.select("institution_id", F.col("id").alias("b_id"), F.col("words").alias("b_words"))

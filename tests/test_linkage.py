@@ -120,6 +120,13 @@ def test_few_titles_are_compared_in_vain(spark, data_dir):
     assert candidates < combined.count()
 
 
+def test_titles_that_share_only_rare_words_are_no_candidates(spark):
+    rare = [f"rare{i}" for i in range(5)]
+    made = [(1, t, [*rare, *(f"common{(t * 7 + i * (t % 5 + 1)) % 90}" for i in range(5))]) for t in range(60)]
+    recs = spark.createDataFrame(made, "institution_id bigint, id bigint, words array<string>").selectExpr("institution_id", "id", "array_distinct(words) AS words", "id AS ord").selectExpr("*", "size(words) AS n")
+    assert title_pair_candidates(recs).count() < 60
+
+
 def test_similar_titles_of_any_length_share_a_key(spark):
     rng = random.Random(8)
     rows = []
