@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pubrecon.functions.affiliations import all_affiliated, parsed_pieces, split_pieces
 from pubrecon.functions.text import contains_any, flag_terms, normalize_doi, strip_outer, title_key
+from pubrecon.plans.reviews import phrases
 from pubrecon.schema import SUSPICIOUS_TERMS
 
 # Made-up fragments that stress the bracket rule: spaces of several kinds, brackets, separators, line breaks.
@@ -63,3 +64,9 @@ def test_long_affiliation_without_bracket_is_quick(spark):
     start = time.monotonic()
     assert df.first().v is True
     assert time.monotonic() - start < 5
+
+
+def test_titles_are_split_once_for_all_phrases(spark):
+    found = spark.createDataFrame([("a b  a b",), ("",)], "t string").select(phrases(F.col("t")).alias("found"))
+    assert [r[0] for r in found.collect()] == [["a", "b", "a b", "b a", "a b a", "b a b"], []]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
