@@ -75,8 +75,13 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str], partitions: Sequ
     """
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
-    rows = rows.dropDuplicates(list(keys))
-    if path_exists(spark, path):
+    exists = path_exists(spark, path)
+    if exists:
         have = spark.read.schema(rows.schema).parquet(path).join(rows.select(*partitions).distinct(), list(partitions), "left_semi")
-        rows = rows.join(have.select(*keys), list(keys), "left_anti").checkpoint()
-    rows.withColumn("spread", F.pmod(F.xxhash64(*keys), F.lit(SPREAD))).repartition(*partitions, "spread").drop("spread").write.mode("append").partitionBy(*partitions).parquet(path)
+        rows = rows.join(have.select(*keys), list(keys), "left_anti")
+    # rows with equal keys meet where they are written, so they are moved once
+    place = [*partitions, "spread"]
+    rows = rows.withColumn("spread", F.pmod(F.xxhash64(*keys), F.lit(SPREAD))).repartition(*place).dropDuplicates([*keys, *(c for c in place if c not in keys)]).drop("spread")
+    if exists:
+        rows = rows.checkpoint()
+    rows.write.mode("append").partitionBy(*partitions).parquet(path)

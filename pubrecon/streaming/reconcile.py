@@ -104,12 +104,24 @@ class ReconcileStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived = []
+        first = not any(path_exists(self.spark, self.path(name)) for name in (*STAGED_NAMES.values(), "combined", "counts"))
         for database, column in ((PRIMARY, "wos"), (SECONDARY, "dim")):
             rows = clean_records(batch.filter(F.col("source") == database).select(f"{column}.*"), database, distinct=False)
             append_new(rows, self.path(STAGED_NAMES[database]), STAGE_KEYS, STAGE_PARTITIONS)
             # All rows of the batch count, also those staged by an attempt that stopped before its results.
             arrived.append(attach_files(rows, self.export_files(), database).select(*TITLE))
-        self.recompute(arrived[0].unionByName(arrived[1]))
+        if first:
+            self.compute_all()
+        else:
+            self.recompute(arrived[0].unionByName(arrived[1]))
+
+    def compute_all(self) -> None:
+        """Write the results of all staged rows. For the first batch: all rows are new, so there are none to select."""
+        if self.results or self.summary:
+            result = reconcile(self.staged(PRIMARY), self.staged(SECONDARY), self.tables.institutions)
+            for wanted, name, rows in ((self.results, "combined", combined_output(result.combined)), (self.summary, "counts", count_keys(result.union))):
+                if wanted:
+                    append_changes(self.path(name), rows)
 
     def recompute(self, arrived: DataFrame) -> None:
         """Append the results of all title keys that ``arrived`` rows can change."""

@@ -104,3 +104,13 @@ def test_a_small_batch_writes_only_its_own_keys(spark, data_dir, tmp_path):
     last = spark.read.parquet(s.path("combined")).where("change = (select max(change) from {log})".format(log="parquet.`" + s.path("combined") + "`"))
     assert [r.title_key for r in last.collect()] == ["a title made up for this test"]
     assert s.combined().count() == before + 1
+
+
+def test_first_batch_is_written_without_selecting_rows(spark, data_dir, tmp_path, monkeypatch):
+    def select(*_):
+        raise AssertionError("the first batch holds all rows there are")
+
+    monkeypatch.setattr(ReconcileStream, "recompute", select)
+    s = ReconcileStream(spark, f"{data_dir}/sf0.001", str(tmp_path / "state"))
+    s.run()
+    assert rows(s.combined().collect()) == rows(reconcile_publications(spark, f"{data_dir}/sf0.001").collect())
