@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pubrecon.plans import publications as pub
+from pubrecon.plans.reconcile import combine
 from pubrecon.schema import PRIMARY, SECONDARY
 from pubrecon.sources.csv import BOM, numbered_rows, read_csv, write_csv
 from pubrecon.sources.tables import Tables
@@ -94,3 +95,13 @@ def test_ingest_writes_staged_rows_and_quarantine(spark, data_dir, tmp_path, job
     assert rows(result.collect()) == rows(job(spark, root).collect())
     assert rows(spark.read.parquet(f"{out}/staged_{name}").collect()) == rows(result.collect())
     assert {r.export_id for r in spark.read.parquet(f"{out}/quarantine_{name}").collect()} == {-5}
+
+
+def test_combined_rows_found_from_narrow_columns_are_the_same(spark, tmp_path):
+    titles = ["A study", "a study.", "A Study", None, "Other", "other", "Third"]  # made-up titles, several with one key
+    made = [(i, rank, t, rank * 10 + k, k) for i in (1, None) for rank in (0, 1) for k, t in enumerate(titles)]
+    union = spark.createDataFrame(made, "institution_id bigint, source_rank int, article_title string, export_id bigint, row_num bigint").withColumn("exported_at", F.lit("2022-01-01").cast("timestamp"))
+    columns = [*union.columns, "title_key", "suspicious"]
+    expected = combine(union).select(columns)
+    assert expected.count() < union.count()
+    assert rows(pub.combine_staged(union, str(tmp_path / "later")).select(columns).collect()) == rows(expected.collect())
