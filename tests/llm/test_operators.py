@@ -128,6 +128,29 @@ def test_index_keys_are_packed_in_few_bytes():
     assert np.array_equal(np.sort(stored), np.sort((key >> np.uint64(32)).astype(np.uint32)))
 
 
+def test_index_takes_little_more_in_many_buckets():
+    rng = np.random.default_rng(4)
+    ids = rng.integers(0, 2**62, 1000)
+    keys = [rng.integers(0, 2**63, 300, np.uint64) for _ in ids]
+    refs = [np.full(300, 2 * i + 1, np.uint32) for i in range(len(ids))]
+
+    def size(buckets):
+        rows = [r for batch in jaccard._index_rows(keys, refs, ids, buckets) for r in batch.to_pylist()]
+        return sum(len(zlib.compress(r["keys"] + r["refs"] + r["sets"], 1)) for r in rows)
+
+    assert size(400) < 1.5 * size(10)
+
+
+def test_similar_sets_meet_in_few_buckets(spark):
+    rng = random.Random(8)
+    texts = [prose(rng, n) for n in range(20, 1500, 10)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, *(f"{t} end" for t in texts)])], "doc_id long, text string").coalesce(1)
+    starts = jaccard.buckets_of_bands(dict.fromkeys(range(40), 4 * jaccard.BUCKET_SHINGLES))
+    met = jaccard._index(docs, np.zeros(0, np.uint64), starts).groupBy("bucket").applyInArrow(jaccard._meet, "a long, b long, is_name boolean")
+    links = met.where("not is_name").count()
+    assert len(texts) <= links <= 17 * len(texts) < len(texts) * starts[-1] / 10
+
+
 def test_one_row_of_each_group_stays(spark):
     rng = random.Random(31)
     base, other, third = (prose(rng, 60) for _ in range(3))
